@@ -20,7 +20,7 @@ from tillwatch.operators import ordered
 
 # Session setting: an account with at most this many rows is never treated as busy.
 BUSY_ROWS_SETTING = "spark.tillwatch.busyAccountRows"
-DEFAULT_BUSY_ROWS = 25_000
+DEFAULT_BUSY_ROWS = 100_000
 
 PAYMENT_ORDER = ("timestamp", "transaction_id")
 

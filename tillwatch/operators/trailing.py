@@ -50,14 +50,14 @@ def with_trailing(
         days = _days_with_lookback(payments, keys, lengths, by_city=day_profile)
         opens_second = ~F.col("gap_seconds").eqNullSafe(0)
         seconds = (
-            measure(days, [*keys, "_for_day"])
+            measure(days, ["_for_day", *keys])
             .where((F.col("_day") == F.col("_for_day")) & opens_second)
             .withColumnRenamed("transaction_id", "_first_id")
             .select(*keys, "_second", "_first_id", *figures, "gap_seconds")
         )
         is_first = F.col("transaction_id") == F.col("_first_id")
         gap = F.when(is_first, F.col("gap_seconds")).otherwise(0)
-        measured = payments.join(seconds, [*keys, "_second"], "left")
+        measured = payments.join(seconds, ["_second", *keys], "left")
         return measured.select(*rows.columns, *figures, gap.alias("gap_seconds"))
 
     return histories.map(measure_quiet, measure_busy)
@@ -92,7 +92,7 @@ def _days_with_lookback(
         return copies.withColumn("_for_day", F.col("_day") + F.col("_ahead"))
 
     seconds = (
-        payments.groupBy(*keys, "_day", "_second", *(["transaction_city"] if by_city else []))
+        payments.groupBy("_second", "_day", *keys, *(["transaction_city"] if by_city else []))
         .agg(
             *totals,
             F.max("amount").alias("amount"),
