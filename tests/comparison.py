@@ -34,7 +34,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.schema.types == expected.schema.types
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     for got, wanted in zip(_in_order(actual), _in_order(expected)):
-        wrong = {name: (got[name], wanted[name]) for name in got if _differ(got[name], wanted[name])}
+        pairs = {name: (got[name], wanted[name]) for name in got}
+        wrong = {name: pair for name, pair in pairs.items() if _differ(*pair)}
         assert not wrong, f"(actual, expected) {wrong} in {got}"
 
 

@@ -1,72 +1,101 @@
 """Arithmetic on amounts that are stored as doubles but stand for decimals such as 10.17.
 
-Figures that are only shown use ``total``, which is as cheap as a plain sum. Figures that decide
-something (is the limit exceeded? who spent more?) use *exact amounts*: structs of a ``decimal``
-part and a double ``rest``. The rest is zero for any amount below 10^13 with up to ten decimals.
-It is there so that one absurd amount neither stops a job nor drops out of a total.
+Doubles add whole numbers without error up to 2^53, so amounts are added in whole cents. That is
+several times faster than Spark's wide decimals, and cannot overflow. Figures that are only shown
+use ``total``. Figures that decide something (is the limit exceeded? who spent more?) use ``Exact``.
 """
 
-from decimal import Decimal
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwatch.functions.basic import ColumnOrName, as_column, zero_if_null
 
-# Chosen so that no product or difference below needs over 38 digits, where Spark would round.
-_AMOUNT = "decimal(23,10)"
-_SUM = "decimal(33,10)"
-_COUNT = "decimal(13,0)"
+# Amounts below 10^11 with up to ten decimals are held without any error.
+_DECIMAL = "decimal(21,10)"
+_LARGEST = 1e11
+_GRAINS_PER_CENT = 10**8
 
 
 def total(amount: ColumnOrName) -> Column:
     """Aggregate: the sum of the amounts, 0 if there are none.
 
-    Whole cents are integers, which doubles add without error; fractions of a cent are summed
-    apart. So the result does not drift with the number or the order of the rows.
+    Fractions of a cent are summed apart from the whole cents, so the result does not drift with
+    the number or the order of the rows.
     """
     amount = as_column(amount)
-    cents = F.rint(amount * 100)
+    cents = F.when(F.abs(amount) < _LARGEST, F.rint(amount * 100)).otherwise(0.0)
     return zero_if_null(F.sum(cents) / 100 + F.sum(amount - cents / 100))
 
 
-def exact(amount: ColumnOrName) -> Column:
-    """The exact amount that a double stands for. Both parts are null for a null."""
-    amount = as_column(amount)
-    decimal = F.when(amount.isNotNull(), zero_if_null(amount.try_cast(_AMOUNT)))
-    return _from_parts(decimal, amount - decimal.cast("double"))
-
-
-def exact_total(amounts: ColumnOrName, over: WindowSpec | None = None) -> Column:
-    """Aggregate, or window function if ``over`` is given: the sum of exact amounts."""
-    sums = [F.sum(as_column(amounts)[part]) for part in ("decimal", "rest")]
-    return _from_parts(*(part if over is None else part.over(over) for part in sums))
-
-
-def exact_difference(whole: Column, part: Column) -> Column:
-    """One exact amount minus another; a ``part`` that sums no rows counts as zero."""
-    return _from_parts(*(whole[name] - zero_if_null(part[name]) for name in ("decimal", "rest")))
-
-
-def as_double(amount: ColumnOrName) -> Column:
-    """The double nearest to an exact amount."""
-    amount = as_column(amount)
-    return amount["decimal"].cast("double") + amount["rest"]
-
-
-def exceeds(amount: ColumnOrName, limit: ColumnOrName) -> Column:
-    """Whether an exact amount is strictly above a whole-number limit."""
-    amount = as_column(amount)
-    return (amount["decimal"] - as_column(limit)).cast("double") + amount["rest"] > 0
-
-
-def exceeds_padded_mean(amount: Column, spent: Column, count: Column, factor: int) -> Column:
-    """Whether ``amount / (spent / count + 1) > factor`` for exact amounts, without dividing."""
-    padded = spent["decimal"] + count.cast(_COUNT)
-    surplus = amount["decimal"].cast(_AMOUNT) * count.cast(_COUNT) - padded * Decimal(factor)
-    surplus = surplus.cast("double") + (amount["rest"] * count - spent["rest"] * factor)
-    return surplus * F.signum(as_double(spent) + count) > 0
+class Exact(NamedTuple):
+    """An amount as three doubles that can be summed and subtracted without rounding.
 
+    ``cents`` and ``grains`` (hundred-millionths of a cent) are whole numbers. ``rest`` is zero for
+    any realistic amount. It is there so that one absurd amount neither stops a job, nor drops out
+    of a total, nor blurs the totals that follow it. All three are null for a null amount.
+    """
 
-def _from_parts(decimal: Column, rest: Column) -> Column:
-    return F.struct(decimal.cast(_SUM).alias("decimal"), rest.alias("rest"))
+    cents: Column
+    grains: Column
+    rest: Column
+
+    @classmethod
+    def of(cls, amount: ColumnOrName) -> Self:
+        """The decimal that a double stands for. Only fractions of a cent take the slow branch."""
+        amount = as_column(amount)
+        cents = F.rint(amount * 100)
+        is_whole_cents = (cents / 100 == amount) & (F.abs(amount) < _LARGEST)
+        decimal = F.nvl2(amount, zero_if_null(amount.try_cast(_DECIMAL)), F.lit(None))
+        in_cents = decimal * 100
+        grains = F.pmod(in_cents, F.lit(1)) * _GRAINS_PER_CENT
+        return cls(
+            F.when(is_whole_cents, cents).otherwise(F.floor(in_cents).cast("double")),
+            F.when(is_whole_cents, 0.0).otherwise(grains.cast("double")),
+            F.when(is_whole_cents, 0.0).otherwise(amount - decimal.cast("double")),
+        )
+
+    @classmethod
+    def names(cls, name: str) -> list[str]:
+        """The three columns in which an amount of that name is kept."""
+        return [f"{name}_{part}" for part in cls._fields]
+
+    @classmethod
+    def named(cls, name: str) -> Self:
+        """The amount that an earlier step kept under that name."""
+        return cls(*map(F.col, cls.names(name)))
+
+    def alias(self, name: str) -> list[Column]:
+        """The columns to select or aggregate in order to keep the amount under that name."""
+        return [part.alias(column) for part, column in zip(self, self.names(name))]
+
+    def total(self, over: WindowSpec | None = None) -> Self:
+        """Aggregate, or window function if ``over`` is given: the sum, null if there is none."""
+        return self._make(F.sum(part) if over is None else F.sum(part).over(over) for part in self)
+
+    def minus(self, other: Self) -> Self:
+        """The difference. An ``other`` that sums no rows counts as zero."""
+        return self._make(mine - zero_if_null(theirs) for mine, theirs in zip(self, other))
+
+    def as_double(self) -> Column:
+        """The amount as an ordinary double."""
+        in_grains = self.cents * _GRAINS_PER_CENT + self.grains
+        fractional = in_grains / (100 * _GRAINS_PER_CENT)
+        return F.when(self.grains == 0, self.cents / 100).otherwise(fractional) + self.rest
+
+    def sort_keys(self) -> list[Column]:
+        """Columns by which amounts sort in their true order, and tie only if they are equal."""
+        grains = F.pmod(self.grains, F.lit(_GRAINS_PER_CENT))
+        cents = self.cents + (self.grains - grains) / _GRAINS_PER_CENT
+        return [cents + F.rint(self.rest * 100), grains, self.rest]
+
+    def exceeds(self, limit: ColumnOrName) -> Column:
+        """Whether the amount is strictly above a whole-number limit."""
+        return self._replace(cents=self.cents - as_column(limit) * 100.0).as_double() > 0
+
+    def exceeds_padded_mean(self, spent: Self, count: Column, factor: int) -> Column:
+        """Whether ``self / (spent / count + 1) > factor``, decided without dividing."""
+        padded = spent._replace(cents=spent.cents + count * 100.0)
+        surplus = self._make(mine * count - theirs * factor for mine, theirs in zip(self, padded))
+        return surplus.as_double() * F.signum(padded.as_double()) > 0

@@ -41,25 +41,36 @@ def parse_field_texts(text: Column) -> Column:
 
 
 def parse_field_tags(text: Column) -> Column:
-    """Like ``parse_field_texts``, with every name and string prefixed; for ``typed_fields``.
+    """Like ``parse_field_texts``, with every name and string prefixed; for ``shape``.
 
     As text, the string ``"2"`` and the number ``2`` look alike. The prefix keeps them apart.
     """
     return parse_field_texts(F.regexp_replace(text, _JSON_STRING, '"s$1"'))
 
 
-def typed_fields(tags: ColumnOrName) -> Column:
-    """The ``field_name``, ``json_type`` and ``position`` of each top-level field, as an array.
+def shape(tags: ColumnOrName) -> Column:
+    """The names of an object's top-level fields and the initials that tell their types.
 
-    A name that is repeated counts by its last value.
+    Messages come in few shapes, so it pays to group by this before calling ``typed_fields``.
     """
     fields = sole_object(tags)
-    names = F.map_keys(fields)
+    initials = F.transform(F.map_values(fields), lambda value: F.substring(value, 1, 1))
+    # Every number gets the initial 0, and every null the initial n.
+    initials = F.translate(F.array_join(initials, "", "n"), "-123456789", "0" * 10)
+    return F.struct(F.map_keys(fields).alias("names"), initials.alias("initials"))
+
+
+def typed_fields(of_shape: ColumnOrName) -> Column:
+    """The ``field_name``, ``json_type`` and ``position`` of each field of a shape, as an array.
+
+    A name that is repeated counts by its last value.
+    """
+    names, initials = as_column(of_shape)["names"], as_column(of_shape)["initials"]
     described = F.transform(
-        F.map_entries(fields),
-        lambda entry, position: F.struct(
-            F.substr(entry["key"], F.lit(2)).alias("field_name"),
-            _json_type(entry["value"]).alias("json_type"),
+        names,
+        lambda name, position: F.struct(
+            F.substr(name, F.lit(2)).alias("field_name"),
+            _json_type(F.substr(initials, position + 1, F.lit(1))).alias("json_type"),
             position.alias("position"),
         ),
     )
@@ -72,11 +83,10 @@ def typed_fields(tags: ColumnOrName) -> Column:
     return F.when(all_distinct, described).otherwise(F.filter(described, is_last))
 
 
-def _json_type(tagged_value: Column) -> Column:
-    initial = F.substring(tagged_value, 1, 1)
+def _json_type(initial: Column) -> Column:
     return (
         F.when(initial == "s", "string")
-        .when(tagged_value.isNull(), "null")
+        .when(initial == "n", "null")
         .when(initial == "{", "object")
         .when(initial == "[", "array")
         .when(initial.isin("t", "f"), "boolean")

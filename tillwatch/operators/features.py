@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch import layouts
-from tillwatch.functions import clock, money
+from tillwatch.functions import clock
 from tillwatch.functions.basic import flag, zero_if_null
+from tillwatch.functions.money import Exact
 from tillwatch.operators.histories import Histories
 from tillwatch.operators.trailing import with_trailing
 
@@ -54,8 +55,8 @@ def point_in_time_features(
         gap=F.col("gap_seconds"),
         payments=F.col("count_day"),
         amounts=F.col("count_day"),
-        day_spent=F.col("spent_day"),
-        month_spent=F.col("spent_month"),
+        day_spent=Exact.named("spent_day"),
+        month_spent=Exact.named("spent_month"),
     )
     rows = measured.with_cardholders(cardholders).rows()
     return rows.select(*transactions.columns, *layouts.CARDHOLDER_DETAILS, *features)
@@ -77,8 +78,8 @@ def whole_history_features(transactions: DataFrame, cardholders: DataFrame) -> D
         gap=clock.seconds_between("previous_time", "timestamp"),
         payments=F.col("lifetime_count"),
         amounts=F.col("lifetime_amounts"),
-        day_spent=F.col("lifetime_spent"),
-        month_spent=F.col("lifetime_spent"),
+        day_spent=Exact.named("lifetime_spent"),
+        month_spent=Exact.named("lifetime_spent"),
     )
     return (
         measured.with_cardholders(cardholders)
@@ -106,16 +107,15 @@ def _derived_features(
     gap: Column,
     payments: Column,
     amounts: Column,
-    day_spent: Column,
-    month_spent: Column,
+    day_spent: Exact,
+    month_spent: Exact,
 ) -> list[Column]:
     """``payments`` counts the recent rows, ``amounts`` those of them that have an amount."""
     amount, age = F.col("amount"), F.col("customer_age")
     hour = clock.utc_hour("timestamp")
-    average = F.try_divide(money.as_double(day_spent), amounts)
-    is_unusual = money.exceeds_padded_mean(
-        money.exact(amount), day_spent, amounts, UNUSUAL_SPENDING_FACTOR
-    )
+    day_total = day_spent.as_double()
+    average = F.try_divide(day_total, amounts)
+    is_unusual = Exact.of(amount).exceeds_padded_mean(day_spent, amounts, UNUSUAL_SPENDING_FACTOR)
     features = {
         "hour": hour,
         "weekday": weekday,
@@ -125,12 +125,12 @@ def _derived_features(
         "time_diff_from_last_txn": gap,
         "is_rapid_txn": flag(gap <= RAPID_GAP_SECONDS),
         "customer_txn_count_24h": payments,
-        "customer_total_amount_24h": money.as_double(day_spent),
+        "customer_total_amount_24h": day_total,
         "customer_avg_amount_24h": average,
         "is_high_amount": flag(amount > HIGH_AMOUNT),
         "is_very_high_amount": flag(amount > VERY_HIGH_AMOUNT),
-        "customer_total_amount_1month": money.as_double(month_spent),
-        "exceeds_monthly_limit": flag(money.exceeds(month_spent, "customer_monthly_limit")),
+        "customer_total_amount_1month": month_spent.as_double(),
+        "exceeds_monthly_limit": flag(month_spent.exceeds("customer_monthly_limit")),
         "amount_over_avg24h": F.try_divide(amount, average + 1),
         "is_unusual_spending": flag(is_unusual),
         "risk_amount_interaction": F.col("risk_score") * amount / 1000,

@@ -14,8 +14,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions import money
 from tillwatch.functions.basic import ColumnOrName
+from tillwatch.functions.money import Exact
 from tillwatch.operators import ordered
 
 # Session setting: an account with at most this many rows is never treated as busy.
@@ -112,20 +112,22 @@ class Histories:
 
     def with_lifetime_totals(self) -> Self:
         """Add the customer's ``lifetime_count`` of rows, ``lifetime_amounts`` (the count of
-        non-null amounts) and ``lifetime_spent`` (their exact sum)."""
+        non-null amounts) and ``lifetime_spent`` (their ``Exact`` sum)."""
         customer = Window.partitionBy("customer_id")
         counts = {"lifetime_count": F.count("*"), "lifetime_amounts": F.count("amount")}
-        amount = money.exact("amount")
+        amount = Exact.of("amount")
 
         def by_window(rows: DataFrame) -> DataFrame:
-            totals = {name: count.over(customer) for name, count in counts.items()}
-            spent = money.exact_total(amount, customer)
-            return rows.withColumns(totals | {"lifetime_spent": spent})
+            return rows.repartition("customer_id").select(
+                "*",
+                *(count.over(customer).alias(name) for name, count in counts.items()),
+                *amount.total(customer).alias("lifetime_spent"),
+            )
 
         def by_lookup(rows: DataFrame) -> DataFrame:
             one_per_busy_account = rows.groupBy("customer_id").agg(
                 *(count.alias(name) for name, count in counts.items()),
-                money.exact_total(amount).alias("lifetime_spent"),
+                *amount.total().alias("lifetime_spent"),
             )
             return rows.join(F.broadcast(one_per_busy_account), "customer_id")
 

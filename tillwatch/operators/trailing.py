@@ -15,9 +15,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillwatch.functions import money
 from tillwatch.functions.basic import zero_if_null
 from tillwatch.functions.clock import DAY
+from tillwatch.functions.money import Exact
 from tillwatch.operators.histories import PAYMENT_ORDER, Histories
 
 
@@ -27,22 +27,23 @@ def with_trailing(
     """Add trailing figures to payments with a ``transaction_id``, ``timestamp`` and ``amount``.
 
     Times count in whole seconds. A horizon runs from that many seconds earlier through the
-    payment's own second, both included. Each gives ``count_<name>`` and the exact amount
+    payment's own second, both included. Each gives ``count_<name>`` and the ``Exact`` amount
     ``spent_<name>``. ``gap_seconds`` is the time since the previous payment, null for the first.
     ``day_profile`` adds ``max_amount_24h`` and ``cities_24h``, the distinct ``transaction_city``.
     """
-    figures = [f"{figure}_{name}" for name in horizons for figure in ("count", "spent")]
+    figures = [f"count_{name}" for name in horizons]
+    figures += [part for name in horizons for part in Exact.names(f"spent_{name}")]
     lengths = list(horizons.values())
     if day_profile:
         figures += ["max_amount_24h", "cities_24h"]
         lengths.append(DAY)
 
     def measure(ticks: DataFrame, keys: Sequence[str]) -> DataFrame:
-        ticks = _with_sums(_with_gap(ticks.repartition(*keys), keys), keys, horizons)
+        ticks = _with_sums(_with_gap(ticks, keys), keys, horizons)
         return _with_cities(_with_peak(ticks, keys), keys) if day_profile else ticks
 
     def measure_quiet(rows: DataFrame) -> DataFrame:
-        measured = measure(_as_ticks(rows), histories.keys)
+        measured = measure(_as_ticks(rows.repartition(*histories.keys)), histories.keys)
         return measured.select(*rows.columns, *figures, "gap_seconds")
 
     def measure_busy(rows: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def with_trailing(
         days = _days_with_lookback(payments, keys, lengths, by_city=day_profile)
         opens_second = ~F.col("gap_seconds").eqNullSafe(0)
         seconds = (
-            measure(days, ["_for_day", *keys])
+            measure(days.repartition("_for_day", *keys), ["_for_day", *keys])
             .where((F.col("_day") == F.col("_for_day")) & opens_second)
             .withColumnRenamed("transaction_id", "_first_id")
             .select(*keys, "_second", "_first_id", *figures, "gap_seconds")
@@ -65,13 +66,12 @@ def with_trailing(
 
 def _as_ticks(rows: DataFrame) -> DataFrame:
     second = F.unix_seconds("timestamp")
-    return rows.withColumns(
-        {
-            "_second": second,
-            "_day": F.floor(second / DAY),
-            "_count": F.lit(1).cast("bigint"),
-            "_spent": money.exact("amount"),
-        }
+    return rows.select(
+        "*",
+        second.alias("_second"),
+        F.floor(second / DAY).alias("_day"),
+        F.lit(1).cast("bigint").alias("_count"),
+        *Exact.of("amount").alias("_spent"),
     )
 
 
@@ -85,7 +85,7 @@ def _days_with_lookback(
     """
     detailed = {0} | {edge(length / DAY) for length in lengths for edge in (math.floor, math.ceil)}
     summarised = [back for back in range(max(detailed)) if back not in detailed]
-    totals = [F.sum("_count").alias("_count"), money.exact_total("_spent").alias("_spent")]
+    totals = [F.sum("_count").alias("_count"), *Exact.named("_spent").total().alias("_spent")]
 
     def sent_ahead(ticks: DataFrame, days_ahead: Column) -> DataFrame:
         copies = ticks.withColumn("_ahead", F.explode(days_ahead))
@@ -130,14 +130,13 @@ def _with_gap(ticks: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _with_sums(ticks: DataFrame, keys: Sequence[str], horizons: Mapping[str, int]) -> DataFrame:
-    count = F.sum("_count").over(_so_far(keys))
-    spent = money.exact_total("_spent", _so_far(keys))
-    sums = {}
+    count, spent, so_far = F.sum("_count"), Exact.named("_spent"), _so_far(keys)
+    sums = []
     for name, length in horizons.items():
         expired = _older_than(keys, length)
-        sums[f"count_{name}"] = count - zero_if_null(F.sum("_count").over(expired))
-        sums[f"spent_{name}"] = money.exact_difference(spent, money.exact_total("_spent", expired))
-    return ticks.withColumns(sums)
+        sums.append((count.over(so_far) - zero_if_null(count.over(expired))).alias(f"count_{name}"))
+        sums += spent.total(so_far).minus(spent.total(expired)).alias(f"spent_{name}")
+    return ticks.select("*", *sums)
 
 
 def _with_peak(ticks: DataFrame, keys: Sequence[str]) -> DataFrame:

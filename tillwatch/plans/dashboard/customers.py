@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions import activity, money
+from tillwatch.functions.money import Exact
 from tillwatch.operators import periods
 from tillwatch.sources.inputs import read_input
 
@@ -60,18 +61,18 @@ def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_risk_customers(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
     """List the customers with the most money in alerts."""
-    ranking = [*map(F.desc, ("alert_amount", "exact_amount", "alerts")), F.asc("customer_id")]
+    flagged = Exact.named("flagged")
+    ranking = [*map(F.desc, flagged.sort_keys()), F.desc("alerts"), F.asc("customer_id")]
     top = (
         read_input(spark, data_dir, "served_txns")
         .where(activity.is_alert())
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("alerts"),
-            money.exact_total(money.exact("amount")).alias("exact_amount"),
+            *Exact.of("amount").total().alias("flagged"),
             F.max("fraud_probability").alias("max_probability"),
             F.max("timestamp").alias("last_alert_time"),
         )
-        .withColumn("alert_amount", money.as_double("exact_amount"))
         .join(read_input(spark, data_dir, "cardholders"), "customer_id", "left")
         .orderBy(*ranking)
         .limit(count)
@@ -80,7 +81,7 @@ def top_risk_customers(spark: SparkSession, data_dir: str, count: int = 100) ->
         F.row_number().over(Window.orderBy(*ranking)).alias("position"),
         "customer_id",
         "alerts",
-        "alert_amount",
+        flagged.as_double().alias("alert_amount"),
         "max_probability",
         "last_alert_time",
         "risk_score",

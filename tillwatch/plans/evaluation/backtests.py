@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions import clock, money
 from tillwatch.functions.basic import flag, zero_if_null
+from tillwatch.functions.money import Exact
 from tillwatch.models.run_log import RunLog, new_run_id
 from tillwatch.operators import evaluation, rules
 from tillwatch.operators.ordered import with_running
@@ -82,10 +83,9 @@ def roc_and_pr_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every operating point of each model, with its false alarms and the money it catches."""
-    loss = money.exact(_fraud_loss())
-    parts = {"decimal": loss["decimal"], "rest": loss["rest"]}
+    loss = dict(zip(Exact.names("caught"), Exact.of(_fraud_loss())))
     points = evaluation.operating_points(
-        labelled_scores(spark, data_dir), _MODEL, running_sums=parts
+        labelled_scores(spark, data_dir), _MODEL, running_sums=loss
     )
     counts = ("true_positives", "false_positives")
     measures = evaluation.Confusion(
@@ -96,7 +96,7 @@ def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("fraud_probability").alias("threshold"),
         *counts,
         *(measures[name].alias(name) for name in ("precision", "recall", "false_positive_rate")),
-        zero_if_null(money.as_double(F.struct(*parts))).alias("fraud_amount_caught"),
+        zero_if_null(Exact.named("caught").as_double()).alias("fraud_amount_caught"),
     )
 
 

@@ -49,7 +49,8 @@ def boosting_round_curve(
 
 def _margins(rows: DataFrame, model: TreeModel) -> DataFrame:
     margins = rows.select("is_fraud", model.running_margins(MARGIN_DECIMALS).alias("margins"))
-    return margins.select("is_fraud", F.posexplode_outer("margins").alias("place", "margin")).select(
+    per_tree = margins.select("is_fraud", F.posexplode_outer("margins").alias("place", "margin"))
+    return per_tree.select(
         F.lit(model.version.model_id).cast("bigint").alias("model_id"),
         F.get(F.lit(list(model.trees)), "place").cast("bigint").alias("tree_no"),
         "margin",

@@ -12,7 +12,7 @@ from tillwatch.functions import clock, money, payload
 from tillwatch.functions.basic import flag
 from tillwatch.operators import cleaning
 from tillwatch.operators.histories import Histories
-from tillwatch.sources.inputs import read_input
+from tillwatch.sources.inputs import read_input, read_messages
 from tillwatch.sources.scratch import materialize
 
 # The longest delay, in seconds, that falls into each band. Anything later is "older".
@@ -33,7 +33,7 @@ def daily_intake_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     """
     is_accepted = F.col("reject_reason").isNull()
     outcomes = materialize(
-        cleaning.inspect_messages(read_input(spark, data_dir, "txn_messages"))
+        cleaning.inspect_messages(read_messages(spark, data_dir))
         .groupBy(
             "message_id",
             clock.utc_date("received_at").alias("received_date"),
@@ -70,7 +70,7 @@ def conflicting_transaction_versions(spark: SparkSession, data_dir: str) -> Data
         return partly_null | (F.min(field) != F.max(field))
 
     versions = (
-        cleaning.accepted_messages(read_input(spark, data_dir, "txn_messages"))
+        cleaning.accepted_messages(read_messages(spark, data_dir))
         .groupBy("transaction_id", *fields)
         .agg(F.count_distinct("message_id").alias("messages"))
     )
@@ -96,7 +96,7 @@ def unmatched_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     known = read_input(spark, data_dir, "cardholders").select("customer_id")
     payers = (
-        cleaning.transactions_of(read_input(spark, data_dir, "txn_messages"))
+        cleaning.transactions_of(read_messages(spark, data_dir))
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("transactions"),
@@ -115,11 +115,10 @@ def unmatched_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which fields and types senders really use, and since when, against the declared ones."""
     tags = payload.parse_field_tags(payload.utf8_text("value"))
-    # Messages come in few shapes, so they are counted per shape before the fields are listed.
     shapes = (
-        read_input(spark, data_dir, "txn_messages")
+        read_messages(spark, data_dir)
         .withColumn("tags", tags)
-        .groupBy(payload.typed_fields("tags").alias("fields"))
+        .groupBy(payload.shape("tags").alias("shape"))
         .agg(
             F.count_distinct("message_id").alias("messages"),
             F.min("received_at").alias("first_received"),
@@ -135,7 +134,8 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("wrong_type")
     )
     return (
-        shapes.select("*", F.inline("fields"))
+        shapes.select("*", F.inline_outer(payload.typed_fields("shape")))
+        .where(name.isNotNull())
         .groupBy("field_name", "json_type")
         .agg(
             F.sum("messages").alias("messages"),
@@ -153,7 +153,7 @@ def arrival_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     figures tell how much history an incremental run has to revisit.
     """
     arrivals = materialize(
-        cleaning.accepted_messages(read_input(spark, data_dir, "txn_messages"))
+        cleaning.accepted_messages(read_messages(spark, data_dir))
         .select("message_id", "customer_id", "received_at", "timestamp")
         .distinct()
     )

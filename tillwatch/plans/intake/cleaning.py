@@ -7,7 +7,7 @@ from tillwatch import layouts
 from tillwatch.functions.payload import utf8_text
 from tillwatch.operators import cleaning
 from tillwatch.sources import scratch
-from tillwatch.sources.inputs import read_input
+from tillwatch.sources.inputs import read_messages
 from tillwatch.sources.tables import Table
 
 
@@ -19,7 +19,7 @@ def clean_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the typed ``transactions`` table: the newest acceptable version of each."""
-    transactions = cleaning.transactions_of(read_input(spark, data_dir, "txn_messages"))
+    transactions = cleaning.transactions_of(read_messages(spark, data_dir))
     output_dir = scratch.output_folder(spark, output_dir)
     return Table(spark, f"{output_dir}/transactions").replace(transactions)
 
@@ -33,7 +33,7 @@ def quarantine_rejected_messages(
     Returns it in readable form, with the first rule that each message breaks.
     """
     output_dir = scratch.output_folder(spark, output_dir)
-    messages = read_input(spark, data_dir, "txn_messages")
+    messages = read_messages(spark, data_dir)
     is_rejected = F.col("reject_reason").isNotNull()
     # Only the few rejected messages carry their bytes through the shuffle.
     raw = {name: F.when(is_rejected, F.col(name)) for name in ("key", "value")}

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions import activity, clock, geo, money
+from tillwatch.functions import activity, clock, geo
 from tillwatch.functions.basic import flag
+from tillwatch.functions.money import Exact
 from tillwatch.operators.features import RAPID_GAP_SECONDS
 from tillwatch.operators.histories import PAYMENT_ORDER, Histories
 from tillwatch.operators.ordered import first_rows
@@ -143,12 +144,13 @@ def limit_breach_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     def with_breach(rows: DataFrame) -> DataFrame:
+        spent = Exact.named("spent_month")
         return rows.select(
             "customer_id",
             *PAYMENT_ORDER,
             "customer_monthly_limit",
-            money.as_double("spent_month").alias("running_total"),
-            flag(money.exceeds("spent_month", "customer_monthly_limit")).alias("in_breach"),
+            spent.as_double().alias("running_total"),
+            flag(spent.exceeds("customer_monthly_limit")).alias("in_breach"),
         )
 
     first = F.min(F.struct(*PAYMENT_ORDER))

@@ -34,6 +34,20 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(input_path(data_dir, name))
 
 
+def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the message log in order to parse it."""
+    return on_all_cores(read_input(spark, data_dir, "txn_messages"))
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a scan that would leave most cores idle, before work that costs more than a shuffle.
+
+    A large input has enough splits of its own and is returned as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
 def stream_input(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

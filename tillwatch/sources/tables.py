@@ -188,19 +188,25 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self.read_part(lambda versions: versions)
+        return self._merged(lambda versions: versions)
 
-    def read_part(self, choose: Transform) -> DataFrame:
-        """The current rows of some keys. ``choose`` filters by key before anything is shuffled."""
+    def versions(self) -> DataFrame:
+        """The rows as they are stored, before merging."""
+        return super().read()
+
+    def lookup(self, wanted: DataFrame, key: str) -> DataFrame:
+        """The current rows whose ``key`` column, one of the table's keys, occurs in ``wanted``.
+
+        The rest of the table is filtered out before any versions are merged.
+        """
+        return self._merged(lambda versions: versions.join(wanted.select(key), key, "left_semi"))
+
+    def _merged(self, choose: Transform) -> DataFrame:
         commit = self.current()
         versions = choose(self._scan(commit, commit.writes))
         merged = self._merge(versions) if len(commit.writes) > 1 else versions
         return merged.select(*commit.layout)
 
-    def lookup(self, wanted: DataFrame, key: str) -> DataFrame:
-        """The current rows whose ``key`` column, one of the table's keys, occurs in ``wanted``."""
-        return self.read_part(lambda versions: versions.join(wanted.select(key), key, "left_semi"))
-
     def _compact(self) -> None:
         while True:
             base = self.current()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillwatch import layouts
 from tillwatch.functions import payload
 from tillwatch.operators import cleaning
-from tillwatch.sources.inputs import stream_input
+from tillwatch.sources.inputs import on_all_cores, stream_input
 from tillwatch.sources.scratch import materialize, output_folder
 from tillwatch.sources.tables import Table
 from tillwatch.streaming.runner import maintain
@@ -67,7 +67,7 @@ def maintain_typed_messages(
     table = Table(messages.sparkSession, f"{output_dir}/typed_messages")
 
     def apply_batch(batch: DataFrame, token: str) -> None:
-        rows = materialize(_with_extra_fields(batch))
+        rows = materialize(_with_extra_fields(on_all_cores(batch)))
         added = [AddedColumn(*column) for column in table.current().properties.get("added", [])]
         added = _widened(added, rows, max_added_columns)
         table.append(_in_columns(rows, added), token, {"added": added})
@@ -79,7 +79,7 @@ def _with_extra_fields(messages: DataFrame) -> DataFrame:
     """Acceptable messages with their undeclared, non-null fields in the array ``extras``."""
     text = payload.utf8_text("value")
     undeclared = F.filter(
-        payload.typed_fields("tags"),
+        payload.typed_fields("shape"),
         lambda field: ~field["field_name"].isin(*layouts.PAYLOAD) & (field["json_type"] != "null"),
     )
     texts = payload.sole_object("texts")
@@ -93,6 +93,7 @@ def _with_extra_fields(messages: DataFrame) -> DataFrame:
         cleaning.accepted_messages(messages)
         .withColumn("texts", payload.parse_field_texts(text))
         .withColumn("tags", F.when(has_extras, payload.parse_field_tags(text)))
+        .withColumn("shape", payload.shape("tags"))
         .select(*_FIXED_COLUMNS, extras.alias("extras"))
     )
 

@@ -1,11 +1,11 @@
 """Keeping full-history features right while payments arrive late, repeated and corrected.
 
-The ledger records every version of a payment that ever counted, and marks it as retracted when a
-newer one replaces it. A batch thus says exactly which days of which customers changed. Only the
-payments that can see such a day get new features, from the same definitions as in batch jobs.
+The ledger books a payment with the sign +1, and reverses it with -1 when a newer version replaces
+it. A batch's entries thus say exactly which days of which customers changed. Only the payments
+that can see such a day get new features, from the same definitions as in batch jobs.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions import clock
@@ -17,6 +17,7 @@ from tillwatch.sources.tables import KeyedTable
 # All that the features depend on. After the id they are in their order of precedence.
 PAYMENT_COLUMNS = ("transaction_id", "timestamp", "amount", "customer_id")
 
+_CUSTOMER_DAY = ["customer_id", "day"]
 _HORIZON_DAYS = clock.MONTH // clock.DAY
 
 
@@ -24,7 +25,7 @@ class PaymentLedger:
     """The stored payment history of one streaming job."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, PAYMENT_COLUMNS, merge=_merge_entries)
+        self._table = KeyedTable(spark, path, PAYMENT_COLUMNS, merge=_netted)
 
     def changed_features(self, batch: DataFrame, token: str, cardholders: DataFrame) -> DataFrame:
         """Record a batch of payments; return the features of every payment that it may change."""
@@ -38,63 +39,66 @@ class PaymentLedger:
         return point_in_time_features(needed, cardholders).where("is_affected")
 
     def _new_entries(self, batch: DataFrame) -> DataFrame:
-        """The batch's versions that beat the stored ones, and retractions of those they beat."""
+        """The batch's versions that beat the stored ones, and reversals of those they beat."""
         arrivals = newest_versions(batch.select(*PAYMENT_COLUMNS))
         if not self._table.exists():
-            return arrivals.withColumn("retracted", F.lit(False))
+            return arrivals.withColumn("sign", F.lit(1))
         arrivals = materialize(arrivals)
         version, stored = F.struct(*PAYMENT_COLUMNS[1:]), F.col("stored")
-        rivals = self._standing(arrivals, "transaction_id")
+        rivals = self._table.lookup(arrivals, "transaction_id")
         rivals = rivals.select("transaction_id", version.alias("stored"))
-        entries = F.array(
-            version.withField("retracted", F.lit(False)), stored.withField("retracted", F.lit(True))
-        )
+        entries = F.array(version.withField("sign", F.lit(1)), stored.withField("sign", F.lit(-1)))
         return (
             arrivals.join(rivals, "transaction_id", "left")
             .where(stored.isNull() | (version > stored))
             .select("transaction_id", F.inline(entries))
-            .where(F.col("retracted").isNotNull())
+            .where(F.col("sign").isNotNull())
         )
 
     def _history_around(self, entries: DataFrame) -> DataFrame:
-        """The payments that the entries affect, and those that their features look back on."""
-        history = self._standing(entries, "customer_id").withColumn("day", _day())
-        touched = entries.select("customer_id", _day().alias("day"), F.lit(True).alias("touched"))
+        """The payments that the entries affect, and those that their features look back on.
+
+        The days are chosen from counts per customer and day. So however long a busy account's
+        history is, only the payments of the chosen days are netted and measured again.
+        """
+        ledger = _with_day(self._table.versions()).withColumn("touched", F.lit(False))
+        touched = _with_day(entries).withColumns({"sign": F.lit(0), "touched": F.lit(True)})
         days = (
-            touched.union(history.select("customer_id", "day", F.lit(False)))
-            .groupBy("customer_id", "day")
-            .agg(F.bool_or("touched").alias("touched"))
+            ledger.unionByName(touched)
+            .groupBy(*_CUSTOMER_DAY)
+            .agg(F.sum("sign").alias("payments"), F.bool_or("touched").alias("touched"))
+            .join(entries.select("customer_id").distinct(), "customer_id", "left_semi")
+            .where(F.col("touched") | (F.col("payments") > 0))
         )
-        return history.join(_days_to_revisit(days), ["customer_id", "day"]).select(
-            *PAYMENT_COLUMNS, "is_affected"
-        )
-
-    def _standing(self, wanted: DataFrame, key: str) -> DataFrame:
-        return self._table.lookup(wanted, key).where(~F.col("retracted"))
+        # Stored, the days have a known size, and Spark broadcasts them if they are few.
+        chosen = ledger.join(materialize(_days_to_revisit(days)), _CUSTOMER_DAY)
+        return _netted(chosen, "is_affected")
 
 
 def _days_to_revisit(days: DataFrame) -> DataFrame:
     """Of a customer's active or touched days, those that are affected or are looked back on.
 
     A change reaches one horizon ahead, and in any case the next active day, whose first gap starts
-    in it. Recomputing needs one horizon before, and in any case the previous active day.
+    in it. An affected day looks back one horizon, and in any case to the previous active day.
     """
     by_day = Window.partitionBy("customer_id").orderBy("day")
     is_affected = F.bool_or("touched").over(by_day.rangeBetween(-_HORIZON_DAYS, 0))
     is_affected |= F.lag("touched", 1, False).over(by_day)
-    is_looked_back_on = F.bool_or("touched").over(by_day.rangeBetween(0, _HORIZON_DAYS))
-    is_looked_back_on |= F.lead("touched", 1, False).over(by_day)
+    is_needed = F.bool_or("is_affected").over(by_day.rangeBetween(0, _HORIZON_DAYS))
+    is_needed |= F.lead("is_affected", 1, False).over(by_day)
     return (
-        days.withColumns({"is_affected": is_affected, "is_looked_back_on": is_looked_back_on})
-        .where(F.col("is_affected") | F.col("is_looked_back_on"))
-        .select("customer_id", "day", "is_affected")
+        days.withColumn("is_affected", is_affected)
+        .withColumn("is_needed", is_needed)
+        .where("is_needed")
+        .select(*_CUSTOMER_DAY, "is_affected")
     )
 
 
-def _merge_entries(entries: DataFrame) -> DataFrame:
-    # A replaced version can never win again, so a retraction is final.
-    return entries.groupBy(*PAYMENT_COLUMNS).agg(F.bool_or("retracted").alias("retracted"))
+def _netted(entries: DataFrame, *kept: str) -> DataFrame:
+    """The entries without the payments and reversals that cancel each other."""
+    net = entries.groupBy(*PAYMENT_COLUMNS, *kept).agg(F.sum("sign").cast("int").alias("sign"))
+    return net.where(F.col("sign") != 0)
 
 
-def _day() -> Column:
-    return clock.epoch_period("timestamp", clock.DAY)
+def _with_day(entries: DataFrame) -> DataFrame:
+    return entries.withColumn("day", clock.epoch_period("timestamp", clock.DAY))

@@ -2,19 +2,28 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillwatch.sources import scratch
+from tillwatch.sources.files import Location
 from tillwatch.sources.inputs import literal_rows
 from tillwatch.sources.tables import Table
 
+_TOKEN_PREFIX = "batch-"
+
+
+class LostCheckpointError(RuntimeError):
+    """A table was written by a stream whose checkpoint is gone."""
+
 
 def append_new_rows(stream: DataFrame, path: str) -> DataFrame:
     """Append the waiting rows to a Parquet folder and return all that it holds.
 
     Spark's file sink logs the files of each batch, and its readers see only logged files.
     """
+    if Location(stream.sparkSession, f"{path}/_spark_metadata").exists():
+        _require_checkpoint(stream.sparkSession, path)
     _catch_up(stream.writeStream.format("parquet").option("path", path), path)
     return stream.sparkSession.read.schema(stream.schema).parquet(path)
 
@@ -30,9 +39,12 @@ def maintain(
     After a stop Spark repeats the last batch. It gets the same token, by which the tables
     recognise the writes that they already have; ``table`` must be the last one written.
     """
+    tokens = (write.token or "" for write in table.current().writes)
+    if any(token.startswith(_TOKEN_PREFIX) for token in tokens):
+        _require_checkpoint(table.spark, table.path)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        token = f"batch-{batch_id}"
+        token = f"{_TOKEN_PREFIX}{batch_id}"
         if table.has(token):
             # A stream with state must still be read, to bring the state forward.
             batch.write.format("noop").mode("append").save()
@@ -47,8 +59,21 @@ def maintain(
     return table.read()
 
 
+def _checkpoint_path(output_path: str) -> str:
+    return f"{output_path}_checkpoint"
+
+
+def _require_checkpoint(spark: SparkSession, output_path: str) -> None:
+    # Batches would be numbered from 0 again, and be skipped as if they had been written.
+    if not Location(spark, _checkpoint_path(output_path)).exists():
+        raise LostCheckpointError(
+            f"{output_path} cannot be continued without {_checkpoint_path(output_path)}; "
+            "restore it, or start in a new output folder"
+        )
+
+
 def _catch_up(writer: DataStreamWriter, output_path: str) -> None:
-    writer = writer.option("checkpointLocation", f"{output_path}_checkpoint")
+    writer = writer.option("checkpointLocation", _checkpoint_path(output_path))
     query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()

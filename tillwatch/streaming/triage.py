@@ -81,8 +81,8 @@ def stream_alert_first_response(
 
     def apply_batch(batch: DataFrame, token: str) -> None:
         events.upsert(batch.distinct(), token)
-        mentioned = events.lookup(events.read_write(token), "transaction_id")
-        results.upsert(_first_responses(mentioned), token)
+        mentioned = events.read_write(token).select("transaction_id").distinct()
+        results.upsert(_first_responses(events.lookup(mentioned, "transaction_id")), token)
 
     return maintain(results, both, apply_batch)
 
@@ -93,9 +93,11 @@ def _first_responses(events: DataFrame) -> DataFrame:
         for side in ("alert_time", "response")
     )
     in_time = clock.seconds_between("alert_time", "response.acted_at").between(0, RESPONSE_SECONDS)
-    first = F.min(F.when(in_time, F.col("response")))
+    # Unlike an outer join, an inner one can be split where one transaction has many responses.
+    timely = responses.join(alerts, "transaction_id").where(in_time)
+    first = F.min("response")
     return (
-        alerts.join(responses, "transaction_id", "left")
+        alerts.unionByName(timely, allowMissingColumns=True)
         .groupBy("transaction_id", "alert_time")
         .agg(
             flag(first.isNotNull()).alias("answered"),
