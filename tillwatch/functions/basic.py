@@ -1,4 +1,4 @@
-"""Flags and ratios that are defined for every input."""
+"""Flags and ratios that are defined for every input, and repeatable draws."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,3 +24,13 @@ def ratio_or_zero(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
 def zero_if_null(value: ColumnOrName) -> Column:
     """The value, or a zero of its type."""
     return F.coalesce(value, F.lit(0))
+
+
+def fixed_draws(key: ColumnOrName, seed: int) -> list[Column]:
+    """Four independent numbers, uniform in [0, 1), that depend only on the key and the seed.
+
+    Unlike ``rand`` they are the same under any partitioning, in any retry and in any SQL engine.
+    """
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), as_column(key)))
+    words = (F.substring(digest, start, 8) for start in (1, 9, 17, 25))
+    return [F.conv(word, 16, 10).cast("bigint") / 2**32 for word in words]

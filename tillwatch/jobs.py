@@ -4,14 +4,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tillwatch.plans.dashboard import customers, estimates, exports, overview, places
+from tillwatch.plans.dashboard import customers, estimates, exports, listing, overview, places
 from tillwatch.plans.evaluation import backtests, boosting
 from tillwatch.plans.features import history, live, monitoring
 from tillwatch.plans.intake import audits, cleaning
 from tillwatch.plans.investigation import links, sequences
 from tillwatch.plans.scoring import predictions, serving
 from tillwatch.plans.training import experiments, fitting, labels
-from tillwatch.plans.triage import progress, queue
+from tillwatch.plans.triage import analysts, progress, queue
 from tillwatch.streaming import dashboard, evolution, landing, scoring, triage
 
 _ALL_JOBS = (
@@ -34,6 +34,7 @@ _ALL_JOBS = (
     labels.class_balance_weights,
     labels.cardholder_rule_risk,
     labels.fraud_rule_hits,
+    labels.bootstrap_rule_labels,
     fitting.train_random_forest,
     fitting.train_boosted_trees,
     fitting.train_and_publish_model,
@@ -53,6 +54,7 @@ _ALL_JOBS = (
     backtests.approx_weekly_roc_area,
     boosting.boosting_round_curve,
     predictions.score_transactions,
+    predictions.score_with_ensemble,
     predictions.score_with_external_model,
     predictions.batch_inference,
     predictions.compare_model_versions,
@@ -74,10 +76,13 @@ _ALL_JOBS = (
     estimates.approx_amount_quantiles,
     estimates.approx_heavy_customers,
     exports.export_recent_transactions,
+    listing.browse_transactions,
     queue.ranked_alert_queue,
     queue.top_alerts_per_city,
     progress.triage_state_counts,
     progress.daily_triage_backlog,
+    analysts.triage_transitions,
+    analysts.analyst_workload,
     sequences.alert_drilldown_context,
     sequences.rapid_transaction_bursts,
     sequences.impossible_travel,

@@ -57,6 +57,11 @@ class ModelCatalog:
         """The model for live scoring."""
         return self.load([self.current_version()])[0]
 
+    def latest_of_each_kind(self) -> list[TreeModel]:
+        """The current model, and the last published usable model of any other kind."""
+        in_order = [*self.usable_versions(), self.current_version()]
+        return self.load(list({version.kind: version for version in in_order}.values()))
+
     def by_id(self, model_id: int) -> TreeModel:
         """One particular model."""
         if wanted := [version for version in self.versions if version.model_id == model_id]:

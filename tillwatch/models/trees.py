@@ -5,8 +5,8 @@ compile as one expression. They are walked with NumPy over Arrow batches instead
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from dataclasses import dataclass, replace
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +54,12 @@ class TreeModel:
     version: ModelVersion
     trees: dict[int, Tree]
 
+    def at_threshold(self, threshold: float) -> Self:
+        """The same model, deciding at another threshold than the published one."""
+        if not 0 <= threshold <= 1:
+            raise ValueError(f"the threshold {threshold} is not a probability")
+        return replace(self, version=replace(self.version, threshold=threshold))
+
     def score(self, rows: DataFrame, keep: Sequence[str] = ("transaction_id",)) -> DataFrame:
         """The ``keep`` columns with the probability, the decision and the threshold.
 

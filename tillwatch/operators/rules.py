@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.basic import flag
+from tillwatch.functions.basic import fixed_draws, flag
 
-# An issuer may add up to this many points at its discretion, and no score is above the maximum.
-DISCRETIONARY_POINTS = 4
+# An issuer marks a share of its customers up and adjusts any by a few points, up to a maximum.
+MARK_UP_POINTS = 2
+MARK_UP_SHARE = 0.3
+MAX_ADJUSTMENT = 2
 MAX_RISK_SCORE = 10
 
 # The chance that a payment is fraud when a rule fires, and when none does.
@@ -29,7 +31,7 @@ def with_risk_points(cardholders: DataFrame, cities: DataFrame) -> DataFrame:
         "city_points": F.when(F.col("is_high_risk") == 1, 2).otherwise(1),
     }
     base_score = sum(points.values())
-    max_score = F.least(base_score + DISCRETIONARY_POINTS, F.lit(MAX_RISK_SCORE))
+    max_score = F.least(base_score + MARK_UP_POINTS + MAX_ADJUSTMENT, F.lit(MAX_RISK_SCORE))
     return (
         cardholders.join(homes, "customer_home_city", "left")
         .withColumns(points | {"base_score": base_score, "max_score": max_score})
@@ -37,6 +39,19 @@ def with_risk_points(cardholders: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
+def with_missing_scores_drawn(cardholders: DataFrame, cities: DataFrame, seed: int) -> DataFrame:
+    """Give each unrated cardholder the rule's score, drawing the discretionary points by lot."""
+    mark_up, adjustment, *_ = fixed_draws("customer_id", seed)
+    drawn = (
+        F.col("base_score")
+        + MARK_UP_POINTS * flag(mark_up < MARK_UP_SHARE)
+        + F.floor(adjustment * (MAX_ADJUSTMENT + 1)).cast("int")
+    )
+    score = F.coalesce("risk_score", F.least(drawn, F.lit(MAX_RISK_SCORE)))
+    rated = with_risk_points(cardholders, cities).withColumn("risk_score", score)
+    return rated.select(*cardholders.columns)
+
+
 def with_rule_hits(transactions: DataFrame, cardholders: DataFrame) -> DataFrame:
     """Add one 0/1 column per fraud rule. A rule with an unknown input does not fire."""
     # One division gives the double nearest the true ceiling, so comparing amounts to it is exact.
@@ -56,3 +71,11 @@ def rule_probability() -> Column:
     for rule, chance in RULE_CHANCES.items():
         innocent *= 1 - chance * F.col(rule)
     return 1 - innocent
+
+
+def drawn_cause(seed: int, background_chance: float = BACKGROUND_CHANCE) -> Column:
+    """The first rule hit that wins its draw, else perhaps ``background``; null for no fraud."""
+    chances = {rule: chance * F.col(rule) for rule, chance in RULE_CHANCES.items()}
+    chances["background"] = F.lit(background_chance)
+    draws = dict(zip(chances, fixed_draws("transaction_id", seed), strict=True))
+    return F.coalesce(*(F.when(draws[cause] < chance, cause) for cause, chance in chances.items()))

@@ -3,9 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.operators.ordered import with_neighbours
+
 NEW = "new"
 RESOLVED = "resolved"
-TRIAGE_STATES = (NEW, "under_review", RESOLVED, "escalated")
+ESCALATED = "escalated"
+TRIAGE_STATES = (NEW, "under_review", RESOLVED, ESCALATED)
 
 
 def is_valid_action() -> Column:
@@ -34,6 +37,15 @@ def merge_states(states: DataFrame) -> DataFrame:
     )
 
 
+def with_next_action(actions: DataFrame) -> DataFrame:
+    """Each valid action once, with the state and time of the ``next`` one on its transaction."""
+    order = ["acted_at", "action_id"]
+    valid = actions.where(is_valid_action())
+    steps = valid.select("transaction_id", *order, "triage_status", "analyst_id").distinct()
+    action = F.struct("triage_status", "acted_at")
+    return with_neighbours(steps, ["transaction_id"], order, action, {"next": 1})
+
+
 def with_triage_state(transactions: DataFrame, states: DataFrame) -> DataFrame:
     """Add ``triage_status`` (``new`` if nobody acted) and ``updated_at`` (then null)."""
     known = states.select("transaction_id", "triage_status", "updated_at")

@@ -3,9 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch import layouts
+from tillwatch.functions.basic import flag
+from tillwatch.functions.clock import format_utc
 from tillwatch.operators import rules
 from tillwatch.operators.evaluation import class_weights
+from tillwatch.sources import scratch
 from tillwatch.sources.inputs import read_input
+from tillwatch.sources.tables import Table
 
 
 def class_balance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +45,33 @@ def fraud_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.with_rule_hits(history, read_input(spark, data_dir, "cardholders")).select(
         "transaction_id", *rules.RULE_CHANCES, rules.rule_probability().alias("rule_probability")
     )
+
+
+def bootstrap_rule_labels(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = 42,
+    background_chance: float = rules.BACKGROUND_CHANCE,
+) -> DataFrame:
+    """Label the served payments by the fraud rules, to try out training before any are confirmed.
+
+    Writes ``bootstrap_cardholders``, in which unrated customers get the rule's score, and
+    ``bootstrap_labels`` in the layout of the labelled history. A payment is labelled fraud with the
+    chance that its rule hits imply, and ``label_cause`` says why. The same seed gives the same
+    labels. They are stand-ins, and say nothing about what really happened.
+    """
+    output_dir = scratch.output_folder(spark, output_dir)
+    rated = rules.with_missing_scores_drawn(
+        read_input(spark, data_dir, "cardholders"), read_input(spark, data_dir, "cities"), seed
+    )
+    cardholders = Table(spark, f"{output_dir}/bootstrap_cardholders").replace(rated)
+    labelled = (
+        rules.with_rule_hits(read_input(spark, data_dir, "served_txns"), cardholders)
+        .withColumn("label_cause", rules.drawn_cause(seed, background_chance))
+        .withColumn("is_fraud", flag(F.col("label_cause").isNotNull()))
+        .withColumn("timestamp", format_utc("timestamp"))
+        .withColumnsRenamed({"latitude": "txn_lat", "longitude": "txn_lon"})
+        .select(*layouts.LABELLED_TRANSACTION, "label_cause")
+    )
+    return Table(spark, f"{output_dir}/bootstrap_labels").replace(labelled)
