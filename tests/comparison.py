@@ -44,6 +44,11 @@ def records(rows: DataFrame | pa.Table) -> list[dict]:
     return _without_zones(rows).to_pylist()
 
 
+def values(rows: DataFrame, key: str, column: str) -> dict:
+    """One column's values under each row's key, which must be unique."""
+    return {name: row[column] for name, row in by_key(rows, key).items()}
+
+
 def by_key(rows: DataFrame | pa.Table, *key: str) -> dict:
     """The rows as dictionaries under their key, which must be unique."""
     found = records(rows)

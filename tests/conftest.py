@@ -1,13 +1,16 @@
 """The Spark session and the folders that all tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.builders import Inputs
 from tillwatch.session import start_session
+from tillwatch.sources.tables import Table
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +36,12 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture
+def inputs(spark: SparkSession, tmp_path: Path) -> Inputs:
+    """Input tables for the test to fill."""
+    return Inputs(tmp_path / "input")
+
+
 @pytest.fixture
 def output_dir(tmp_path: Path) -> str:
     """A folder for a job's output that does not exist yet."""
@@ -55,3 +64,25 @@ def configure(spark: SparkSession) -> Iterator:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def crash_at() -> Callable:
+    """A context in which a job must stop just before, or just after, it commits the named table."""
+
+    @contextmanager
+    def crashing(table_name: str, after_commit: bool = False) -> Iterator[None]:
+        commit = Table._commit
+
+        def commit_or_crash(table: Table, *arguments) -> None:
+            is_target = table.path.endswith(f"/{table_name}")
+            if after_commit or not is_target:
+                commit(table, *arguments)
+            if is_target:
+                raise OSError("staged crash")
+
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="staged crash"):
+            patch.setattr(Table, "_commit", commit_or_crash)
+            yield
+
+    return crashing

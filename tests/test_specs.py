@@ -1,14 +1,53 @@
 """Every job that has a SQL statement returns exactly what the statement does."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
+from tests import awkward
+from tests.builders import Inputs
 from tests.comparison import assert_meets_spec
 from tillwatch.jobs import JOBS
+from tillwatch.operators.components import EDGES_PER_TASK_SETTING
+from tillwatch.operators.histories import BUSY_ROWS_SETTING
+from tillwatch.sources.inputs import INPUT_LAYOUTS
 from tillwatch.specs import spec_names
 
 SPECIFIED_JOBS = [name for name in spec_names() if name in JOBS]
 
+# With these, a few hundred rows take the paths that are meant for a large cluster.
+AS_IF_LARGE = {
+    BUSY_ROWS_SETTING: "40",
+    EDGES_PER_TASK_SETTING: "4",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+}
+
+
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(request, spark, sample_dir, tmp_path_factory) -> Iterator[dict[str, Future]]:
+    """The selected jobs' comparisons on one set of tables, running side by side to save time."""
+    session, data_dir = spark.newSession(), sample_dir
+    if request.param == "awkward":
+        data_dir = Inputs(tmp_path_factory.mktemp("awkward")).add(**awkward.all_tables())
+        for key, value in AS_IF_LARGE.items():
+            session.conf.set(key, value)
+    elif request.param == "empty":
+        tables = dict.fromkeys(INPUT_LAYOUTS, []) | awkward.models()
+        data_dir = Inputs(tmp_path_factory.mktemp("empty")).add(**tables)
+
+    def compare(name: str) -> None:
+        assert_meets_spec(JOBS[name](session, data_dir), name, data_dir)
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
 
 @pytest.mark.parametrize("name", SPECIFIED_JOBS)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_meets_spec(JOBS[name](spark, sample_dir), name, sample_dir)
+def test_job_meets_its_statement(comparisons, name):
+    comparisons[name].result()

@@ -36,9 +36,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while remaining or not passes:
         tasks = max(1, math.ceil(remaining / int(setting)))
         pieces = materialize(_merge_locally(edges, tasks, seed=len(passes)))
-        is_chosen = F.col("piece") == F.col("component")
-        passes.append(pieces.where(is_chosen).select("node", "component"))
-        links = pieces.where(~is_chosen).select("piece", "component")
+        passes.append(pieces.where("is_chosen").select("node", "component"))
+        links = pieces.where(F.col("piece") != F.col("component")).select("piece", "component")
         edges = links.toDF("source", "target").distinct()
         remaining = edges.count() if tasks > 1 else 0
 
@@ -59,8 +58,10 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 
 
 def _merge_locally(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
-    """One row per node and task that saw it: the ``piece`` it joined there, and the one of its
-    pieces that is chosen as its ``component``."""
+    """One row per node and task that saw it, with the ``piece`` that it joined there.
+
+    Exactly one row of each node ``is_chosen``, and gives the node its ``component``.
+    """
     ends = [
         F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
         for end in ("source", "target")
@@ -74,7 +75,9 @@ def _merge_locally(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     pieces = ranked.repartitionByRange(tasks, "high_rank", "low_rank").mapInArrow(
         _pieces_of_partition, f"node {kind}, piece {kind}"
     )
-    return pieces.withColumn("component", F.min("piece").over(Window.partitionBy("node")))
+    of_node = Window.partitionBy("node").orderBy("piece")
+    is_chosen = F.row_number().over(of_node) == 1
+    return pieces.withColumns({"component": F.first("piece").over(of_node), "is_chosen": is_chosen})
 
 
 def _pieces_of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
