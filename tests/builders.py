@@ -80,6 +80,12 @@ def frame(spark: SparkSession, rows: Iterable[Mapping], layout: layouts.Layout)
     return literal_rows(spark, ([row.get(name) for name in layout] for row in rows), layout)
 
 
+def input_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
+    """The rows as the named input table stores them, with times that carry no zone."""
+    ddl = layouts.as_ddl(INPUT_LAYOUTS[name]).replace(" timestamp", " timestamp_ntz")
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(ddl)))
+
+
 class Inputs:
     """A folder of input tables that start without any files."""
 
@@ -91,8 +97,7 @@ class Inputs:
     def add(self, **tables: Iterable[Mapping]) -> str:
         """Deliver one more file to each of the named tables, and return the folder."""
         for name, rows in tables.items():
-            ddl = layouts.as_ddl(INPUT_LAYOUTS[name]).replace(" timestamp", " timestamp_ntz")
-            table = pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(ddl)))
             folder = Path(input_path(self.path, name))
-            pq.write_table(table, folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
+            file = folder / f"part-{len(list(folder.iterdir())):03d}.parquet"
+            pq.write_table(input_table(name, rows), file, row_group_size=1_000)
         return self.path

@@ -7,18 +7,20 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tests.builders import input_table
 from tillwatch.sources.inputs import INPUT_LAYOUTS, input_path
 from tillwatch.specs import spec_sql
 
 
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
-    """Run a statement in DuckDB over whichever input tables lie in the folder."""
+    """Run a statement in DuckDB over the input tables in the folder."""
     with duckdb.connect() as connection:
         for name in INPUT_LAYOUTS:
             path = Path(input_path(str(data_dir), name))
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+            if files := [path] if path.is_file() else list(path.glob("*.parquet")):
+                connection.read_parquet(list(map(str, files))).create_view(name)
+            else:
+                connection.register(name, input_table(name, []))
         return pa.table(connection.sql(sql))
 
 

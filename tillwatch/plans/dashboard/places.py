@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions import activity, geo
-from tillwatch.sources.inputs import read_input
+from tillwatch.sources.inputs import read_cities, read_input
 
 # The distance in kilometres below which a payment falls into each band. Beyond is "remote".
 DISTANCE_BANDS = {"local": 50, "regional": 500, "far": 5000}
@@ -88,7 +88,7 @@ def map_grid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geocode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace missing or impossible coordinates of payments and homes by their city's centre."""
-    cities = read_input(spark, data_dir, "cities")
+    cities = read_cities(spark, data_dir)
     served = read_input(spark, data_dir, "served_txns")
     cardholders = read_input(spark, data_dir, "cardholders")
     payments = _located(served, geo.PAYMENT_PLACE, "transaction_city", cities, "location_source")

@@ -9,7 +9,7 @@ from tillwatch.functions.clock import format_utc
 from tillwatch.operators import rules
 from tillwatch.operators.evaluation import class_weights
 from tillwatch.sources import scratch
-from tillwatch.sources.inputs import read_input
+from tillwatch.sources.inputs import read_cities, read_input
 from tillwatch.sources.tables import Table
 
 
@@ -28,7 +28,7 @@ def cardholder_rule_risk(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(stored > F.col("max_score"), "above")
         .otherwise("ok")
     )
-    return rules.with_risk_points(cardholders, read_input(spark, data_dir, "cities")).select(
+    return rules.with_risk_points(cardholders, read_cities(spark, data_dir)).select(
         "customer_id",
         "age_points",
         "limit_points",
@@ -63,7 +63,7 @@ def bootstrap_rule_labels(
     """
     output_dir = scratch.output_folder(spark, output_dir)
     rated = rules.with_missing_scores_drawn(
-        read_input(spark, data_dir, "cardholders"), read_input(spark, data_dir, "cities"), seed
+        read_input(spark, data_dir, "cardholders"), read_cities(spark, data_dir), seed
     )
     cardholders = Table(spark, f"{output_dir}/bootstrap_cardholders").replace(rated)
     labelled = (

@@ -18,6 +18,10 @@ class Location:
         """Whether a single file is there."""
         return self.exists() and self._fs.getFileStatus(self._path).isFile()
 
+    def size(self) -> int:
+        """The number of bytes in all files."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def fingerprint(self) -> str:
         """A text that changes when files are added, removed or replaced."""
         content = self._fs.getContentSummary(self._path)

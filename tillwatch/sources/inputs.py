@@ -22,6 +22,8 @@ INPUT_LAYOUTS = {
     "model_trees": layouts.MODEL_TREE,
 }
 
+MAX_BROADCAST_CITY_BYTES = 4 * 2**20
+
 
 def input_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""
@@ -39,6 +41,16 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(read_input(spark, data_dir, "txn_messages"))
 
 
+def read_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the city list, marked for broadcasting if it is as small as it should be.
+
+    A few cities have most of the traffic, which makes them a poor key to shuffle payments by.
+    """
+    cities = read_input(spark, data_dir, "cities")
+    is_small = Location(spark, input_path(data_dir, "cities")).size() <= MAX_BROADCAST_CITY_BYTES
+    return cities.hint("broadcast") if is_small else cities
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan that would leave most cores idle, before work that costs more than a shuffle.
 
