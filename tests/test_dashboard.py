@@ -31,10 +31,8 @@ def data_dir(spark, tmp_path_factory):
         ]
         history = [labelled(row, int(draw.random() < 0.05)) for row in rows]
         # Scores crowd near zero, where bins of equal width could not tell them apart.
-        scores = [
-            row | {"model_name": "m", "fraud_probability": draw.random() ** (40 - 25 * row["is_fraud"])}
-            for row in history
-        ]
+        crowded = (draw.random() ** (40 - 25 * row["is_fraud"]) for row in history)
+        scores = [row | {"model_name": "m", "fraud_probability": next(crowded)} for row in history]
         inputs.add(served_txns=rows, labelled_txns=history, backtest_scores=scores)
     return inputs.add(**awkward.all_tables())
 
@@ -42,8 +40,9 @@ def data_dir(spark, tmp_path_factory):
 def test_active_customers_are_within_a_tenth(spark, data_dir):
     key = ("transaction_city", "txn_date")
     exact = """
-        WITH visits AS (SELECT transaction_city, timestamp::DATE AS day, customer_id FROM served_txns)
-        SELECT d.transaction_city, d.day AS txn_date, count(*) FILTER (v.day = d.day) AS transactions,
+        WITH visits AS (SELECT *, timestamp::DATE AS day FROM served_txns)
+        SELECT d.transaction_city, d.day AS txn_date,
+            count(*) FILTER (v.day = d.day) AS transactions,
             count(DISTINCT customer_id) FILTER (v.day = d.day) AS customers_1d,
             count(DISTINCT customer_id) FILTER (v.day > d.day - 7) AS customers_7d,
             count(DISTINCT customer_id) AS customers_30d

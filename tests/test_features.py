@@ -12,14 +12,15 @@ from tillwatch import layouts
 from tillwatch.functions.clock import DAY, HOUR, MONTH
 from tillwatch.functions.money import Exact
 from tillwatch.operators import features
-from tillwatch.operators.histories import BUSY_ROWS_SETTING, Histories, find_busy_customers
+from tillwatch.operators.histories import Histories
+from tillwatch.operators.skew import HOT_KEY_ROWS_SETTING
 from tillwatch.operators.trailing import with_trailing
 
 
 @pytest.fixture(params=["quiet", "busy"])
 def either_path(request, configure):
     if request.param == "busy":
-        configure({BUSY_ROWS_SETTING: 0})
+        configure({HOT_KEY_ROWS_SETTING: 0})
 
 
 def derive(spark, payments, cardholders=(), definition=features.point_in_time_features):
@@ -129,15 +130,6 @@ def test_trailing_figures_equal_a_look_at_every_pair(spark, either_path):
         assert row["cities_24h"] == len({other["transaction_city"] for other in day} - {None})
 
 
-def test_an_account_is_busy_only_if_it_is_both_large_and_a_large_share(spark, configure):
-    sizes = {"fleet": 300, "large but a small share": 20} | {str(n): 4 for n in range(100)}
-    rows = [{"customer_id": name} for name, size in sizes.items() for _ in range(size)]
-    rows = frame(spark, rows, {"customer_id": "string"})
-    assert find_busy_customers(rows) == []
-    configure({BUSY_ROWS_SETTING: 10})
-    assert find_busy_customers(rows) == ["fleet"]
-
-
 def test_the_training_table_has_one_feature_more_than_scoring_supplies(spark):
     names = features.feature_columns(frame(spark, [], layouts.TRAINING_RECORD))
     assert sorted(names) == sorted([*layouts.SCORING_INPUTS, "customer_total_amount_1month"])

@@ -84,8 +84,8 @@ def test_an_exact_total_is_the_double_nearest_the_decimal_sum(spark, decimals):
     ],
 )
 def test_a_limit_is_compared_in_decimal_arithmetic(spark, amounts, limit, exceeds):
-    spent = Exact.of("x").total()
-    assert column_of(spark, amounts, "double").agg(spent.exceeds(F.lit(limit))).first()[0] is exceeds
+    is_over = Exact.of("x").total().exceeds(F.lit(limit))
+    assert column_of(spark, amounts, "double").agg(is_over).first()[0] is exceeds
 
 
 def test_equal_totals_sort_alike_however_they_are_made_up(spark):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows, by_key, values
 from tillwatch.operators import evaluation, ordered
 from tillwatch.operators.components import EDGES_PER_TASK_SETTING, connected_components
+from tillwatch.operators.skew import HOT_KEY_ROWS_SETTING, hot_keys, salted_join
 from tillwatch.sources.inputs import literal_rows
 
 SCORED = {"model": "string", "fraud_probability": "double", "is_fraud": "int"}
@@ -46,7 +47,27 @@ def test_no_task_gets_the_whole_of_a_large_group(spark):
     ranked = ordered.with_running(rows, ["key"], ["id"], {"rank": F.lit(1)})
     tasks = values(ranked.withColumn("task", F.spark_partition_id()), "rank", "task")
     assert sorted(tasks) == list(range(1, 8_001))
-    assert max(Counter(tasks.values()).values()) < 4_000
+    assert max(Counter(tasks.values()).values()) < 1_500
+
+
+def test_a_key_is_hot_only_if_it_is_both_large_and_a_large_share(spark, configure):
+    number = F.col("id")
+    key = F.when(number < 30_000, "fleet").when(number < 33_000, "large, but a small share")
+    rows = spark.range(100_000).select(key.otherwise(number.cast("string")).alias("customer"))
+    assert hot_keys(rows, "customer") == []
+    configure({HOT_KEY_ROWS_SETTING: 1_000})
+    assert hot_keys(rows, "customer") == ["fleet"]
+
+
+def test_a_salted_join_equals_a_plain_one_and_loads_the_tasks_evenly(spark, configure):
+    configure({HOT_KEY_ROWS_SETTING: 100, "spark.sql.autoBroadcastJoinThreshold": -1})
+    keys = [0.0] * 1500 + [-0.0] * 500 + [None] * 1500 + [-7.0] * 1500 + [*map(float, range(1000))]
+    rows = literal_rows(spark, enumerate(keys), {"id": "int", "key": "double"})
+    lookup = spark.range(900).select(F.col("id").cast("double").alias("key"), F.lit("x").alias("x"))
+    joined = salted_join(rows, lookup, ["key"], "id")
+    assert_same_rows(joined.drop("key"), rows.join(lookup, "key", "left").drop("key"))
+    tasks = values(joined.withColumn("task", F.spark_partition_id()), "id", "task")
+    assert max(Counter(tasks.values()).values()) < 1500
 
 
 def groups_by_search(edges):

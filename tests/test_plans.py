@@ -3,17 +3,25 @@
 import re
 
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from tests import awkward
-from tests.builders import Inputs, alert, labelled
+from tests.builders import Inputs, alert, labelled, messages
 from tillwatch.jobs import JOBS
 from tillwatch.operators import cleaning
 from tillwatch.operators.features import point_in_time_features
-from tillwatch.operators.histories import BUSY_ROWS_SETTING
+from tillwatch.operators.skew import HOT_KEY_ROWS_SETTING
 from tillwatch.sources.inputs import read_input
 
 SERVED_ROWS = 9_000
 
+LOOKUP_JOBS = (
+    "fraud_rule_hits",
+    "rules_versus_model",
+    "alerts_by_risk_and_distance",
+    "geocode_transactions",
+)
+
 
 def plan_of(rows, capsys, mode="simple"):
     rows.explain(mode=mode)
@@ -27,7 +35,8 @@ def data_dir(spark, tmp_path_factory):
         alert(f"h{n}", 600 * n, customer_id="fleet" if n % 3 else str(n), transaction_city=str(n))
         for n in range(SERVED_ROWS)
     ]
-    skewed = {"served_txns": served, "labelled_txns": [labelled(row, 0) for row in served]}
+    history = [labelled(row, 0) for row in served]
+    skewed = {"served_txns": served, "labelled_txns": history, "txn_messages": messages(served)}
     return Inputs(tmp_path_factory.mktemp("skewed")).add(**awkward.all_tables() | skewed)
 
 
@@ -51,36 +60,42 @@ def test_all_features_share_one_shuffle_and_one_sort(spark, data_dir, capsys, co
 def test_a_busy_accounts_velocity_is_spread_over_tasks(spark, data_dir, configure):
     configure(
         {
-            BUSY_ROWS_SETTING: 100,
+            HOT_KEY_ROWS_SETTING: 100,
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
     )
-    tasks = JOBS["velocity_by_horizon"](spark, data_dir).selectExpr("spark_partition_id() AS task", "*")
-    sizes = tasks.toPandas().groupby("task").size()
+    velocity = JOBS["velocity_by_horizon"](spark, data_dir)
+    sizes = velocity.selectExpr("spark_partition_id() AS task", "*").toPandas().task.value_counts()
     assert sizes.sum() == SERVED_ROWS and sizes.max() < SERVED_ROWS / 8
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["fraud_rule_hits", "rules_versus_model", "alerts_by_risk_and_distance", "geocode_transactions"],
-)
-def test_a_lookup_too_large_to_broadcast_splits_the_busy_account(
+@pytest.mark.parametrize("name", LOOKUP_JOBS)
+def test_a_lookup_too_large_to_broadcast_salts_the_busy_account(
     spark, data_dir, capsys, configure, name
+):
+    configure({HOT_KEY_ROWS_SETTING: 100, "spark.sql.autoBroadcastJoinThreshold": -1})
+    plan = plan_of(JOBS[name](spark, data_dir), capsys)
+    assert re.search(r"SortMergeJoin \[customer_id#\d+, _salt", plan)
+    assert not re.search(r"hashpartitioning\((customer_id|transaction_city)#\d+, \d", plan)
+
+
+def test_adaptive_execution_splits_the_busy_account_in_the_enriching_stream(
+    spark, data_dir, capsys, configure, monkeypatch
 ):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 1.5,
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 100,
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": 100,
-            "spark.sql.files.maxPartitionBytes": 20_000,
+            "spark.sql.files.maxPartitionBytes": 50_000,
         }
     )
-    result = JOBS[name](spark, data_dir)
-    result.collect()
-    assert re.search(r"SortMergeJoin\(skew=true\) \[customer_id", plan_of(result, capsys))
+    stop = StreamingQuery.stop
+    monkeypatch.setattr(StreamingQuery, "stop", lambda query: query.explain() or stop(query))
+    assert JOBS["stream_clean_and_enrich"](spark, data_dir).count() == SERVED_ROWS
+    assert "SortMergeJoin(skew=true) [customer_id" in capsys.readouterr().out
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, data_dir, capsys):

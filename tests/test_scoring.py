@@ -124,7 +124,8 @@ def test_the_threshold_is_inclusive_and_can_be_overridden(spark, one_forest, out
 
 
 def test_an_ensemble_of_one_kind_is_that_model(spark, one_forest):
-    assert by_key(predictions.score_with_ensemble(spark, one_forest), "transaction_id")["large"] == {
+    scored = predictions.score_with_ensemble(spark, one_forest)
+    assert by_key(scored, "transaction_id")["large"] == {
         "transaction_id": "large",
         "forest_probability": 0.5,
         "boosted_probability": None,

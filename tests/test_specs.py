@@ -10,7 +10,7 @@ from tests.builders import Inputs
 from tests.comparison import assert_meets_spec
 from tillwatch.jobs import JOBS
 from tillwatch.operators.components import EDGES_PER_TASK_SETTING
-from tillwatch.operators.histories import BUSY_ROWS_SETTING
+from tillwatch.operators.skew import HOT_KEY_ROWS_SETTING
 from tillwatch.sources.inputs import INPUT_LAYOUTS
 from tillwatch.specs import spec_names
 
@@ -18,7 +18,7 @@ SPECIFIED_JOBS = [name for name in spec_names() if name in JOBS]
 
 # With these, a few hundred rows take the paths that are meant for a large cluster.
 AS_IF_LARGE = {
-    BUSY_ROWS_SETTING: "40",
+    HOT_KEY_ROWS_SETTING: "40",
     EDGES_PER_TASK_SETTING: "4",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -41,7 +41,7 @@ def comparisons(request, spark, sample_dir, tmp_path_factory) -> Iterator[dict[s
     def compare(name: str) -> None:
         assert_meets_spec(JOBS[name](session, data_dir), name, data_dir)
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
     names = [case["name"] for case in cases if case["comparisons"] == request.param]
     pool = ThreadPoolExecutor(4)
     yield {name: pool.submit(compare, name) for name in names}

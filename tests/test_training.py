@@ -110,8 +110,9 @@ def test_fits_repeat_and_published_trees_score_like_the_fitted_model(spark, outp
     draw = random.Random(6)
     noisy = [row | {"hour": draw.choice((None, 1, 2, 3))} for row in CONFIRMED]
     layout = {"transaction_id": "string", "is_fraud": "int", "hour": "int", "amount": "double"}
-    rows, reversed_rows = frame(spark, noisy, layout), frame(spark, noisy[::-1], layout)
-    fitted, again = (training_set(r, ["amount", "hour"]).fit(settings) for r in (rows, reversed_rows))
+    rows = frame(spark, noisy, layout)
+    fitted = training_set(rows, ["amount", "hour"]).fit(settings)
+    again = training_set(frame(spark, noisy[::-1], layout), ["amount", "hour"]).fit(settings)
     registry = ModelRegistry(spark, output_dir)
     trees = again.export_trees(spark, f"{output_dir}/saved")
     registry.publish(trees, settings.kind, again.feature_names, 0.5, {})

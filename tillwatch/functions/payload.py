@@ -1,5 +1,8 @@
 """Strict reading of the JSON objects in message bodies."""
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,6 +38,12 @@ def sole_object(parsed: ColumnOrName) -> Column:
     return F.when(is_whole, F.get(parsed, 0))
 
 
+def may_have_other_fields(text: Column, names: Iterable[str]) -> Column:
+    """A check that is far cheaper than parsing; false only if no other field name occurs."""
+    after_known_name = rf'[{{,\s]"(?:{"|".join(map(re.escape, names))})"'
+    return text.rlike(rf'"(?=\s*:)(?<!{after_known_name})')
+
+
 def parse_field_texts(text: Column) -> Column:
     """Like ``parse_body``, as a map from every top-level name to the text of its value."""
     return parse_body(text, "map<string,string>")

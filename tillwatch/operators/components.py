@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.operators.skew import salted_join
 from tillwatch.sources.scratch import materialize
 from tillwatch.workers import send_with_tasks
 
@@ -44,7 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = passes.pop()
     for earlier in reversed(passes):
         merged_into = labels.toDF("component", "merged_into")
-        relabelled = earlier.join(merged_into, "component", "left").select(
+        relabelled = salted_join(earlier, merged_into, ["component"], "node").select(
             "node", F.coalesce("merged_into", "component").alias("component")
         )
         labels = materialize(relabelled)
@@ -52,9 +53,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
-    """Add the ``component`` of the column ``node``. A node without edges is its own component."""
+    """Add the ``component`` of the column ``node`` to distinct, stored rows.
+
+    A node without edges is its own component.
+    """
     labels = connected_components(edges).withColumnRenamed("node", node)
-    return rows.join(labels, node, "left").withColumn("component", F.coalesce("component", node))
+    labelled = salted_join(rows, labels, [node], F.struct(*rows.columns))
+    return labelled.withColumn("component", F.coalesce("component", node))
 
 
 def _merge_locally(edges: DataFrame, tasks: int, seed: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Almost every customer's history is short and is best handled by one shuffle and plain windows.
 A few accounts, such as a fleet card, are too busy for one task. ``Histories`` finds them with a
-count over one column and sends their rows down a second path that spreads them over the cluster.
+probe of one column and sends their rows down a second path that spreads them over the cluster.
 Both paths are exact, so the split affects speed only.
 """
 
@@ -17,35 +17,16 @@ from pyspark.sql import functions as F
 from tillwatch.functions.basic import ColumnOrName
 from tillwatch.functions.money import Exact
 from tillwatch.operators import ordered
-
-# Session setting: an account with at most this many rows is never treated as busy.
-BUSY_ROWS_SETTING = "spark.tillwatch.busyAccountRows"
-DEFAULT_BUSY_ROWS = 100_000
+from tillwatch.operators.skew import hot_keys
 
 PAYMENT_ORDER = ("timestamp", "transaction_id")
 
 Step = Callable[[DataFrame], DataFrame]
 
 
-def find_busy_customers(rows: DataFrame) -> list[str]:
-    """The customers that would fill over half of an average shuffle partition on their own.
-
-    There are fewer than twice as many of them as partitions, however large the table is.
-    """
-    conf = rows.sparkSession.conf
-    least_rows = int(conf.get(BUSY_ROWS_SETTING, str(DEFAULT_BUSY_ROWS)))
-    shares = 2 * int(conf.get("spark.sql.shuffle.partitions"))
-    sizes = rows.groupBy("customer_id").count()
-    largest = sizes.where(F.col("count") > least_rows).orderBy(F.desc("count")).take(shares)
-    if not largest:
-        return []
-    share = rows.count() / shares
-    return [customer_id for customer_id, size in largest if size > share]
-
-
 @dataclass(frozen=True)
 class Histories:
-    """Rows with a non-null ``customer_id``, split into those of quiet and of busy customers."""
+    """Rows with a ``customer_id``, split into those of quiet and of busy customers."""
 
     keys: tuple[str, ...]
     quiet: DataFrame
@@ -59,10 +40,10 @@ class Histories:
         Each value of the ``within`` columns starts a separate history of the customer.
         """
         keys = ("customer_id", *within)
-        busy_ids = tuple(find_busy_customers(rows))
+        busy_ids = tuple(key for key in hot_keys(rows, "customer_id") if key is not None)
         if not busy_ids:
             return cls(keys, rows)
-        is_busy = F.col("customer_id").isin(*busy_ids)
+        is_busy = F.col("customer_id").isNotNull() & F.col("customer_id").isin(*busy_ids)
         return cls(keys, rows.where(~is_busy), rows.where(is_busy), busy_ids)
 
     def rows(self) -> DataFrame:

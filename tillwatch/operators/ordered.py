@@ -68,6 +68,7 @@ def with_running(
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         slices.unionByName(openings, allowMissingColumns=True)
+        .repartitionById(_count_of(slices), _SLICE)
         .withColumns(running(within) | {name: F.first(name).over(so_far) for name in overall})
         .where(F.col("_opening").isNull())
         .drop(_SLICE, "_opening")
@@ -99,7 +100,8 @@ def with_neighbours(
 
     # Rows within reach of a border are redone together, among the rows within twice that reach.
     reach = max(abs(offset) for offset in offsets.values())
-    marked = _in_slices(rows, keys, order).withColumns(
+    slices = _in_slices(rows, keys, order)
+    marked = slices.repartitionById(_count_of(slices), _SLICE).withColumns(
         neighbours(within) | {"_border": near_border(reach), "_margin": near_border(2 * reach)}
     )
     borders = marked.where("_margin").withColumns(neighbours(group)).where("_border")
@@ -110,3 +112,7 @@ def _in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNam
     # Range borders come from a sample. Storing the slices makes every reader see the same ones.
     ranged = rows.repartitionByRange(*keys, *order)
     return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+
+
+def _count_of(slices: DataFrame) -> int:
+    return max(1, len(slices.inputFiles()))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.basic import fixed_draws, flag
+from tillwatch.operators.skew import salted_join
 
 # An issuer marks a share of its customers up and adjusts any by a few points, up to a maximum.
 MARK_UP_POINTS = 2
@@ -57,7 +58,7 @@ def with_rule_hits(transactions: DataFrame, cardholders: DataFrame) -> DataFrame
     # One division gives the double nearest the true ceiling, so comparing amounts to it is exact.
     ceiling = F.col("customer_monthly_limit").cast("bigint") * OVER_LIMIT_PERCENT / 100
     is_away = F.col("transaction_city") != F.col("customer_home_city")
-    return transactions.join(cardholders, "customer_id", "left").select(
+    return salted_join(transactions, cardholders, ["customer_id"]).select(
         *transactions.columns,
         flag(F.col("amount") > ceiling).alias("over_limit"),
         flag((F.col("risk_score") >= RISKY_SCORE) & is_away).alias("risky_away"),

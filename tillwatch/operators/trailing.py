@@ -19,6 +19,7 @@ from tillwatch.functions.basic import zero_if_null
 from tillwatch.functions.clock import DAY
 from tillwatch.functions.money import Exact
 from tillwatch.operators.histories import PAYMENT_ORDER, Histories
+from tillwatch.operators.skew import salted_join
 
 
 def with_trailing(
@@ -58,7 +59,7 @@ def with_trailing(
         )
         is_first = F.col("transaction_id") == F.col("_first_id")
         gap = F.when(is_first, F.col("gap_seconds")).otherwise(0)
-        measured = payments.join(seconds, ["_second", *keys], "left")
+        measured = salted_join(payments, seconds, ["_second", *keys])
         return measured.select(*rows.columns, *figures, gap.alias("gap_seconds"))
 
     return histories.map(measure_quiet, measure_busy)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions import clock
 from tillwatch.functions.basic import zero_if_null
 from tillwatch.operators import periods
+from tillwatch.operators.skew import salted_join
 from tillwatch.sources import scratch
 from tillwatch.sources.inputs import read_input
 from tillwatch.sources.tables import Table
@@ -24,7 +25,7 @@ def export_recent_transactions(
     cardholders = read_input(spark, data_dir, "cardholders")
     recent = served.where(periods.in_date_range(date_range, periods.latest_time(served)))
     known = cardholders.select("customer_id", F.lit(1).alias("has_record"))
-    payments = recent.join(known, "customer_id", "left").select(
+    payments = salted_join(recent, known, ["customer_id"]).select(
         "transaction_id",
         clock.utc_date("timestamp").alias("txn_date"),
         "customer_id",

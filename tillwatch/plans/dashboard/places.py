@@ -1,13 +1,10 @@
-"""Where payments and alerts happen.
-
-Cardholders are joined without a hint: Spark broadcasts them while they are small, and beyond that
-adaptive execution splits the partitions of busy accounts.
-"""
+"""Where payments and alerts happen."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions import activity, geo
+from tillwatch.operators.skew import salted_join
 from tillwatch.sources.inputs import read_cities, read_input
 
 # The distance in kilometres below which a payment falls into each band. Beyond is "remote".
@@ -48,9 +45,9 @@ def alerts_by_risk_and_distance(spark: SparkSession, data_dir: str) -> DataFrame
         *(F.when(distance < below, name) for name, below in DISTANCE_BANDS.items()),
         F.when(distance.isNotNull(), "remote").otherwise("unknown"),
     )
+    served = read_input(spark, data_dir, "served_txns")
     return (
-        read_input(spark, data_dir, "served_txns")
-        .join(read_input(spark, data_dir, "cardholders"), "customer_id", "left")
+        salted_join(served, read_input(spark, data_dir, "cardholders"), ["customer_id"])
         .withColumn("distance_km", geo.distance_km(geo.HOME, geo.PAYMENT_PLACE))
         .groupBy("risk_score", band.alias("distance_band"))
         .agg(*activity.tallies(), F.avg(distance).alias("mean_distance_km"))
@@ -94,7 +91,7 @@ def geocode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     payments = _located(served, geo.PAYMENT_PLACE, "transaction_city", cities, "location_source")
     homes = _located(cardholders, geo.HOME, "customer_home_city", cities, "home_source")
     return (
-        payments.join(homes, "customer_id", "left")
+        salted_join(payments, homes, ["customer_id"])
         .select("transaction_id", *geo.PAYMENT_PLACE, "location_source", *geo.HOME, "home_source")
         .fillna({"home_source": "unknown"})
     )

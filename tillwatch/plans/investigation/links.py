@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions import clock, geo, money
 from tillwatch.operators.components import with_component
+from tillwatch.operators.skew import salted_join
 from tillwatch.plans.triage.queue import served_alerts
 from tillwatch.sources.scratch import materialize
 
@@ -56,24 +57,25 @@ def linked_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     Everyone at a place is linked to its first customer instead of to everyone else. That gives
     the same groups with one link per visit, however busy the place.
     """
-    alerts = served_alerts(spark, data_dir)
     scene = [*geo.PAYMENT_PLACE, "txn_date"]
-    visits = alerts.where(geo.is_usable(geo.PAYMENT_PLACE)).select(
-        *geo.PAYMENT_PLACE, clock.utc_date("timestamp").alias("txn_date"), "customer_id"
+    visits = materialize(
+        served_alerts(spark, data_dir)
+        .groupBy(*geo.PAYMENT_PLACE, clock.utc_date("timestamp").alias("txn_date"), "customer_id")
+        .agg(F.count("*").alias("alerts"))
     )
-    # Both summaries are stored, as Spark splits a skewed join only if neither side aggregates.
-    hubs = materialize(visits.groupBy(*scene).agg(F.min("customer_id").alias("target")))
+    located = visits.where(geo.is_usable(geo.PAYMENT_PLACE))
+    hubs = located.groupBy(*scene).agg(F.min("customer_id").alias("target"))
     links = (
-        visits.join(hubs, scene)
+        salted_join(located, hubs, scene, "customer_id")
         .select(F.col("customer_id").alias("source"), "target")
         .where(F.col("source") != F.col("target"))
         .distinct()
     )
-    customers = alerts.groupBy("customer_id").agg(F.count("*").alias("alerts"))
+    customers = materialize(visits.groupBy("customer_id").agg(F.sum("alerts").alias("alerts")))
     members = materialize(with_component(customers, "customer_id", links))
     groups = members.groupBy("component").agg(
         F.min("customer_id").alias("group_id"),
         F.count("*").alias("group_size"),
         F.sum("alerts").alias("group_alerts"),
     )
-    return members.join(materialize(groups), "component").drop("component", "alerts")
+    return salted_join(members, groups, ["component"], "customer_id").drop("component", "alerts")

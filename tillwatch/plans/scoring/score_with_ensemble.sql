@@ -2,7 +2,9 @@
 WITH members AS (
     SELECT model_id, model_kind FROM checked_models
     WHERE missing_features = ''
-    QUALIFY row_number() OVER (PARTITION BY model_kind ORDER BY published_at DESC, model_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY model_kind ORDER BY published_at DESC, model_id DESC
+    ) = 1
 )
 SELECT
     transaction_id,

@@ -13,6 +13,16 @@ from tillwatch.streaming.runner import maintain
 _VISIT = ("customer_id", "transaction_city")
 
 
+def hourly_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The table that ``stream_hourly_alerts`` maintains."""
+    return KeyedTable(spark, f"{output_dir}/hourly_alerts", ["hour_start"])
+
+
+def profile_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The table that ``stream_customer_profiles`` maintains."""
+    return KeyedTable(spark, f"{output_dir}/live_profiles", ["customer_id"])
+
+
 def stream_hourly_alerts(
     spark: SparkSession,
     data_dir: str,
@@ -30,7 +40,7 @@ def stream_hourly_alerts(
         .agg(*activity.tallies())
         .select(F.col("window.start").alias("hour_start"), *activity.figures())
     )
-    table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/hourly_alerts", ["hour_start"])
+    table = hourly_table(spark, output_folder(spark, output_dir))
     return maintain(table, hours, table.upsert, output_mode="update")
 
 
@@ -51,9 +61,8 @@ def stream_customer_profiles(
 
 def maintain_profiles(served: DataFrame, output_dir: str) -> DataFrame:
     """``stream_customer_profiles`` for any stream of served transactions."""
-    spark, path = served.sparkSession, f"{output_dir}/live_profiles"
-    profiles = KeyedTable(spark, path, ["customer_id"])
-    visits = KeyedTable(spark, f"{path}_by_city", _VISIT, merge=_totals_by_city)
+    profiles = profile_table(served.sparkSession, output_dir)
+    visits = KeyedTable(profiles.spark, f"{profiles.path}_by_city", _VISIT, merge=_totals_by_city)
 
     def apply_batch(payments: DataFrame, token: str) -> None:
         visits.upsert(_totals_by_city(payments), token)

@@ -87,12 +87,13 @@ def _with_extra_fields(messages: DataFrame) -> DataFrame:
         undeclared,
         lambda field: field.withField("text", F.get(F.map_values(texts), field["position"])),
     )
-    # Most messages hold only declared fields, and need not have their types found.
-    has_extras = F.array_size(F.array_except(F.map_keys(texts), F.lit(list(layouts.PAYLOAD)))) > 0
+    # Most messages hold only declared fields, and need not be parsed again.
+    unusual_text = F.when(payload.may_have_other_fields(text, layouts.PAYLOAD), text)
     return (
         cleaning.accepted_messages(messages)
-        .withColumn("texts", payload.parse_field_texts(text))
-        .withColumn("tags", F.when(has_extras, payload.parse_field_tags(text)))
+        .withColumn("text", unusual_text)
+        .withColumn("texts", payload.parse_field_texts(F.col("text")))
+        .withColumn("tags", payload.parse_field_tags(F.col("text")))
         .withColumn("shape", payload.shape("tags"))
         .select(*_FIXED_COLUMNS, extras.alias("extras"))
     )

@@ -46,7 +46,7 @@ def stream_velocity_features(
 
 def maintain_velocity(messages: DataFrame, output_dir: str, cardholders: DataFrame) -> DataFrame:
     """``stream_velocity_features`` for any stream with the messages' ``value``."""
-    table = KeyedTable(messages.sparkSession, f"{output_dir}/live_velocity", ["transaction_id"])
+    table = velocity_table(messages.sparkSession, output_dir)
     return _maintain_from_features(
         table, messages, cardholders, lambda rows: rows.select(*_PAYMENT, *VELOCITY_FEATURES)
     )
@@ -74,7 +74,7 @@ def maintain_predictions(
     messages: DataFrame, output_dir: str, cardholders: DataFrame, model: TreeModel
 ) -> DataFrame:
     """``stream_score_transactions`` for any stream with the messages' ``value``, and any model."""
-    table = _prediction_table(messages.sparkSession, output_dir)
+    table = prediction_table(messages.sparkSession, output_dir)
     return _maintain_from_features(
         table, messages, cardholders, lambda rows: model.score(rows, keep=_PAYMENT)
     )
@@ -82,10 +82,16 @@ def maintain_predictions(
 
 def current_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
     """The live predictions of fraud as of the last finished batch; safe while the stream runs."""
-    return _prediction_table(spark, output_dir).read().where(F.col("is_fraud_predicted") == 1)
+    return prediction_table(spark, output_dir).read().where(F.col("is_fraud_predicted") == 1)
 
 
-def _prediction_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+def velocity_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The table that ``stream_velocity_features`` maintains."""
+    return KeyedTable(spark, f"{output_dir}/live_velocity", ["transaction_id"])
+
+
+def prediction_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The table that ``stream_score_transactions`` maintains."""
     return KeyedTable(spark, f"{output_dir}/live_predictions", ["transaction_id"])
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tillwatch.functions import activity, clock
 from tillwatch.functions.basic import flag
 from tillwatch.operators import triage
+from tillwatch.operators.skew import salted_join
 from tillwatch.sources.inputs import stream_input
-from tillwatch.sources.scratch import output_folder
-from tillwatch.sources.tables import KeyedTable, Table
+from tillwatch.sources.scratch import materialize, output_folder
+from tillwatch.sources.tables import KeyedTable
 from tillwatch.streaming.runner import maintain
 
 RESPONSE_SECONDS = clock.DAY
@@ -25,6 +26,11 @@ def action_quarantine(spark: SparkSession, output_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{output_dir}/action_quarantine", ["action_id"])
 
 
+def response_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """Every alert with its first response, if it had one in time."""
+    return KeyedTable(spark, f"{output_dir}/first_responses", ["transaction_id"])
+
+
 def upsert_triage_state(
     spark: SparkSession,
     data_dir: str,
@@ -75,14 +81,14 @@ def stream_alert_first_response(
         .select("transaction_id", response.alias("response"))
     )
     both = alerts.unionByName(responses, allowMissingColumns=True)
-    path = f"{output_folder(spark, output_dir)}/first_responses"
-    results = KeyedTable(spark, path, ["transaction_id"])
-    events = KeyedTable(spark, f"{path}_events", both.columns)
+    results = response_table(spark, output_folder(spark, output_dir))
+    events = KeyedTable(spark, f"{results.path}_events", both.columns)
 
     def apply_batch(batch: DataFrame, token: str) -> None:
         events.upsert(batch.distinct(), token)
         mentioned = events.read_write(token).select("transaction_id").distinct()
-        results.upsert(_first_responses(events.lookup(mentioned, "transaction_id")), token)
+        their_events = materialize(events.lookup(mentioned, "transaction_id"))
+        results.upsert(_first_responses(their_events), token)
 
     return maintain(results, both, apply_batch)
 
@@ -93,8 +99,7 @@ def _first_responses(events: DataFrame) -> DataFrame:
         for side in ("alert_time", "response")
     )
     in_time = clock.seconds_between("alert_time", "response.acted_at").between(0, RESPONSE_SECONDS)
-    # Unlike an outer join, an inner one can be split where one transaction has many responses.
-    timely = responses.join(alerts, "transaction_id").where(in_time)
+    timely = salted_join(responses, alerts, ["transaction_id"], "response").where(in_time)
     first = F.min("response")
     return (
         alerts.unionByName(timely, allowMissingColumns=True)
