@@ -40,6 +40,15 @@ def test_a_run_builds_only_the_increments_that_are_missing(
     assert table.folders()[:-1] == earlier_folders
 
 
+def test_messages_for_a_date_that_is_already_built_are_reported(
+    spark, inputs, three_days, output_dir, caplog
+):
+    built = live.append_feature_increments(spark, three_days, output_dir).count()
+    inputs.add(txn_messages=messages([payment("straggler")], first_id=30, received=DAY))
+    assert live.append_feature_increments(spark, three_days, output_dir).count() == built
+    assert "gained messages since their build: 2024-03-05" in caplog.text
+
+
 def test_only_a_changed_version_rebuilds_and_the_old_table_outlives_a_stop(
     spark, three_days, output_dir, crash_at
 ):

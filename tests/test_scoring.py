@@ -15,6 +15,7 @@ from tillwatch.models import registry
 from tillwatch.models.external import ExternalModel, Scorecard
 from tillwatch.models.registry import ModelCatalog, ModelRegistry, NoUsableModelError
 from tillwatch.models.trees import build_tree
+from tillwatch.plans.features.live import build_transaction_features
 from tillwatch.plans.scoring import predictions
 from tillwatch.sources.tables import Table
 
@@ -123,6 +124,19 @@ def test_the_threshold_is_inclusive_and_can_be_overridden(spark, one_forest, out
         decisions(threshold=25)
 
 
+def test_stored_features_are_scored_without_reading_the_messages(
+    spark, inputs, one_forest, output_dir
+):
+    build_transaction_features(spark, one_forest, output_dir)
+    inputs.add(txn_messages=messages([payment("arrived since")], first_id=3))
+    for scored in (
+        predictions.score_transactions(spark, one_forest, features_dir=output_dir),
+        predictions.batch_inference(spark, one_forest, table_path=f"{output_dir}/features"),
+    ):
+        found = values(scored, "transaction_id", "fraud_probability")
+        assert found == {"small": 0.25, "large": 0.5}
+
+
 def test_an_ensemble_of_one_kind_is_that_model(spark, one_forest):
     scored = predictions.score_with_ensemble(spark, one_forest)
     assert by_key(scored, "transaction_id")["large"] == {

@@ -36,7 +36,7 @@ class ModelCatalog:
 
     @cached_property
     def versions(self) -> list[ModelVersion]:
-        """All versions in order of publication."""
+        """All versions in order of publication. Their number does not depend on the traffic."""
         rows = self._versions.withColumn("published_at", F.unix_micros("published_at")).collect()
         return [
             ModelVersion(row.model_id, row.model_kind, row.optimal_threshold, (*row.feature_names,))

@@ -1,6 +1,7 @@
 """From raw messages to typed transactions. All but the deduplication also work on streams."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,19 +40,10 @@ def inspect_messages(messages: DataFrame) -> DataFrame:
 
     The reason is the first rule that the message breaks, or null if it is acceptable.
     """
-    parsed = payload.parse_body(
-        payload.utf8_text("value"), f"struct<{layouts.as_ddl(layouts.PAYLOAD)}>"
-    )
-    body = F.col("_body")
-    fields = {name: body[name] for name in layouts.PAYLOAD}
-    fields |= {name: F.trim(body[name]) for name in _TRIMMED_FIELDS}
-    fields |= {"timestamp": parse_instant(body["timestamp"]), "_is_object": body.isNotNull()}
-    # Filters cannot be pushed through a generator. Each would otherwise parse the JSON again.
-    typed = F.inline(F.array(F.struct(*(value.alias(name) for name, value in fields.items()))))
     return (
-        messages.withColumn("_parsed", parsed)
+        messages.withColumn("_parsed", _parsed_value())
         .withColumn("_body", payload.sole_object("_parsed"))
-        .select(*messages.columns, typed)
+        .select(*messages.columns, _typed_fields())
         .withColumn("reject_reason", _first_broken_rule())
         .drop("_is_object")
     )
@@ -79,6 +71,22 @@ def transactions_of(messages: DataFrame) -> DataFrame:
     return newest_versions(accepted.select(*layouts.TRANSACTION))
 
 
+def _parsed_value() -> Column:
+    declared = f"struct<{layouts.as_ddl(layouts.PAYLOAD)}>"
+    return payload.parse_body(payload.utf8_text("value"), declared)
+
+
+@cache
+def _typed_fields() -> Column:
+    body = F.col("_body")
+    fields = {name: body[name] for name in layouts.PAYLOAD}
+    fields |= {name: F.trim(body[name]) for name in _TRIMMED_FIELDS}
+    fields |= {"timestamp": parse_instant(body["timestamp"]), "_is_object": body.isNotNull()}
+    # Filters cannot be pushed through a generator. Each would otherwise parse the JSON again.
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in fields.items()))))
+
+
+@cache
 def _first_broken_rule() -> Column:
     amount = F.col("amount")
     breaches = (

@@ -1,6 +1,11 @@
-"""The feature definitions, shared by batch, incremental, streaming and training jobs."""
+"""The feature definitions, shared by batch, incremental, streaming and training jobs.
+
+Building the expressions takes thousands of calls into the JVM. They are cached, so that a stream
+does not pay for that in every batch.
+"""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,16 +55,8 @@ def point_in_time_features(
     """
     histories = Histories.of(transactions, within)
     measured = with_trailing(histories, {"day": clock.DAY, "month": clock.MONTH})
-    features = _derived_features(
-        weekday=clock.weekday_from_sunday("timestamp"),
-        gap=F.col("gap_seconds"),
-        payments=F.col("count_day"),
-        amounts=F.col("count_day"),
-        day_spent=Exact.named("spent_day"),
-        month_spent=Exact.named("spent_month"),
-    )
     rows = measured.with_cardholders(cardholders).rows()
-    return rows.select(*transactions.columns, *layouts.CARDHOLDER_DETAILS, *features)
+    return rows.select(*transactions.columns, *layouts.CARDHOLDER_DETAILS, *_from_horizons())
 
 
 def whole_history_features(transactions: DataFrame, cardholders: DataFrame) -> DataFrame:
@@ -73,18 +70,10 @@ def whole_history_features(transactions: DataFrame, cardholders: DataFrame) -> D
         .with_neighbours("timestamp", {"previous_time": -1})
         .with_lifetime_totals()
     )
-    features = _derived_features(
-        weekday=clock.weekday_from_monday("timestamp"),
-        gap=clock.seconds_between("previous_time", "timestamp"),
-        payments=F.col("lifetime_count"),
-        amounts=F.col("lifetime_amounts"),
-        day_spent=Exact.named("lifetime_spent"),
-        month_spent=Exact.named("lifetime_spent"),
-    )
     return (
         measured.with_cardholders(cardholders)
         .rows()
-        .select(*transactions.columns, *layouts.CARDHOLDER_DETAILS, *features)
+        .select(*transactions.columns, *layouts.CARDHOLDER_DETAILS, *_from_lifetime())
         .fillna({"time_diff_from_last_txn": 0.0})
     )
 
@@ -94,11 +83,36 @@ def feature_columns(table: DataFrame) -> list[str]:
     return [name for name in table.columns if name not in NON_FEATURE_COLUMNS]
 
 
-def scoring_inputs() -> list[Column]:
+@cache
+def scoring_inputs() -> tuple[Column, ...]:
     """The features in the order and types that models expect, with 0 for unknown values."""
-    return [
+    return tuple(
         zero_if_null(name).cast(kind).alias(name) for name, kind in layouts.SCORING_INPUTS.items()
-    ]
+    )
+
+
+@cache
+def _from_horizons() -> tuple[Column, ...]:
+    return _derived_features(
+        weekday=clock.weekday_from_sunday("timestamp"),
+        gap=F.col("gap_seconds"),
+        payments=F.col("count_day"),
+        amounts=F.col("count_day"),
+        day_spent=Exact.named("spent_day"),
+        month_spent=Exact.named("spent_month"),
+    )
+
+
+@cache
+def _from_lifetime() -> tuple[Column, ...]:
+    return _derived_features(
+        weekday=clock.weekday_from_monday("timestamp"),
+        gap=clock.seconds_between("previous_time", "timestamp"),
+        payments=F.col("lifetime_count"),
+        amounts=F.col("lifetime_amounts"),
+        day_spent=Exact.named("lifetime_spent"),
+        month_spent=Exact.named("lifetime_spent"),
+    )
 
 
 def _derived_features(
@@ -109,7 +123,7 @@ def _derived_features(
     amounts: Column,
     day_spent: Exact,
     month_spent: Exact,
-) -> list[Column]:
+) -> tuple[Column, ...]:
     """``payments`` counts the recent rows, ``amounts`` those of them that have an amount."""
     amount, age = F.col("amount"), F.col("customer_age")
     hour = clock.utc_hour("timestamp")
@@ -137,4 +151,4 @@ def _derived_features(
         "is_young_customer": flag(age < YOUNG_UNDER_AGE),
         "is_senior_customer": flag(age > SENIOR_OVER_AGE),
     }
-    return [value.alias(name) for name, value in features.items()]
+    return tuple(value.alias(name) for name, value in features.items())

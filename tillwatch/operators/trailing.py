@@ -11,6 +11,8 @@ the size of a task is bounded by the calendar and not by the traffic.
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import cache
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -66,9 +68,13 @@ def with_trailing(
 
 
 def _as_ticks(rows: DataFrame) -> DataFrame:
+    return rows.select("*", *_tick_columns())
+
+
+@cache
+def _tick_columns() -> tuple[Column, ...]:
     second = F.unix_seconds("timestamp")
-    return rows.select(
-        "*",
+    return (
         second.alias("_second"),
         F.floor(second / DAY).alias("_day"),
         F.lit(1).cast("bigint").alias("_count"),
@@ -131,13 +137,18 @@ def _with_gap(ticks: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _with_sums(ticks: DataFrame, keys: Sequence[str], horizons: Mapping[str, int]) -> DataFrame:
-    count, spent, so_far = F.sum("_count"), Exact.named("_spent"), _so_far(keys)
-    sums = []
-    for name, length in horizons.items():
-        expired = _older_than(keys, length)
-        sums.append((count.over(so_far) - zero_if_null(count.over(expired))).alias(f"count_{name}"))
-        sums += spent.total(so_far).minus(spent.total(expired)).alias(f"spent_{name}")
-    return ticks.select("*", *sums)
+    per_horizon = (_sums(tuple(keys), name, length) for name, length in horizons.items())
+    return ticks.select("*", *chain.from_iterable(per_horizon))
+
+
+@cache
+def _sums(keys: tuple[str, ...], name: str, length: int) -> tuple[Column, ...]:
+    count, spent = F.sum("_count"), Exact.named("_spent")
+    so_far, expired = _so_far(keys), _older_than(keys, length)
+    return (
+        (count.over(so_far) - zero_if_null(count.over(expired))).alias(f"count_{name}"),
+        *spent.total(so_far).minus(spent.total(expired)).alias(f"spent_{name}"),
+    )
 
 
 def _with_peak(ticks: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -57,14 +57,16 @@ def train_serve_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_drift_report(
+    spark: SparkSession, data_dir: str, features_dir: str | None = None
+) -> DataFrame:
     """Measure how far each feature's live distribution has moved from the training history.
 
     The measure is the population stability index over bins cut at the exact training deciles.
     By custom, under 0.1 is stable and over 0.25 calls for retraining.
     """
     training = _ranked_values(_feature_values(historical_inputs(spark, data_dir)))
-    live = _feature_values(live_features(spark, data_dir))
+    live = _feature_values(live_features(spark, data_dir, features_dir))
     # One row per scoring input, with at most nine numbers in it.
     edges = _bin_edges(training)
 

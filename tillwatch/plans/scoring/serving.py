@@ -13,12 +13,13 @@ from tillwatch.operators import triage
 from tillwatch.plans.features.live import features_of_messages, live_features
 from tillwatch.sources import scratch
 from tillwatch.sources.files import Location
-from tillwatch.sources.inputs import input_path, read_input
+from tillwatch.sources.inputs import input_path, on_all_cores, read_input
 from tillwatch.sources.tables import KeyedTable, Table
 from tillwatch.streaming.landing import ingest_messages
 from tillwatch.streaming.triage import triage_state_table
 
-_RUN_INPUTS = ("txn_messages", "cardholders", "model_versions", "model_trees", "triage_actions")
+_DATA_INPUTS = ("txn_messages", "cardholders", "triage_actions")
+_MODEL_INPUTS = ("model_versions", "model_trees")
 
 
 def serving_table(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -31,6 +32,7 @@ def publish_serving_records(
     data_dir: str,
     output_dir: str | None = None,
     registry_dir: str | None = None,
+    features_dir: str | None = None,
 ) -> DataFrame:
     """Upsert ``serving_records``: features, prediction, distance from home and triage state.
 
@@ -41,13 +43,18 @@ def publish_serving_records(
     model = ModelCatalog.open(spark, data_dir, registry_dir).current()
     table = serving_table(spark, output_dir)
     with scratch.scope():
-        scored = model.score(live_features(spark, data_dir), keep=tuple(layouts.FEATURE_RECORD))
+        features = live_features(spark, data_dir, features_dir)
+        scored = model.score(features, keep=tuple(layouts.FEATURE_RECORD))
         table.upsert(_serving_records(scored, _updated_states(spark, data_dir, output_dir)))
     return table.read()
 
 
 def run_messages_to_dashboard(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    registry_dir: str | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Run landing, features, scoring and serving, and sum the records up per day and city.
 
@@ -56,7 +63,7 @@ def run_messages_to_dashboard(
     files: unchanged inputs resume the run, and changed ones start a new one.
     """
     output_dir = scratch.output_folder(spark, output_dir)
-    run_id = run_id or _inputs_fingerprint(spark, data_dir)
+    run_id = run_id or _inputs_fingerprint(spark, data_dir, registry_dir)
 
     def stage(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         table = Table(spark, f"{output_dir}/{name}")
@@ -69,10 +76,10 @@ def run_messages_to_dashboard(
     layouts.require_layout(landed, layouts.LANDED_MESSAGE, "landed messages")
 
     cardholders = read_input(spark, data_dir, "cardholders")
-    features = stage("features", lambda: features_of_messages(landed, cardholders))
+    features = stage("features", lambda: features_of_messages(on_all_cores(landed), cardholders))
     layouts.require_layout(features, layouts.FEATURE_RECORD, "features")
 
-    catalog = ModelCatalog.open(spark, data_dir)
+    catalog = ModelCatalog.open(spark, data_dir, registry_dir)
     predictions = stage("predictions", lambda: catalog.current().score(features))
     layouts.require_layout(predictions, layouts.PREDICTION, "predictions")
 
@@ -86,8 +93,10 @@ def run_messages_to_dashboard(
     return stage("daily_city_summary", lambda: _daily_city_summary(records))
 
 
-def _inputs_fingerprint(spark: SparkSession, data_dir: str) -> str:
-    parts = (Location(spark, input_path(data_dir, name)).fingerprint() for name in _RUN_INPUTS)
+def _inputs_fingerprint(spark: SparkSession, data_dir: str, registry_dir: str | None) -> str:
+    data = [input_path(data_dir, name) for name in _DATA_INPUTS]
+    models = [registry_dir] if registry_dir else [input_path(data_dir, n) for n in _MODEL_INPUTS]
+    parts = (Location(spark, path).fingerprint() for path in data + models)
     return hashlib.sha256("|".join(parts).encode()).hexdigest()
 
 

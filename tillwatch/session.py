@@ -10,6 +10,15 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Feature stages cost far more per byte than a shuffle, so small ones should use all cores too.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Each micro-batch repeats the same plans. Their generated code is compiled only once if the
+    # cache holds them all and a stream's session has no class loader of its own.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # MLlib shuffles its split statistics as objects.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Unlike the default INT96, this type has statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every expression slows down building wide plans.

@@ -56,6 +56,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Store ``rows`` in the shared folder with their partitions and their order intact."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 @contextmanager
 def scope() -> Iterator[None]:
     """Remove the tables materialized inside the block when it ends."""

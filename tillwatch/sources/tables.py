@@ -163,21 +163,23 @@ class KeyedTable(Table):
 
     An upsert writes only its own rows, so its cost follows the batch and not the table. Readers
     merge the versions of a key: by ``merge``, which must be associative, or else the latest write
-    wins. Every ``fan_in`` writes of one level are compacted into one of the next, which keeps both
-    the number of folders and the rewrites of a row logarithmic in the number of upserts.
+    wins, in which case keys must not be null. Every ``fan_in`` writes of one level are compacted
+    into one of the next, so the folders stay few and a row is seldom rewritten.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        keys: Sequence[str],
+        keys: Sequence[str] = (),
         merge: Transform | None = None,
         fan_in: int = 8,
     ):
+        if bool(keys) == bool(merge):
+            raise ValueError("give either the keys or a merge function")
         super().__init__(spark, path)
-        self._keys = keys
-        self._merge = merge or self._latest_write
+        self._keys = list(keys)
+        self._merge = merge
         self._fan_in = fan_in
 
     def upsert(self, rows: DataFrame, token: str | None = None) -> None:
@@ -188,24 +190,39 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._merged(lambda versions: versions)
+        commit = self.current()
+        return self._merged(commit, commit.writes)
 
     def versions(self) -> DataFrame:
         """The rows as they are stored, before merging."""
         return super().read()
 
     def lookup(self, wanted: DataFrame, key: str) -> DataFrame:
-        """The current rows whose ``key`` column, one of the table's keys, occurs in ``wanted``.
+        """The current rows whose ``key`` column, a part of the table's key, occurs in ``wanted``.
 
         The rest of the table is filtered out before any versions are merged.
         """
-        return self._merged(lambda versions: versions.join(wanted.select(key), key, "left_semi"))
-
-    def _merged(self, choose: Transform) -> DataFrame:
         commit = self.current()
-        versions = choose(self._scan(commit, commit.writes))
-        merged = self._merge(versions) if len(commit.writes) > 1 else versions
-        return merged.select(*commit.layout)
+        return self._merged(commit, commit.writes, wanted.select(key))
+
+    def _merged(
+        self, commit: Commit, writes: Sequence[Write], only: DataFrame | None = None
+    ) -> DataFrame:
+        def scan(part: Sequence[Write]) -> DataFrame:
+            rows = self._scan(commit, part)
+            return rows if only is None else rows.join(only, only.columns, "left_semi")
+
+        if len(writes) <= 1:
+            rows = scan(writes)
+        elif self._merge:
+            rows = self._merge(scan(writes))
+        else:
+            # The oldest write is the bulk. It is not shuffled while the later ones are small.
+            bulk, later = scan(writes[:1]), scan(writes[1:])
+            rank = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc(_WRITE)))
+            latest = later.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+            rows = bulk.join(later, self._keys, "left_anti").unionByName(latest)
+        return rows.select(*commit.layout)
 
     def _compact(self) -> None:
         while True:
@@ -213,11 +230,6 @@ class KeyedTable(Table):
             older, recent = base.writes[: -self._fan_in], base.writes[-self._fan_in :]
             if len(recent) < self._fan_in or recent[0].level != recent[-1].level:
                 return
-            merged = self._merge(self._scan(base, recent)).select(*base.layout)
+            merged = self._merged(base, recent)
             write = self._write(base, merged, recent[-1].token, recent[-1].level + 1)
             self._commit(replace(base, number=base.number + 1, writes=(*older, write)))
-
-    def _latest_write(self, versions: DataFrame) -> DataFrame:
-        latest_first = Window.partitionBy(*self._keys).orderBy(F.desc(_WRITE))
-        ranked = versions.withColumn("_rank", F.row_number().over(latest_first))
-        return ranked.where(F.col("_rank") == 1)

@@ -62,7 +62,7 @@ def stream_customer_profiles(
 def maintain_profiles(served: DataFrame, output_dir: str) -> DataFrame:
     """``stream_customer_profiles`` for any stream of served transactions."""
     profiles = profile_table(served.sparkSession, output_dir)
-    visits = KeyedTable(profiles.spark, f"{profiles.path}_by_city", _VISIT, merge=_totals_by_city)
+    visits = KeyedTable(profiles.spark, f"{profiles.path}_by_city", merge=_totals_by_city)
 
     def apply_batch(payments: DataFrame, token: str) -> None:
         visits.upsert(_totals_by_city(payments), token)

@@ -69,7 +69,7 @@ def maintain_transactions(messages: DataFrame, output_dir: str) -> DataFrame:
 
 def transaction_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The table that ``stream_dedup_upsert`` maintains."""
-    return KeyedTable(spark, f"{output_dir}/current_transactions", ["transaction_id"], _newest)
+    return KeyedTable(spark, f"{output_dir}/current_transactions", merge=_newest)
 
 
 def _newest(versions: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ class PaymentLedger:
     """The stored payment history of one streaming job."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, PAYMENT_COLUMNS, merge=_netted)
+        self._table = KeyedTable(spark, path, merge=_netted)
 
     def changed_features(self, batch: DataFrame, token: str, cardholders: DataFrame) -> DataFrame:
         """Record a batch of payments; return the features of every payment that it may change."""

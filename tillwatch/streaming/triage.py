@@ -17,8 +17,7 @@ RESPONSE_SECONDS = clock.DAY
 
 def triage_state_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The current triage state of every transaction that has been acted on."""
-    path = f"{output_dir}/triage_states"
-    return KeyedTable(spark, path, ["transaction_id"], merge=triage.merge_states)
+    return KeyedTable(spark, f"{output_dir}/triage_states", merge=triage.merge_states)
 
 
 def action_quarantine(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -82,7 +81,7 @@ def stream_alert_first_response(
     )
     both = alerts.unionByName(responses, allowMissingColumns=True)
     results = response_table(spark, output_folder(spark, output_dir))
-    events = KeyedTable(spark, f"{results.path}_events", both.columns)
+    events = KeyedTable(spark, f"{results.path}_events", merge=lambda rows: rows.distinct())
 
     def apply_batch(batch: DataFrame, token: str) -> None:
         events.upsert(batch.distinct(), token)
