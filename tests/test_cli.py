@@ -9,7 +9,7 @@ from tests.builders import alert
 from tests.comparison import values
 from tillwatch import cli
 from tillwatch.jobs import JOBS
-from tillwatch.models.training import ForestSettings
+from tillwatch.models.training import BoostingSettings, ForestSettings
 from tillwatch.sources.tables import Table
 
 
@@ -23,8 +23,17 @@ def test_a_jobs_arguments_are_its_options():
     assert parse("score_transactions", "--conf", "a.b=c=d").conf == [("a.b", "c=d")]
     trained = parse("train_random_forest", "--settings", '{"trees": 5}')
     assert trained.settings == ForestSettings(trees=5)
+    published = parse("train_and_publish_model", "--settings", '{"kind": "boosted", "rounds": 9}')
+    assert published.settings == BoostingSettings(rounds=9)
+
+
+@pytest.mark.parametrize(
+    "option",
+    [("--conf", "no value"), ("--settings", '{"kind": "boosted"}'), ("--settings", '{"tres": 5}')],
+)
+def test_a_wrong_option_is_a_usage_error(option):
     with pytest.raises(SystemExit):
-        parse("score_transactions", "--conf", "no value")
+        parse("train_random_forest", *option)
 
 
 def test_a_report_is_stored_and_shown(spark, inputs, output_dir, monkeypatch, capsys):

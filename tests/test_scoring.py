@@ -124,6 +124,14 @@ def test_the_threshold_is_inclusive_and_can_be_overridden(spark, one_forest, out
         decisions(threshold=25)
 
 
+def test_scoring_can_be_rolled_back_to_any_usable_version(spark, inputs):
+    inputs.add(txn_messages=messages([payment("a")]), **awkward.models())
+    scored = predictions.score_transactions(spark, inputs.path, model_id=9)
+    assert values(scored, "transaction_id", "fraud_probability") == {"a": 0.5}
+    with pytest.raises(NoUsableModelError, match="customer_total_amount_1month"):
+        predictions.score_transactions(spark, inputs.path, model_id=4)
+
+
 def test_stored_features_are_scored_without_reading_the_messages(
     spark, inputs, one_forest, output_dir
 ):

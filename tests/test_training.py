@@ -13,6 +13,7 @@ from tests.comparison import assert_same_rows, by_key, records, values
 from tillwatch.functions.clock import DAY
 from tillwatch.models.registry import ModelRegistry
 from tillwatch.models.run_log import RunLog
+from tillwatch.models.saved import SavedModel
 from tillwatch.models.training import (
     BoostingSettings,
     ClassSizes,
@@ -21,7 +22,7 @@ from tillwatch.models.training import (
     training_set,
 )
 from tillwatch.operators.evaluation import CANDIDATE_THRESHOLDS, QUALITY_METRICS
-from tillwatch.plans.scoring.predictions import score_transactions
+from tillwatch.plans.scoring.predictions import score_transactions, score_with_external_model
 from tillwatch.plans.training import experiments, fitting, labels
 from tillwatch.sources.tables import Table
 
@@ -186,8 +187,10 @@ def test_tuning_saves_the_trial_with_the_best_area_on_later_rows(spark, data_dir
     assert [depth for depth in trials if trials[depth]["is_best"]] == [best]
     assert trials[best]["pr_area"] > 0.9
     run_id = RunLog(spark, output_dir).read().first().run_id
-    saved = PipelineModel.load(fitting.saved_model_path(output_dir, run_id))
-    assert saved.stages[1].getMaxDepth() == best
+    saved = SavedModel(fitting.saved_model_path(output_dir, run_id))
+    assert PipelineModel.load(saved.path).stages[1].getMaxDepth() == best
+    live = score_with_external_model(spark, data_dir, model=saved)
+    assert values(live, "transaction_id", "is_fraud_predicted") == {"by night": 1, "by day": 0}
 
 
 def test_each_week_is_scored_by_a_model_of_the_weeks_before(spark, inputs, output_dir):

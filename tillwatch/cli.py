@@ -9,6 +9,7 @@ import inspect
 import json
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from functools import partial
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,11 +73,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
 def _how_to_read(parameter: inspect.Parameter) -> Mapping[str, Any]:
     """How argparse reads the parameter; empty for an object that only Python can pass."""
     if dataclasses.is_dataclass(parameter.default):
-
-        def settings(text: str) -> Any:
-            return dataclasses.replace(parameter.default, **json.loads(text))
-
-        return {"type": settings, "metavar": "JSON"}
+        return {"type": partial(_model_settings, parameter), "metavar": "JSON"}
     value_type, *_ = get_args(parameter.annotation) or [parameter.annotation]
     if value_type not in _VALUE_READERS:
         return {}
@@ -84,6 +81,18 @@ def _how_to_read(parameter: inspect.Parameter) -> Mapping[str, Any]:
     return {"type": _VALUE_READERS[value_type], "nargs": "+" if is_list else None}
 
 
+def _model_settings(parameter: inspect.Parameter, text: str) -> Any:
+    """The default with the changes in a JSON object, whose ``kind`` may name another model."""
+    default = parameter.default
+    by_kind = {option.kind: option() for option in get_args(parameter.annotation)}
+    by_kind[default.kind] = default
+    try:
+        changes = dict(json.loads(text))
+        return dataclasses.replace(by_kind[changes.pop("kind", default.kind)], **changes)
+    except (KeyError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"cannot use {text}: {error}") from error
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, equals_sign, value = text.partition("=")
     if not equals_sign:

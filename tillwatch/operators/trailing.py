@@ -41,20 +41,22 @@ def with_trailing(
         figures += ["max_amount_24h", "cities_24h"]
         lengths.append(DAY)
 
-    def measure(ticks: DataFrame, keys: Sequence[str]) -> DataFrame:
-        ticks = _with_sums(_with_gap(ticks, keys), keys, horizons)
+    def measure(ticks: DataFrame, keys: Sequence[str], is_recent: Column) -> DataFrame:
+        ticks = _with_sums(_with_gap(ticks, keys), keys, horizons).where(is_recent)
         return _with_cities(_with_peak(ticks, keys), keys) if day_profile else ticks
 
     def measure_quiet(rows: DataFrame) -> DataFrame:
-        measured = measure(_as_ticks(rows.repartition(*histories.keys)), histories.keys)
+        keys = histories.keys
+        measured = measure(_as_ticks(rows.repartition(*keys)), keys, is_recent=F.lit(True))
         return measured.select(*rows.columns, *figures, "gap_seconds")
 
     def measure_busy(rows: DataFrame) -> DataFrame:
         keys, payments = histories.keys, _as_ticks(rows)
         days = _days_with_lookback(payments, keys, lengths, by_city=day_profile)
+        one_day = ["_for_day", *keys]
         opens_second = ~F.col("gap_seconds").eqNullSafe(0)
         seconds = (
-            measure(days.repartition("_for_day", *keys), ["_for_day", *keys])
+            measure(days.repartition(*one_day), one_day, is_recent=F.col("_ahead") <= 1)
             .where((F.col("_day") == F.col("_for_day")) & opens_second)
             .withColumnRenamed("transaction_id", "_first_id")
             .select(*keys, "_second", "_first_id", *figures, "gap_seconds")
@@ -153,14 +155,15 @@ def _sums(keys: tuple[str, ...], name: str, length: int) -> tuple[Column, ...]:
 
 def _with_peak(ticks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The last 24 hours are the start of today and the end of yesterday: two running maxima."""
-    today = F.max(F.struct("_day", "amount")).over(_so_far(keys))
     backwards = Window.partitionBy(*keys).orderBy(F.desc("_second"))
-    earliest_day = F.max(F.struct((-F.col("_day")).alias("negated_day"), "amount")).over(
-        backwards.rangeBetween(Window.unboundedPreceding, DAY)
-    )
-    yesterday = F.when(-earliest_day["negated_day"] < F.col("_day"), earliest_day["amount"])
-    return ticks.withColumn("_today_peak", today["amount"]).withColumn(
-        "max_amount_24h", F.greatest("_today_peak", yesterday)
+    since_a_day_ago = backwards.rangeBetween(Window.unboundedPreceding, DAY)
+    today = F.max(F.struct("_day", "amount")).over(_so_far(keys))
+    earliest_day = F.max(F.struct((-F.col("_day")).alias("negated_day"), "amount"))
+    yesterday = F.when(-F.col("_earliest.negated_day") < F.col("_day"), F.col("_earliest.amount"))
+    return (
+        ticks.withColumn("_today_peak", today["amount"])
+        .withColumn("_earliest", earliest_day.over(since_a_day_ago))
+        .withColumn("max_amount_24h", F.greatest("_today_peak", yesterday))
     )
 
 
