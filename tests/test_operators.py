@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, by_key, values
-from tillwatch.operators import evaluation, ordered
+from tillwatch.operators import bloom, evaluation, ordered
 from tillwatch.operators.components import EDGES_PER_TASK_SETTING, connected_components
 from tillwatch.operators.skew import HOT_KEY_ROWS_SETTING, hot_keys, salted_join
 from tillwatch.sources.inputs import literal_rows
@@ -70,6 +70,15 @@ def test_a_salted_join_equals_a_plain_one_and_loads_the_tasks_evenly(spark, conf
     assert max(Counter(tasks.values()).values()) < 1500
 
 
+def test_a_bloom_filter_keeps_every_wanted_key_and_few_others(spark, monkeypatch):
+    # Five keys per word, as in a full-size filter of ten million keys.
+    monkeypatch.setattr(bloom, "WORD_NUMBER_BITS", 10)
+    wanted = range(5_000)
+    kept = bloom.possible_matches(spark.range(105_000), spark.range(len(wanted)), ["id"])
+    found = set(by_key(kept, "id"))
+    assert found.issuperset(wanted) and len(found) - len(wanted) < 1_200
+
+
 def groups_by_search(edges):
     groups = []
     for edge in edges:

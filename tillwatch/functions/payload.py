@@ -39,9 +39,9 @@ def sole_object(parsed: ColumnOrName) -> Column:
 
 
 def may_have_other_fields(text: Column, names: Iterable[str]) -> Column:
-    """A check that is far cheaper than parsing; false only if no other field name occurs."""
-    after_known_name = rf'[{{,\s]"(?:{"|".join(map(re.escape, names))})"'
-    return text.rlike(rf'"(?=\s*:)(?<!{after_known_name})')
+    """A check that is cheaper than parsing; false only for a flat object of none but ``names``."""
+    name = "|".join(map(re.escape, names))
+    return ~text.rlike(rf'\A\{{(?: ?"(?:{name})": ?(?:{_JSON_STRING}|[-+.\w]++)[,}}])*+\z')
 
 
 def parse_field_texts(text: Column) -> Column:

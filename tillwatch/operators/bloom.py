@@ -1,0 +1,36 @@
+"""Picking a batch's keys out of a far larger table, without shuffling that table.
+
+Spark broadcasts the keys only while they fit into a few megabytes, and shuffles both sides beyond
+that. A Bloom filter has a fixed size. This one keeps all bits of a key in one 64-bit word (Putze,
+Sanders and Singler, "Cache-, hash- and space-efficient Bloom filters", 2007), so building it is an
+aggregation and applying it is a join.
+"""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# The filter has at most 2^21 words. With ten million keys in it, one other key in a hundred passes.
+WORD_NUMBER_BITS = 21
+BITS_PER_KEY = 4
+
+
+def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose keys occur in ``wanted``, and by chance all rows of a few other keys.
+
+    The keys must have the same types on both sides.
+    """
+    digest = F.xxhash64(*keys)
+    word = F.shiftrightunsigned(digest, 64 - WORD_NUMBER_BITS)
+    places = (F.shiftright(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    mask = reduce(_either, bits)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(words), is_marked, "left_semi")
+
+
+def _either(bits: Column, other_bits: Column) -> Column:
+    return bits.bitwiseOR(other_bits)

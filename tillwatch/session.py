@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Lookups in streaming jobs count on adaptive execution to split the partitions of hot keys.
+    # The stream that adds cardholders counts on adaptive execution to split busy accounts.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.layouts import LayoutError, as_ddl
+from tillwatch.operators.bloom import possible_matches
 from tillwatch.sources.files import Location
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -200,7 +201,8 @@ class KeyedTable(Table):
     def lookup(self, wanted: DataFrame, key: str) -> DataFrame:
         """The current rows whose ``key`` column, a part of the table's key, occurs in ``wanted``.
 
-        The rest of the table is filtered out before any versions are merged.
+        The rows of a few other values may come with them. The rest of the table is scanned, but
+        neither shuffled nor merged.
         """
         commit = self.current()
         return self._merged(commit, commit.writes, wanted.select(key))
@@ -210,7 +212,7 @@ class KeyedTable(Table):
     ) -> DataFrame:
         def scan(part: Sequence[Write]) -> DataFrame:
             rows = self._scan(commit, part)
-            return rows if only is None else rows.join(only, only.columns, "left_semi")
+            return rows if only is None else possible_matches(rows, only, only.columns)
 
         if len(writes) <= 1:
             rows = scan(writes)

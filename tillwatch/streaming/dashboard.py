@@ -53,7 +53,7 @@ def stream_customer_profiles(
     """Keep each customer's totals and latest payment current in ``live_profiles``.
 
     Totals are stored per customer and city, from which the cities can be counted exactly without
-    a growing set in any row. A batch rewrites the profiles of its own customers only.
+    a growing set in any row. A batch upserts the profiles of its own customers.
     """
     served = stream_input(spark, data_dir, "served_txns", files_per_batch)
     return maintain_profiles(served, output_folder(spark, output_dir))

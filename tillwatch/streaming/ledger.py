@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions import clock
+from tillwatch.operators.bloom import possible_matches
 from tillwatch.operators.cleaning import newest_versions
 from tillwatch.operators.features import point_in_time_features
 from tillwatch.sources.scratch import materialize
@@ -64,15 +65,15 @@ class PaymentLedger:
         ledger = _with_day(self._table.versions()).withColumn("touched", F.lit(False))
         touched = _with_day(entries).withColumns({"sign": F.lit(0), "touched": F.lit(True)})
         days = (
-            ledger.unionByName(touched)
+            possible_matches(ledger, entries, ["customer_id"])
+            .unionByName(touched)
             .groupBy(*_CUSTOMER_DAY)
             .agg(F.sum("sign").alias("payments"), F.bool_or("touched").alias("touched"))
-            .join(entries.select("customer_id").distinct(), "customer_id", "left_semi")
             .where(F.col("touched") | (F.col("payments") > 0))
         )
-        # Stored, the days have a known size, and Spark broadcasts them if they are few.
-        chosen = ledger.join(materialize(_days_to_revisit(days)), _CUSTOMER_DAY)
-        return _netted(chosen, "is_affected")
+        chosen = materialize(_days_to_revisit(days))
+        of_those_days = possible_matches(ledger, chosen, _CUSTOMER_DAY).join(chosen, _CUSTOMER_DAY)
+        return _netted(of_those_days, "is_affected")
 
 
 def _days_to_revisit(days: DataFrame) -> DataFrame:

@@ -85,9 +85,8 @@ def stream_alert_first_response(
 
     def apply_batch(batch: DataFrame, token: str) -> None:
         events.upsert(batch.distinct(), token)
-        mentioned = events.read_write(token).select("transaction_id").distinct()
-        their_events = materialize(events.lookup(mentioned, "transaction_id"))
-        results.upsert(_first_responses(their_events), token)
+        mentioned = materialize(events.lookup(events.read_write(token), "transaction_id"))
+        results.upsert(_first_responses(mentioned), token)
 
     return maintain(results, both, apply_batch)
 
