@@ -7,6 +7,7 @@ import pytest
 from tests.builders import at, frame, message, messages, payment
 from tests.comparison import by_key, records, values
 from tillwatch import layouts
+from tillwatch.functions.payload import may_have_other_fields, utf8_text
 from tillwatch.operators import cleaning
 from tillwatch.plans.intake.audits import payload_schema_drift
 from tillwatch.plans.intake.cleaning import ReconciliationError, quarantine_rejected_messages
@@ -105,6 +106,19 @@ def test_nothing_is_written_if_the_messages_do_not_add_up(spark, inputs, output_
     assert not Table(spark, f"{output_dir}/accepted_messages").exists()
 
 
+def test_the_quick_check_for_other_fields_misses_none(spark):
+    expected = {
+        GOOD_BYTES: False,
+        rb'{"amount":-1.5e3,"device_type":"says \"memo\": 1","latitude":null}': False,
+        b'{"amount":1,"memo":"x"}': True,
+        b'{"amounts":1}': True,
+        rb'{"device_type":"ends in \\","memo":1}': True,
+        b'{"amount":1 ,\n "memo" : 2}': True,
+    }
+    check = may_have_other_fields(utf8_text("value"), layouts.PAYLOAD)
+    assert values(log_of(spark, expected).withColumn("found", check), "value", "found") == expected
+
+
 def test_schema_drift_tells_the_json_types_apart(spark, inputs):
     bodies = [
         {"amount": "2", "note": 'a "quoted" {brace}', "nested": {"amount": 1}},

@@ -8,6 +8,7 @@ from tests import awkward
 from tests.builders import Inputs, alert, labelled, payment
 from tests.comparison import by_key, records, run_sql
 from tillwatch.functions.clock import DAY, WEEK
+from tillwatch.jobs import JOBS
 from tillwatch.plans.dashboard import estimates
 from tillwatch.plans.dashboard.listing import browse_transactions
 from tillwatch.plans.evaluation.backtests import approx_weekly_roc_area
@@ -122,6 +123,11 @@ def test_the_weekly_roc_area_is_close_to_that_of_all_pairs(spark, data_dir):
         assert row == expected[week] | {"roc_area": area}
 
 
+@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("approx_")])
+def test_empty_tables_give_no_estimates(spark, inputs, name):
+    assert JOBS[name](spark, inputs.path).collect() == []
+
+
 def test_pages_follow_one_another_across_equal_times(spark, inputs):
     def page(**filters):
         listed = browse_transactions(spark, inputs.path, page_size=2, **filters)

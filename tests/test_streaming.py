@@ -86,6 +86,19 @@ def test_late_messages_and_corrections_reach_exactly_the_rows_that_can_see_them(
     assert set(by_key(rewritten, "transaction_id")) == {"day 100", "day 200"}
 
 
+def test_features_stay_right_over_enough_corrections_to_compact_the_tables(
+    spark, inputs, output_dir
+):
+    draw, batches = random.Random(11), 11
+    inputs.add(cardholders=awkward.cardholders())
+    for batch in range(batches):
+        versions = draw.sample(awkward.payments(draw, "t", 40), 12)
+        inputs.add(txn_messages=messages(versions, first_id=100 * batch))
+    features = scoring.stream_velocity_features(spark, inputs.path, output_dir, files_per_batch=1)
+    assert_meets_spec(features, "stream_velocity_features", inputs.path)
+    assert len(scoring.velocity_table(spark, output_dir).folders()) < batches
+
+
 def test_an_alert_is_raised_by_a_late_message_and_withdrawn_by_a_correction(
     spark, inputs, output_dir
 ):
@@ -132,6 +145,7 @@ def test_new_fields_become_columns_and_no_value_is_lost(spark, inputs, output_di
         {"version": "2.1", "Amount": 5, "odd name!": "kept"},
         {"version": 3, "one_too_many": [1]},
     ]
+    assert ingest_with_schema_evolution(spark, inputs.path, output_dir).count() == 0
     for number, fields in enumerate(extras):
         inputs.add(txn_messages=messages([payment("a") | fields, b"cut"], first_id=10 * number))
         table = ingest_with_schema_evolution(spark, inputs.path, output_dir, max_added_columns=5)

@@ -32,7 +32,8 @@ def stream_hourly_alerts(
     """Keep the volume and alerts of every clock hour in ``hourly_alerts``.
 
     The stream's state is one row per hour. That is small enough to keep for good, so there is no
-    watermark and a row counts in its own hour however late it comes.
+    watermark and a row counts in its own hour however late it comes. Spark keeps the state in as
+    many shuffle partitions as the first run had, so give this job few.
     """
     hours = (
         stream_input(spark, data_dir, "served_txns", files_per_batch)
