@@ -54,9 +54,9 @@ def test_a_key_is_hot_only_if_it_is_both_large_and_a_large_share(spark, configur
     number = F.col("id")
     key = F.when(number < 30_000, "fleet").when(number < 33_000, "large, but a small share")
     rows = spark.range(100_000).select(key.otherwise(number.cast("string")).alias("customer"))
-    assert hot_keys(rows, "customer") == []
+    assert hot_keys(rows, "customer") == {}
     configure({HOT_KEY_ROWS_SETTING: 1_000})
-    assert hot_keys(rows, "customer") == ["fleet"]
+    assert hot_keys(rows, "customer") == {"fleet": pytest.approx(0.3, abs=0.02)}
 
 
 def test_a_salted_join_equals_a_plain_one_and_loads_the_tasks_evenly(spark, configure):

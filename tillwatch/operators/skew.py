@@ -1,6 +1,7 @@
 """Finding the keys that are too frequent for one task, and joining in spite of them."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Hashable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,20 +16,20 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 # Keys are counted in a probe that sees about this many rows of a key at that bound.
 _PROBED_ROWS_PER_HOT_KEY = 200
 
-# Salts are hashed to partitions. Several for each evens out the collisions.
-_SALTS_PER_PARTITION = 4
+# Salts are hashed to partitions. Several per partition's worth of rows evens out the collisions.
+_SALTS_PER_PARTITION = 8
 
 
-def hot_keys(rows: DataFrame, key: ColumnOrName) -> list:
-    """The values of ``key`` that would fill over half of an average shuffle partition on their own.
+def hot_keys(rows: DataFrame, key: ColumnOrName) -> dict[Hashable, float]:
+    """The values that would fill over half of an average shuffle partition, with their shares.
 
-    There are at most twice as many of them as partitions, however large the table is. The counts
+    There are at most twice as many of them as partitions, however large the table is. The shares
     are estimates, so the answer may choose a route for rows but must never affect a result.
     """
     spark = rows.sparkSession
     least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = _PROBED_ROWS_PER_HOT_KEY / max(least_rows, _PROBED_ROWS_PER_HOT_KEY)
-    shares = 2 * shuffle_partitions(spark)
+    most = 2 * shuffle_partitions(spark)
     largest = (
         rows.select(as_column(key).alias("key"))
         .sample(fraction, seed=0)
@@ -36,9 +37,10 @@ def hot_keys(rows: DataFrame, key: ColumnOrName) -> list:
         .agg(F.count("*").alias("size"), F.grouping("key").alias("is_total"))
         .where(F.col("size") > least_rows * fraction)
         .orderBy(F.desc("is_total"), F.desc("size"))
-        .take(shares + 1)
+        .take(most + 1)
     )
-    return [row.key for row in largest[1:] if row.size > largest[0].size / shares]
+    shares = {row.key: row.size / largest[0].size for row in largest[1:]}
+    return {value: share for value, share in shares.items() if share > 1 / most}
 
 
 def salted_join(
@@ -47,7 +49,7 @@ def salted_join(
     keys: Sequence[str],
     spread_by: ColumnOrName = "transaction_id",
 ) -> DataFrame:
-    """Left-join ``lookup``, dealing the rows of each hot key out over all partitions.
+    """Left-join ``lookup``, dealing the rows of each hot key out over as many tasks as it needs.
 
     Only the lookup rows of hot keys are copied. ``spread_by`` must vary within a key, the keys must
     have the same types on both sides, and ``rows`` should be cheap to read, as they are probed
@@ -57,8 +59,10 @@ def salted_join(
     hot = hot_keys(rows, fingerprint)
     if not hot:
         return rows.join(lookup, list(keys), "left")
-    partitions = shuffle_partitions(rows.sparkSession)
-    is_hot, salts = fingerprint.isin(hot), _SALTS_PER_PARTITION * partitions
+    all_salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    salt_counts = [math.ceil(share * all_salts) for share in hot.values()]
+    salts = F.map_from_arrays(F.lit([*hot]).cast("array<bigint>"), F.lit(salt_counts))[fingerprint]
+    is_hot = fingerprint.isin(*hot)
     own_salt = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return (

@@ -41,22 +41,31 @@ def with_trailing(
         figures += ["max_amount_24h", "cities_24h"]
         lengths.append(DAY)
 
-    def measure(ticks: DataFrame, keys: Sequence[str], is_recent: Column) -> DataFrame:
-        ticks = _with_sums(_with_gap(ticks, keys), keys, horizons).where(is_recent)
+    def with_profile(ticks: DataFrame, keys: Sequence[str]) -> DataFrame:
         return _with_cities(_with_peak(ticks, keys), keys) if day_profile else ticks
 
     def measure_quiet(rows: DataFrame) -> DataFrame:
         keys = histories.keys
-        measured = measure(_as_ticks(rows.repartition(*keys)), keys, is_recent=F.lit(True))
-        return measured.select(*rows.columns, *figures, "gap_seconds")
+        return (
+            _as_ticks(rows.repartition(*keys))
+            .transform(_with_gap, keys)
+            .transform(_with_sums, keys, horizons)
+            .transform(with_profile, keys)
+            .select(*rows.columns, *figures, "gap_seconds")
+        )
 
     def measure_busy(rows: DataFrame) -> DataFrame:
         keys, payments = histories.keys, _as_ticks(rows)
-        days = _days_with_lookback(payments, keys, lengths, by_city=day_profile)
         one_day = ["_for_day", *keys]
+        is_from_last_two_days = F.col("_day") >= F.col("_for_day") - 1
         opens_second = ~F.col("gap_seconds").eqNullSafe(0)
         seconds = (
-            measure(days.repartition(*one_day), one_day, is_recent=F.col("_ahead") <= 1)
+            _days_with_lookback(payments, keys, lengths, by_city=day_profile)
+            .repartition(*one_day)
+            .transform(_with_gap, one_day)
+            .transform(_with_sums, one_day, horizons)
+            .where(is_from_last_two_days)
+            .transform(with_profile, one_day)
             .where((F.col("_day") == F.col("_for_day")) & opens_second)
             .withColumnRenamed("transaction_id", "_first_id")
             .select(*keys, "_second", "_first_id", *figures, "gap_seconds")
