@@ -62,6 +62,16 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", node))
 
 
+def lowest_connected(node_count: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Within a task: for the nodes 0, 1, 2 and so on, the lowest one that the edges lead to."""
+    root = np.arange(node_count)
+    while ((one := root[sources]) != (other := root[targets])).any():
+        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _merge_locally(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     """One row per node and task that saw it, with the ``piece`` that it joined there.
 
@@ -77,9 +87,11 @@ def _merge_locally(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     )
     kind = dict(edges.dtypes)["source"]
     # Ranges keep an ordinary node's edges together, yet cut up those of a hub.
-    pieces = ranked.repartitionByRange(tasks, "high_rank", "low_rank").mapInArrow(
-        _pieces_of_partition, f"node {kind}, piece {kind}"
-    )
+    if tasks > 1:
+        ranked = ranked.repartitionByRange(tasks, "high_rank", "low_rank")
+    else:
+        ranked = ranked.coalesce(1)
+    pieces = ranked.mapInArrow(_pieces_of_partition, f"node {kind}, piece {kind}")
     of_node = Window.partitionBy("node").orderBy("piece")
     is_chosen = F.row_number().over(of_node) == 1
     return pieces.withColumns({"component": F.first("piece").over(of_node), "is_chosen": is_chosen})
@@ -97,10 +109,5 @@ def _pieces_of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
     ranks[codes] = np.concatenate([edges["high_rank"], edges["low_rank"]])
     by_rank = np.argsort(ranks)
     high, low = np.argsort(by_rank)[codes].reshape(2, -1)
-
-    root = np.arange(len(nodes))
-    while (root[high] != root[low]).any():
-        np.minimum.at(root, np.maximum(root[high], root[low]), np.minimum(root[high], root[low]))
-        while (root != root[root]).any():
-            root = root[root]
+    root = lowest_connected(len(nodes), high, low)
     yield pa.record_batch([nodes.take(by_rank), nodes.take(by_rank[root])], ["node", "piece"])
