@@ -32,10 +32,20 @@ def total_length(spans: Column) -> Column:
 
 def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
     """Put ``replacement`` in place of each span. They are code points, ordered and disjoint."""
+    replaced = F.array_join(_between(text, spans), replacement)
+    return F.when(F.size(spans) > 0, replaced).otherwise(text)
+
+
+def cut_bytes(data: Column, spans: Column) -> Column:
+    """A binary without the spans, which are ordered and disjoint."""
+    # Only strings can be joined in one step. Casting to and from them changes no byte.
+    return F.array_join(_between(data, spans).cast("array<string>"), "").cast("binary")
+
+
+def _between(text: Column, spans: Column) -> Column:
     starts = F.concat(F.array(F.lit(0).cast("long")), spans["end"])
     ends = F.concat(spans["start"], F.array(F.length(text).cast("long")))
-    kept = F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start))
-    return F.when(F.size(spans) > 0, F.array_join(kept, replacement)).otherwise(text)
+    return F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start))
 
 
 def _is_gap(end: Column, start: Column) -> Column:

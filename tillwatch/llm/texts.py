@@ -128,10 +128,11 @@ def map_texts(
     function: Callable[[TextBlock], pa.Array],
     result_type: str,
     block_bytes: int = BLOCK_BYTES,
+    as_bytes: bool = False,
 ) -> Column:
     """Apply a function that gives one value per text of a block.
 
-    Bytes that are not UTF-8 reach it as replacement characters.
+    Bytes that are not UTF-8 reach it as replacement characters, unless ``as_bytes`` is set.
     """
 
     def on_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -141,7 +142,7 @@ def map_texts(
 
     # Otherwise a filter on the result would be pushed down with its own copy of the whole work.
     computed_once = F.arrow_udf(on_batches, result_type).asNondeterministic()
-    return computed_once(F.make_valid_utf8(as_column(text).cast("string")))
+    return computed_once(text if as_bytes else F.make_valid_utf8(as_column(text).cast("string")))
 
 
 def gram_hashes(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
