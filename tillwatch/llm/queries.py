@@ -7,13 +7,19 @@ compared cheaply. Models are trained on part of the rows, and ``held_out`` marks
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.llm import warc
 from tillwatch.llm.corpus import in_fold, read_documents, read_table
 from tillwatch.llm.decontamination import with_overlap
+from tillwatch.llm.embeddings import near_duplicate_vectors
+from tillwatch.llm.jaccard import near_duplicate_groups
 from tillwatch.llm.language import identify_language, train_language_model
+from tillwatch.llm.packing import packing_layout
 from tillwatch.llm.quality import quality_score, train_quality_model
+from tillwatch.llm.repeats import remove_repeats
 from tillwatch.llm.secret_scan import BASE_RULES, find_secrets
 from tillwatch.llm.spans import total_length
 from tillwatch.llm.toxicity import toxicity_score, train_toxicity_model
+from tillwatch.sources.scratch import output_folder
 
 DECISION_THRESHOLD = 0.7
 
@@ -34,6 +40,17 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from all documents the strings of 400 bytes that repeat, and digest what is left."""
+    return remove_repeats(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        total_length(F.col("spans")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the toxicity of every document, having learnt from two thirds of the labels."""
     docs, held_out = read_documents(spark, data_dir), in_fold(1, 3)
@@ -41,6 +58,21 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _decisions(docs, held_out, toxicity_score("text", model))
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of each label whose cosine is at least 0.98, and keep one per group."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive all pages, make the archives seekable, and read every record back by its offset."""
+    folder = output_folder(spark, output_dir)
+    archives = warc.write_archives(read_table(spark, data_dir, "pages"), f"{folder}/archives")
+    normalised = warc.normalise_archives(archives, f"{folder}/seekable_archives")
+    return warc.read_records(warc.read_index(normalised)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count in every document the words that lie in passages of the benchmark, and their items."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
@@ -55,6 +87,16 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokenise all documents and place their pieces in as few sequences of 2048 as possible."""
+    return packing_layout(read_documents(spark, data_dir))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of five-word shingles overlap by three quarters or more."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the secrets of every document, and count and digest those of the base rules."""
     kinds = [rule.kind for rule in BASE_RULES]
