@@ -22,7 +22,7 @@ def run_machine(
     ``step(states, symbols)`` advances many independent machines and must not alter its arguments.
     """
     lanes = -(-len(symbols) // LANE_LENGTH)
-    padding = np.zeros((lanes * LANE_LENGTH - len(symbols), *symbols.shape[1:]), symbols.dtype)
+    padding = symbols[-1:].repeat(lanes * LANE_LENGTH - len(symbols), axis=0)
     by_lane = np.concatenate([symbols, padding]).reshape(lanes, LANE_LENGTH, *symbols.shape[1:])
     by_step = np.ascontiguousarray(by_lane.swapaxes(0, 1))
 
