@@ -37,8 +37,9 @@ class DescentSettings:
     rank: int = 8
     steps: int = 1500
     batch_rows: int = 256
-    learning_rate: float = 0.05
-    weight_penalty: float = 0.3
+    weight_rate: float = 0.1
+    factor_rate: float = 0.02
+    weight_penalty: float = 0.03
     factor_penalty: float = 10.0
     seed: int = 0
 
@@ -64,8 +65,8 @@ def fit_factorization_machine(
 ) -> FactorizationMachine:
     """Minimise the log loss with Adam, under an L1 penalty on weights and L2 on factors."""
     random = np.random.default_rng(settings.seed)
-    bias, weights = _Parameter(np.zeros(1)), _Parameter(np.zeros(width))
-    factors = _Parameter(random.normal(0, 0.02, (settings.rank, width)))
+    bias, weights = (_Parameter(np.zeros(size), settings.weight_rate) for size in (1, width))
+    factors = _Parameter(random.normal(0, 0.02, (settings.rank, width)), settings.factor_rate)
     for step in range(settings.steps if len(labels) else 0):
         batch = random.integers(len(labels), size=settings.batch_rows)
         inputs = rows.dense(batch, width)
@@ -74,12 +75,12 @@ def fit_factorization_machine(
         predicted = logistic(bias.value + inputs @ weights.value + pairs / 2)
         errors = (predicted - labels[batch]).astype(np.float32) / len(batch)
 
-        rate = settings.learning_rate * (1 - step / settings.steps)
+        pace = 1 - step / settings.steps
         shrinking = settings.weight_penalty * np.sign(weights.value) / len(labels)
         decay = errors @ squares - settings.factor_penalty / len(labels)
-        bias.descend(errors.sum(), rate)
-        weights.descend(errors @ inputs + shrinking, rate)
-        factors.descend((totals.T * errors) @ inputs - decay * factors.value, rate)
+        bias.descend(errors.sum(), pace)
+        weights.descend(errors @ inputs + shrinking, pace)
+        factors.descend((totals.T * errors) @ inputs - decay * factors.value, pace)
     return FactorizationMachine(
         float(bias.value[0]), weights.value.astype(float), factors.value.astype(float)
     )
@@ -88,17 +89,17 @@ def fit_factorization_machine(
 class _Parameter:
     """An array with Adam's running means of its gradient and of the gradient's square."""
 
-    def __init__(self, value: np.ndarray):
-        self.value = value.astype(np.float32)
+    def __init__(self, value: np.ndarray, rate: float):
+        self.value, self.rate = value.astype(np.float32), rate
         self.mean = self.square = 0.0
         self.steps = 0
 
-    def descend(self, gradient: np.ndarray, rate: float) -> None:
-        """Take one step against the gradient."""
+    def descend(self, gradient: np.ndarray, pace: float) -> None:
+        """Take one step against the gradient, at this share of the learning rate."""
         self.steps += 1
         self.mean = 0.9 * self.mean + 0.1 * gradient
         self.square = 0.999 * self.square + 0.001 * gradient**2
         spread = np.sqrt(self.square / (1 - 0.999**self.steps)) + 1e-8
-        self.value -= rate * self.mean / (1 - 0.9**self.steps) / spread
+        self.value -= pace * self.rate * self.mean / (1 - 0.9**self.steps) / spread
         # Values that decay into the subnormal range would slow down every product.
         self.value[np.abs(self.value) < 1e-12] = 0

@@ -38,6 +38,9 @@ FREQUENT_TERMS = 200
 
 _STEM_LETTERS = 5
 
+# A term's value is proportional to its share of the words up to about this share, then levels off.
+_FULL_DENSITY = 0.02
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -105,12 +108,12 @@ def _counted(texts: np.ndarray, terms: np.ndarray, text_count: int) -> SparseRow
 
 
 def _term_rows(block: TextBlock, known_terms: np.ndarray) -> SparseRows:
-    """The known terms of each text, with values that near 1 from one in a hundred words on."""
+    """The known terms of each text, with values from 0 to 1."""
     texts, terms, word_counts = _hashed_terms(block)
     columns = pc.index_in(terms, pa.array(known_terms)).fill_null(-1).to_numpy()
     counts = _counted(texts[columns >= 0], columns[columns >= 0], len(block))
     density = counts.values / word_counts[owners_of(counts.offsets)]
-    values = np.tanh(np.sqrt(100 * density)).astype(np.float32)
+    values = np.tanh(density / _FULL_DENSITY).astype(np.float32)
     return SparseRows(counts.columns.astype(np.int32), values, counts.offsets)
 
 
