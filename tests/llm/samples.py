@@ -1,6 +1,7 @@
 """Small made-up corpora for the tests."""
 
 import random
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,14 @@ from pyspark.sql import functions as F
 from tillwatch.llm.texts import TextBlock
 from tillwatch.sources.inputs import literal_rows
 
+DOCUMENT = dict(doc_id="bigint", text="string", lang="string", source="string", n_chars="bigint")
+TABLES = {
+    "documents": DOCUMENT,
+    "labels": {"doc_id": "bigint", "quality": "int", "toxic": "int"},
+    "benchmark": {"item_id": "bigint", "text": "string"},
+    "pages": {"page_id": "bigint", "url": "string", "html": "string"},
+}
+
 SYLLABLES = ["ka", "lo", "mi", "ren", "tu", "sa", "vor", "ne", "pil", "do", "gé", "bu"]
 
 ODD_TEXTS = [None, "", " \t\n", "\x00", "1234 !!", "é", "😀 中文 ß", "a" * 3000]
@@ -49,6 +58,13 @@ def with_clashes(rows: DataFrame) -> DataFrame:
     return rows.coalesce(3).withColumns({name: F.lit("mine") for name in CLASHING_NAMES})
 
 
+def write_corpus(spark: SparkSession, folder: Path, **rows: list[tuple]) -> str:
+    """Store all ``TABLES`` in the folder; those without given rows are empty."""
+    for name, layout in TABLES.items():
+        literal_rows(spark, rows.get(name, []), layout).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def block_of(texts: list[str | None]) -> TextBlock:
     """The texts as a task sees them."""
     return TextBlock.of(pa.array(texts, pa.string()))
