@@ -1,7 +1,7 @@
 """The feature definitions at their edges, on the path for quiet accounts and that for busy ones."""
 
 import random
-from decimal import Decimal
+from decimal import Decimal, localcontext
 
 import pytest
 
@@ -45,6 +45,25 @@ def test_gaps_and_horizons_count_whole_seconds_with_both_ends(spark, either_path
     assert found["customer_total_amount_1month"] == [1, 3, 15, 15, 31, 63, 127, 254, 256]
 
 
+def test_totals_and_flags_equal_decimal_arithmetic_for_amounts_of_any_size(spark, either_path):
+    draw = random.Random(3)
+    parts = [796.008124141312, *(round(draw.uniform(1, 999), 12) for _ in range(20))]
+    episodes = [[part, float(1000 - Decimal(str(part)))] for part in parts]
+    episodes += [[1e30], [2e11], [1e308, 1e308], [10.0], [1.0] * 5 + [1e308], [1000.0, 1e-40]]
+    episodes += [[999.9999999999999, 1e-13], [123456789012.345, 0.1], [1e21, 1e21, 1e21, 9e21]]
+    timed = [(40 * DAY * n + at, x) for n, some in enumerate(episodes) for at, x in enumerate(some)]
+    payments = [payment(f"t{time}", time, amount) for time, amount in timed]
+    found = derive(spark, payments, [cardholder()])
+    decimals = [[Decimal(str(amount)) for amount in some] for some in episodes]
+    so_far = [some[: n + 1] for some in decimals for n in range(len(some))]
+    with localcontext(prec=400):
+        for name in ("customer_total_amount_24h", "customer_total_amount_1month"):
+            assert found[name] == pytest.approx([float(sum(xs)) for xs in so_far], rel=1e-15)
+        assert found["exceeds_monthly_limit"] == [sum(xs) > 1000 for xs in so_far]
+        unusual = [xs[-1] * len(xs) > 3 * (sum(xs) + len(xs)) for xs in so_far]
+        assert found["is_unusual_spending"] == unusual
+
+
 def test_spending_flags_are_not_raised_by_rounding_noise(spark, either_path):
     up_to_the_limit = [payment(f"a{n:02d}", n, 0.1) for n in range(31)]
     # With this last amount the ratio is 4.9 / (7.6 / 12 + 1), which is exactly 3.

@@ -94,6 +94,8 @@ def test_equal_totals_sort_alike_however_they_are_made_up(spark):
 
     spent = Exact.of("x").total()
     assert keys([0.1, 0.2]) == keys([0.3]) == keys([0.145, 0.155]) < keys([0.149, 0.152])
+    assert keys([796.008124141312, 203.991875858688]) == keys([1000.0]) < keys([1000.0, 1e-40])
+    assert keys([1000.0, 1e-40]) < keys([1e21]) < keys([1e21, 0.001]) < keys([1e30])
 
 
 def test_a_total_survives_the_largest_double(spark):

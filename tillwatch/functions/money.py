@@ -1,10 +1,11 @@
 """Arithmetic on amounts that are stored as doubles but stand for decimals such as 10.17.
 
-Doubles add whole numbers without error up to 2^53, so amounts are added in whole cents. That is
-several times faster than Spark's wide decimals, and cannot overflow. Figures that are only shown
-use ``total``. Figures that decide something (is the limit exceeded? who spent more?) use ``Exact``.
+Nearly every amount is a modest number of whole cents, and those are added as integers, several
+times faster than Spark's wide decimals. Figures that are only shown use ``total``. Figures that
+decide something (is the limit exceeded? who spent more?) use ``Exact``.
 """
 
+from decimal import Decimal
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, WindowSpec
@@ -12,10 +13,17 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.basic import ColumnOrName, as_column, zero_if_null
 
-# Amounts below 10^11 with up to ten decimals are held without any error.
-_DECIMAL = "decimal(21,10)"
-_LARGEST = 1e11
-_GRAINS_PER_CENT = 10**8
+# Billions of amounts of this size can be added up as 64-bit numbers of cents.
+_MODEST = 1e7
+
+# A double has at most 17 digits, so one of these holds any amount from 10^-10 to 10^22 exactly.
+_DECIMALS = ("decimal(37,26)", "decimal(30,8)")
+_GRAIN_PLACES = 26
+_GRAINS_PER_CENT = Decimal(10 ** (_GRAIN_PLACES - 2))
+_WIDE_INTEGER = "decimal(38,0)"
+
+# Counting in this unit changes no digit, but keeps sums of the largest doubles finite.
+_REST_UNIT = 2.0**40
 
 
 def total(amount: ColumnOrName) -> Column:
@@ -25,40 +33,41 @@ def total(amount: ColumnOrName) -> Column:
     the number or the order of the rows.
     """
     amount = as_column(amount)
-    cents = F.when(F.abs(amount) < _LARGEST, F.rint(amount * 100)).otherwise(0.0)
+    cents = F.when(F.abs(amount) < _MODEST, F.rint(amount * 100)).otherwise(0.0)
     return zero_if_null(F.sum(cents) / 100 + F.sum(amount - cents / 100))
 
 
 class Exact(NamedTuple):
-    """An amount as three doubles that can be summed and subtracted without rounding.
+    """An amount as the sum of four parts, of which three are whole numbers and never round.
 
-    ``cents`` and ``grains`` (hundred-millionths of a cent) are whole numbers. ``rest`` is zero for
-    any realistic amount. It is there so that one absurd amount neither stops a job, nor drops out
-    of a total, nor blurs the totals that follow it. All three are null for a null amount.
+    A modest amount of whole cents has only ``cents``. Any other is held as decimals: ``wide_cents``
+    and ``grains``, which are units of the 26th decimal place. What lies beyond even those is kept
+    in the double ``rest``. As one rest may swallow another, sums of it must never be subtracted.
+    Parts that an amount lacks are null, and ``cents`` is null only for a null amount.
     """
 
     cents: Column
+    wide_cents: Column
     grains: Column
     rest: Column
 
     @classmethod
     def of(cls, amount: ColumnOrName) -> Self:
-        """The decimal that a double stands for. Only fractions of a cent take the slow branch."""
+        """The decimal that a double stands for."""
         amount = as_column(amount)
         cents = F.rint(amount * 100)
-        is_whole_cents = (cents / 100 == amount) & (F.abs(amount) < _LARGEST)
-        decimal = F.nvl2(amount, zero_if_null(amount.try_cast(_DECIMAL)), F.lit(None))
-        in_cents = decimal * 100
-        grains = F.pmod(in_cents, F.lit(1)) * _GRAINS_PER_CENT
+        is_rare = (cents / 100 != amount) | (F.abs(amount) >= _MODEST)
+        readings = (_decimal_parts(amount.try_cast(kind)) for kind in _DECIMALS)
+        wide_cents, grains, held = map(F.coalesce, *readings)
+        rest = (amount - zero_if_null(held)) / _REST_UNIT
         return cls(
-            F.when(is_whole_cents, cents).otherwise(F.floor(in_cents).cast("double")),
-            F.when(is_whole_cents, 0.0).otherwise(grains.cast("double")),
-            F.when(is_whole_cents, 0.0).otherwise(amount - decimal.cast("double")),
+            F.when(is_rare, 0).otherwise(cents.try_cast("bigint")),
+            *(F.when(is_rare, part) for part in (wide_cents, grains, rest)),
         )
 
     @classmethod
     def names(cls, name: str) -> list[str]:
-        """The three columns in which an amount of that name is kept."""
+        """The columns in which an amount of that name is kept."""
         return [f"{name}_{part}" for part in cls._fields]
 
     @classmethod
@@ -74,28 +83,57 @@ class Exact(NamedTuple):
         """Aggregate, or window function if ``over`` is given: the sum, null if there is none."""
         return self._make(F.sum(part) if over is None else F.sum(part).over(over) for part in self)
 
-    def minus(self, other: Self) -> Self:
-        """The difference. An ``other`` that sums no rows counts as zero."""
-        return self._make(mine - zero_if_null(theirs) for mine, theirs in zip(self, other))
+    def total_since(
+        self, start: Column, time: Column, so_far: WindowSpec, before_start: WindowSpec
+    ) -> Self:
+        """Window function: the sum of the rows ``so_far`` whose ``time`` is at least ``start``.
+
+        Both frames only grow, so the cost is linear. The rare rests are listed and added up anew.
+        """
+        noted = F.when(self.rest != 0, F.struct(time.alias("time"), self.rest.alias("rest")))
+        rest = F.aggregate(
+            F.collect_list(noted).over(so_far),
+            F.lit(0.0),
+            lambda sum_, note: F.when(note["time"] >= start, sum_ + note["rest"]).otherwise(sum_),
+        )
+        whole_parts = zip(self.total(so_far)[:-1], self.total(before_start))
+        return self._make([*(all_ - zero_if_null(early) for all_, early in whole_parts), rest])
 
     def as_double(self) -> Column:
-        """The amount as an ordinary double."""
-        in_grains = self.cents * _GRAINS_PER_CENT + self.grains
-        fractional = in_grains / (100 * _GRAINS_PER_CENT)
-        return F.when(self.grains == 0, self.cents / 100).otherwise(fractional) + self.rest
+        """The amount as an ordinary double, which always has the right sign."""
+        wide_cents, grains, rest = map(zero_if_null, self[1:])
+        cents = self.cents + wide_cents
+        in_grains = F.try_add(F.try_multiply(cents, F.lit(_GRAINS_PER_CENT)), grains)
+        nearest = F.concat(in_grains.cast("string"), F.lit(f"E-{_GRAIN_PLACES}")).cast("double")
+        vast = (cents.cast("double") + grains.cast("double") / float(_GRAINS_PER_CENT)) / 100
+        is_modest = (wide_cents == 0) & (grains == 0)
+        held = F.when(is_modest, self.cents / 100).otherwise(F.coalesce(nearest, vast))
+        return held + rest * _REST_UNIT
 
     def sort_keys(self) -> list[Column]:
         """Columns by which amounts sort in their true order, and tie only if they are equal."""
-        grains = F.pmod(self.grains, F.lit(_GRAINS_PER_CENT))
-        cents = self.cents + (self.grains - grains) / _GRAINS_PER_CENT
-        return [cents + F.rint(self.rest * 100), grains, self.rest]
+        wide_cents, grains, rest = map(zero_if_null, self[1:])
+        below_cent = F.pmod(grains, F.lit(_GRAINS_PER_CENT))
+        cents = self.cents + wide_cents + (grains - below_cent) / F.lit(_GRAINS_PER_CENT)
+        vast = F.when(F.abs(rest) > 1, rest).otherwise(0.0)
+        return [cents.cast("double") / 100 / _REST_UNIT + vast, cents, below_cent, rest]
 
     def exceeds(self, limit: ColumnOrName) -> Column:
         """Whether the amount is strictly above a whole-number limit."""
-        return self._replace(cents=self.cents - as_column(limit) * 100.0).as_double() > 0
+        limit_cents = as_column(limit).cast("bigint") * 100
+        return self._replace(cents=self.cents - limit_cents).as_double() > 0
 
     def exceeds_padded_mean(self, spent: Self, count: Column, factor: int) -> Column:
         """Whether ``self / (spent / count + 1) > factor``, decided without dividing."""
-        padded = spent._replace(cents=spent.cents + count * 100.0)
-        surplus = self._make(mine * count - theirs * factor for mine, theirs in zip(self, padded))
+        padded = spent._replace(cents=spent.cents + count * 100)
+        mine, theirs = ([it.cents, *map(zero_if_null, it[1:])] for it in (self, padded))
+        surplus = self._make(one * count - other * factor for one, other in zip(mine, theirs))
         return surplus.as_double() * F.signum(padded.as_double()) > 0
+
+
+def _decimal_parts(decimal: Column) -> tuple[Column, Column, Column]:
+    """The whole cents of a decimal, its further grains, and all of it as a double."""
+    below_cent = decimal % F.lit(Decimal("0.01"))
+    cents = (decimal - below_cent).cast("decimal(24,2)") * 100
+    grains = below_cent * F.lit(Decimal(10**_GRAIN_PLACES))
+    return cents.cast(_WIDE_INTEGER), grains.cast(_WIDE_INTEGER), decimal.cast("double")

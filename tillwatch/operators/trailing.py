@@ -154,11 +154,11 @@ def _with_sums(ticks: DataFrame, keys: Sequence[str], horizons: Mapping[str, int
 
 @cache
 def _sums(keys: tuple[str, ...], name: str, length: int) -> tuple[Column, ...]:
-    count, spent = F.sum("_count"), Exact.named("_spent")
+    count, spent, second = F.sum("_count"), Exact.named("_spent"), F.col("_second")
     so_far, expired = _so_far(keys), _older_than(keys, length)
     return (
         (count.over(so_far) - zero_if_null(count.over(expired))).alias(f"count_{name}"),
-        *spent.total(so_far).minus(spent.total(expired)).alias(f"spent_{name}"),
+        *spent.total_since(second - length, second, so_far, expired).alias(f"spent_{name}"),
     )
 
 
