@@ -30,6 +30,7 @@ def test_a_message_is_rejected_for_the_first_rule_that_it_breaks(spark):
         (GOOD_BYTES + b" and more", "not_json"),
         (GOOD_BYTES + b"]", "not_json"),
         (GOOD_BYTES + b"," + GOOD_BYTES, "not_json"),
+        (GOOD_BYTES + b',{"transaction_id":"end of message"}] junk', "not_json"),
         (b"[" + GOOD_BYTES + b"]", "not_json"),
         (GOOD_BYTES.replace(b'"', b"'"), "not_json"),
         (GOOD_BYTES.replace(b"10.0", b"NaN"), "not_json"),
@@ -137,3 +138,13 @@ def test_schema_drift_tells_the_json_types_apart(spark, inputs):
         ("nested", "array"): (1, "undeclared"),
         ("", "boolean"): (1, "undeclared"),
     }
+
+
+def test_numbers_in_text_fields_keep_their_digits(spark):
+    written = ["12345678.5", "12345678901234567890.5", "12345678901234567891.5", "1.50", "1e3"]
+    written += ["-0", "-1E+999", "7", "true", '[1.10,"2.0\\"3",{"e1":-2e-2}]']
+    bodies = [GOOD_BYTES.replace(b'"a"', text.encode()) for text in written]
+    bodies.append(GOOD | {"transaction_id": " v1.0 ", "transaction_city": "0 \u00e9"})
+    rows = by_key(cleaning.transactions_of(log_of(spark, bodies)), "transaction_id")
+    assert set(rows) == {*written, "v1.0"} and rows["v1.0"]["transaction_city"] == "0 \u00e9"
+    assert {(row["amount"], row["customer_id"]) for row in rows.values()} == {(10.0, "1")}

@@ -1,7 +1,8 @@
 """Strict reading of the JSON objects in message bodies."""
 
 import re
-from collections.abc import Iterable
+import secrets
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,7 +12,9 @@ from tillwatch.functions.basic import ColumnOrName, as_column
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _END_FIELD = "transaction_id"
-_END_MARK = "end of message"
+
+# Drawn anew by every application, so that no sender can write it into a message.
+_MARK = secrets.token_hex(16)
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
@@ -28,16 +31,36 @@ def parse_body(text: Column, object_type: str) -> Column:
     for garbage. The body is therefore parsed inside an array, followed by an end marker: the
     marker comes out second only if the body was exactly one well-formed object.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_FIELD}":"{_END_MARK}"}}]'))
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_FIELD}":"{_MARK}"}}]'))
     return F.from_json(wrapped, f"array<{object_type}>", _STANDARD_JSON)
 
 
 def sole_object(parsed: ColumnOrName) -> Column:
     """The object in a column made by ``parse_body``; null if the body was anything else."""
-    is_whole = (F.array_size(parsed) == 2) & (F.get(parsed, 1)[_END_FIELD] == _END_MARK)
+    is_whole = (F.array_size(parsed) == 2) & (F.get(parsed, 1)[_END_FIELD] == _MARK)
     return F.when(is_whole, F.get(parsed, 0))
 
 
+def with_numbers_as_written(fields: Column, text: Column, names: Sequence[str]) -> Column:
+    """The named text fields of an object that was parsed from ``text``, with their own digits.
+
+    Where a text field holds numbers, ``from_json`` writes them anew as doubles: 12345678.50 becomes
+    1.23456785E7, and long ones lose digits. The rare body in which that may have happened is parsed
+    again with each number wrapped in a string. Pass each field of the result to ``unwrapped``; the
+    result is null for any other body.
+    """
+    is_suspect = F.concat_ws(" ", *(fields[name] for name in names)).rlike(r"\d\.\d|Infinity|\b0\b")
+    next_number = rf'\G((?:[^"\d-]++|{_JSON_STRING})*+)([-\d][-+.\deE]*+)'
+    wrapped = F.regexp_replace(text, next_number, f'$1"{_MARK}<$3>"')
+    texts = ", ".join(f"{name} string" for name in names)
+    return F.when(is_suspect, F.from_json(wrapped, texts, _STANDARD_JSON))
+
+
+def unwrapped(field: Column) -> Column:
+    """The text of a field of ``with_numbers_as_written``."""
+    return F.regexp_replace(field, f'"?{_MARK}<([^>]*)>"?', "$1")
+
+
 def may_have_other_fields(text: Column, names: Iterable[str]) -> Column:
     """A check that is cheaper than parsing; false only for a flat object of none but ``names``."""
     name = "|".join(map(re.escape, names))

@@ -28,6 +28,7 @@ VERSION_PRECEDENCE = (
 
 # Customer ids are matched exactly as sent, so they are not among these.
 _TRIMMED_FIELDS = ("transaction_id", "merchant_category", "device_type", "transaction_city")
+_TEXT_FIELDS = ("customer_id", *_TRIMMED_FIELDS)
 
 
 def as_text(messages: DataFrame) -> DataFrame:
@@ -43,6 +44,7 @@ def inspect_messages(messages: DataFrame) -> DataFrame:
     return (
         messages.withColumn("_parsed", _parsed_value())
         .withColumn("_body", payload.sole_object("_parsed"))
+        .withColumn("_written", _texts_as_written())
         .select(*messages.columns, _typed_fields())
         .withColumn("reject_reason", _first_broken_rule())
         .drop("_is_object")
@@ -76,11 +78,17 @@ def _parsed_value() -> Column:
     return payload.parse_body(payload.utf8_text("value"), declared)
 
 
+def _texts_as_written() -> Column:
+    return payload.with_numbers_as_written(F.col("_body"), payload.utf8_text("value"), _TEXT_FIELDS)
+
+
 @cache
 def _typed_fields() -> Column:
     body = F.col("_body")
     fields = {name: body[name] for name in layouts.PAYLOAD}
-    fields |= {name: F.trim(body[name]) for name in _TRIMMED_FIELDS}
+    for name in _TEXT_FIELDS:
+        text = F.coalesce(payload.unwrapped(F.col("_written")[name]), body[name])
+        fields[name] = F.trim(text) if name in _TRIMMED_FIELDS else text
     fields |= {"timestamp": parse_instant(body["timestamp"]), "_is_object": body.isNotNull()}
     # Filters cannot be pushed through a generator. Each would otherwise parse the JSON again.
     return F.inline(F.array(F.struct(*(value.alias(name) for name, value in fields.items()))))
