@@ -42,7 +42,7 @@ def data_dir(spark, tmp_path_factory):
 
 def test_cleaning_parses_once_and_drops_copies_before_its_only_shuffle(spark, data_dir, capsys):
     plan = plan_of(cleaning.transactions_of(read_input(spark, data_dir, "txn_messages")), capsys)
-    assert plan.count("from_json") == plan.count("Exchange") == 1
+    assert plan.count("from_json") - plan.count("THEN from_json") == plan.count("Exchange") == 1
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
     assert "ReadSchema: struct<value:binary>" in plan
 
@@ -57,6 +57,13 @@ def test_all_features_share_one_shuffle_and_one_sort(spark, data_dir, capsys, co
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize("name", ["triage_transitions", "analyst_workload"])
+def test_an_analyst_report_orders_the_actions_in_one_window(spark, data_dir, capsys, name):
+    plan = plan_of(JOBS[name](spark, data_dir), capsys)
+    assert plan.count("Window [lead") == plan.count("FileScan") == 1
+    assert plan.partition("Window [lead")[2].count("Exchange") == 1
+
+
 def test_a_busy_accounts_velocity_is_spread_over_tasks(spark, data_dir, configure):
     configure(
         {

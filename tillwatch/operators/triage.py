@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.ordered import with_neighbours
+from tillwatch.operators.skew import hot_keys
 
 NEW = "new"
 RESOLVED = "resolved"
@@ -38,12 +39,24 @@ def merge_states(states: DataFrame) -> DataFrame:
 
 
 def with_next_action(actions: DataFrame) -> DataFrame:
-    """Each valid action once, with the state and time of the ``next`` one on its transaction."""
+    """Each valid action once, with the state and time of the ``next`` one on its transaction.
+
+    That takes one shuffle and one window. Only a transaction with very many actions is sliced.
+    """
     order = ["acted_at", "action_id"]
     valid = actions.where(is_valid_action())
-    steps = valid.select("transaction_id", *order, "triage_status", "analyst_id").distinct()
-    action = F.struct("triage_status", "acted_at")
-    return with_neighbours(steps, ["transaction_id"], order, action, {"next": 1})
+    steps = valid.select("transaction_id", *order, "triage_status", "analyst_id")
+
+    def with_next(rows: DataFrame, sliced: bool) -> DataFrame:
+        action = F.struct("triage_status", "acted_at")
+        once = (rows if sliced else rows.repartition("transaction_id")).distinct()
+        return with_neighbours(once, ["transaction_id"], order, action, {"next": 1}, sliced)
+
+    if not (hot := hot_keys(steps, "transaction_id")):
+        return with_next(steps, sliced=False)
+    is_hot = F.col("transaction_id").isin(*hot).eqNullSafe(True)
+    quiet, busy = steps.where(~is_hot), steps.where(is_hot)
+    return with_next(quiet, sliced=False).unionByName(with_next(busy, sliced=True))
 
 
 def with_triage_state(transactions: DataFrame, states: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from tillwatch.operators.features import scoring_inputs
 from tillwatch.operators.ordered import with_running
 from tillwatch.plans.features.history import confirmed_inputs, historical_inputs, training_records
 from tillwatch.plans.features.live import live_features
+from tillwatch.sources.scratch import materialize
 
 # Values closer than this count as equal, so that rounding noise is not reported as skew.
 SKEW_TOLERANCE = 1e-6
@@ -65,7 +66,7 @@ def feature_drift_report(
     The measure is the population stability index over bins cut at the exact training deciles.
     By custom, under 0.1 is stable and over 0.25 calls for retraining.
     """
-    training = _ranked_values(_feature_values(historical_inputs(spark, data_dir)))
+    training = materialize(_counted(_feature_values(historical_inputs(spark, data_dir))))
     live = _feature_values(live_features(spark, data_dir, features_dir))
     # One row per scoring input, with at most nine numbers in it.
     edges = _bin_edges(training)
@@ -135,18 +136,18 @@ def _feature_values(rows: DataFrame) -> DataFrame:
     return values.withColumns({"value": value, "rows": F.lit(1)})
 
 
-def _ranked_values(values: DataFrame) -> DataFrame:
-    counted = values.groupBy("feature", "value").agg(
+def _counted(values: DataFrame) -> DataFrame:
+    return values.groupBy("feature", "value").agg(
         F.sum("rows").alias("rows"), F.sum("value_sum").alias("value_sum")
     )
-    return with_running(counted, ["feature"], ["value"], {"last_position": "rows"})
 
 
-def _bin_edges(ranked: DataFrame) -> DataFrame:
+def _bin_edges(counted: DataFrame) -> DataFrame:
     def deciles_reached(position: Column) -> Column:
         reached = F.floor(position * DRIFT_BINS / F.col("last_position_overall"))
         return F.least(reached, F.lit(DRIFT_BINS - 1))
 
+    ranked = with_running(counted, ["feature"], ["value"], {"last_position": "rows"})
     last = F.col("last_position")
     edges = ranked.where(deciles_reached(last) > deciles_reached(last - F.col("rows")))
     return edges.groupBy("feature").agg(F.collect_list("value").alias("edges"))
