@@ -16,8 +16,6 @@ from tillwatch.sources.scratch import materialize, output_folder
 from tillwatch.sources.tables import Table
 from tillwatch.streaming.runner import maintain
 
-MAX_ADDED_COLUMNS = 200
-
 # Objects and arrays are kept as their JSON text.
 COLUMN_TYPES = {
     "string": "string",
@@ -28,7 +26,7 @@ COLUMN_TYPES = {
 }
 
 # Only a field with such a name can become a column.
-_COLUMN_NAME = r"\A[A-Za-z][A-Za-z0-9_]{0,63}\z"
+_COLUMN_NAME = r"\A[A-Za-z][A-Za-z0-9_]*\z"
 
 _FIXED_COLUMNS = ("message_id", "received_at", *layouts.TRANSACTION)
 _RESERVED_COLUMNS = (*_FIXED_COLUMNS, "other_fields", "write_id")
@@ -47,21 +45,21 @@ def ingest_with_schema_evolution(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
-    max_added_columns: int = MAX_ADDED_COLUMNS,
+    max_added_columns: int | None = None,
 ) -> DataFrame:
     """Append acceptable messages to ``typed_messages``, adding a column for each new field.
 
     Earlier rows are not rewritten and read as null in later columns. A column never changes its
     type: a field that turns up in another type gets a second one, such as ``version_string``.
-    Fields with unsuitable names, and any beyond ``max_added_columns``, go to ``other_fields`` as
-    a JSON object of texts. So no value is lost, and no sender can widen the table without bound.
+    Fields whose names are not plain words go to ``other_fields`` as a JSON object of texts, so no
+    value is lost. A batch that needs more than ``max_added_columns``, if that is given, fails.
     """
     messages = stream_input(spark, data_dir, "txn_messages", files_per_batch)
     return maintain_typed_messages(messages, output_folder(spark, output_dir), max_added_columns)
 
 
 def maintain_typed_messages(
-    messages: DataFrame, output_dir: str, max_added_columns: int = MAX_ADDED_COLUMNS
+    messages: DataFrame, output_dir: str, max_added_columns: int | None = None
 ) -> DataFrame:
     """``ingest_with_schema_evolution`` for any stream with the message log's columns."""
     table = Table(messages.sparkSession, f"{output_dir}/typed_messages")
@@ -99,23 +97,24 @@ def _with_extra_fields(messages: DataFrame) -> DataFrame:
     )
 
 
-def _widened(added: Sequence[AddedColumn], rows: DataFrame, most: int) -> list[AddedColumn]:
-    """The columns so far, followed by new ones for the batch's most frequent fields."""
-    frequent = (
+def _widened(added: Sequence[AddedColumn], rows: DataFrame, most: int | None) -> list[AddedColumn]:
+    """The columns so far, followed by one for each new field and type, the most frequent first."""
+    kinds = (
         rows.select(F.inline("extras"))
         .where(F.col("field_name").rlike(_COLUMN_NAME))
         .groupBy("field_name", "json_type")
         .count()
         .orderBy(F.desc("count"), "field_name", "json_type")
-        .take(most)
     )
     columns = list(added)
     known = {(column.field_name, column.json_type) for column in added}
-    for field_name, json_type, _ in frequent:
-        if (field_name, json_type) not in known and len(columns) < most:
+    for field_name, json_type, _ in kinds.collect() if most is None else kinds.take(most + 1):
+        if (field_name, json_type) not in known:
             taken = {*_RESERVED_COLUMNS, *(column.name for column in columns)}
             name = _free_name(field_name, json_type, taken)
             columns.append(AddedColumn(name, field_name, json_type))
+    if most is not None and len(columns) > most:
+        raise layouts.LayoutError(f"the messages need more than {most} added columns")
     return columns
 
 
