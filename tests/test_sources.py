@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tests.comparison import records, values
 from tillwatch.layouts import LayoutError, require_layout
 from tillwatch.sources import scratch
+from tillwatch.sources.daily import DailyTable
 from tillwatch.sources.inputs import literal_rows, on_all_cores
-from tillwatch.sources.tables import KeyedTable, Table
+from tillwatch.sources.tables import Table
 
 LAYOUT = {"key": "string", "number": "bigint"}
 
@@ -55,16 +56,33 @@ def test_reading_a_table_that_was_never_written_fails(spark, output_dir):
         Table(spark, output_dir).read()
 
 
-def test_the_latest_upsert_wins_and_the_folders_stay_few(spark, output_dir):
-    table, expected = KeyedTable(spark, output_dir, ["key"], fan_in=2), {}
-    for number in range(9):
-        change = {"always": number, f"every third {number % 3}": number, f"once {number}": number}
-        expected |= change
-        table.upsert(rows_of(spark, **change), f"batch {number}")
-        table.upsert(rows_of(spark, always=-1), f"batch {number}")
-        assert content(table.read()) == expected
-    assert len(table.folders()) == 2
-    assert content(table.lookup(rows_of(spark, always=0, never=0), "key")) == {"always": 8}
+def by_tens(spark, path):
+    """A table in which the numbers from 0 to 9 lie under one date, the next ten under the next."""
+    return DailyTable(spark, path, F.date_from_unix_date((F.col("number") / 10).cast("int")), "key")
+
+
+def test_an_upsert_writes_only_the_dates_that_change(spark, output_dir):
+    table = by_tens(spark, output_dir)
+    table.upsert(rows_of(spark, same=1, changed=11, beside=12, moved=21))
+    before = set(table.current().writes)
+    for _ in range(2):
+        table.upsert(rows_of(spark, same=1, changed=13, moved=31, new=32))
+    assert table.current().number == 2
+    assert {write.day for write in before & set(table.current().writes)} == {"1970-01-01"}
+    expected = {"same": 1, "changed": 13, "beside": 12, "moved": 31, "new": 32}
+    assert content(Table(spark, output_dir).read()) == expected
+    assert content(spark.read.parquet(*table.folders())) == expected
+    assert content(table.read_dates(["1970-01-03", "1970-01-04"])) == {"moved": 31, "new": 32}
+
+
+def test_a_table_does_not_need_its_replaced_folders(spark, output_dir):
+    table = by_tens(spark, output_dir)
+    for change in ({"a": 1, "b": 11}, {"b": 12}, {"b": 13}):
+        table.upsert(rows_of(spark, **change))
+    replaced = [content(spark.read.parquet(folder)) for folder in sorted(table.replaced_folders())]
+    assert replaced == [{"b": 11}, {"b": 12}]
+    files = table.read().inputFiles()
+    assert not any(folder in file for folder in table.replaced_folders() for file in files)
 
 
 @pytest.mark.parametrize(

@@ -7,11 +7,11 @@ from pathlib import Path
 import pytest
 
 from tests import awkward
-from tests.builders import action, alert, cardholder, messages, model_version, payment, stump
+from tests.builders import action, alert, at, cardholder, messages, model_version, payment, stump
 from tests.comparison import assert_meets_spec, by_key, values
 from tillwatch.functions.clock import DAY, MONTH
 from tillwatch.jobs import JOBS
-from tillwatch.sources.tables import Table
+from tillwatch.sources.daily import DailyTable
 from tillwatch.streaming import landing, scoring, triage
 from tillwatch.streaming.evolution import ingest_with_schema_evolution
 from tillwatch.streaming.runner import LostCheckpointError
@@ -21,12 +21,12 @@ GROWING_TABLES = ("txn_messages", "served_txns", "triage_actions")
 # Each job with the first table that a batch writes. A stop after it leaves the batch half done.
 FIRST_WRITES = {
     "stream_dedup_upsert": "current_transactions",
-    "stream_velocity_features": "live_velocity_ledger",
-    "stream_score_transactions": "live_predictions_ledger",
+    "stream_velocity_features": "live_velocity_active_days",
+    "stream_score_transactions": "live_predictions_active_days",
     "stream_hourly_alerts": "hourly_alerts",
-    "stream_customer_profiles": "live_profiles_by_city",
+    "stream_customer_profiles": "live_profiles",
     "upsert_triage_state": "action_quarantine",
-    "stream_alert_first_response": "first_responses_events",
+    "stream_alert_first_response": "first_responses_actions",
 }
 
 
@@ -77,18 +77,38 @@ def test_late_messages_and_corrections_reach_exactly_the_rows_that_can_see_them(
         [payment("day 100", 100 * DAY + 1, customer_id="2")],
     ]
     inputs.add(cardholders=[cardholder()])
+    table = scoring.velocity_table(spark, output_dir)
     for number, bodies in enumerate(deliveries):
+        earlier_folders = set(table.folders())
         if bodies:
             inputs.add(txn_messages=messages(bodies, first_id=100 * number))
         features = scoring.stream_velocity_features(spark, inputs.path, output_dir)
         assert_meets_spec(features, "stream_velocity_features", inputs.path)
-    rewritten = spark.read.parquet(Table(spark, f"{output_dir}/live_velocity").folders()[-1])
+    rewritten = spark.read.parquet(*set(table.folders()) - earlier_folders)
     assert set(by_key(rewritten, "transaction_id")) == {"day 100", "day 200"}
 
 
-def test_features_stay_right_over_enough_corrections_to_compact_the_tables(
-    spark, inputs, output_dir
+def test_a_small_batch_neither_reads_nor_rewrites_unrelated_dates(
+    spark, inputs, output_dir, monkeypatch
 ):
+    history = [payment(f"day {day}", day * DAY) for day in range(0, 200, 10)]
+    scoring.stream_velocity_features(spark, inputs.add(txn_messages=messages(history)), output_dir)
+    table = scoring.velocity_table(spark, output_dir)
+    before, dates_read, read_dates = set(table.current().writes), set(), DailyTable.read_dates
+
+    def noting_dates(any_table, dates):
+        dates_read.update(dates)
+        return read_dates(any_table, dates)
+
+    monkeypatch.setattr(DailyTable, "read_dates", noting_dates)
+    inputs.add(txn_messages=messages([payment("next", 195 * DAY)], first_id=100))
+    features = scoring.stream_velocity_features(spark, inputs.path, output_dir)
+    assert_meets_spec(features, "stream_velocity_features", inputs.path)
+    assert dates_read == {f"{at(day * DAY):%F}" for day in (170, 180, 190, 195)}
+    assert [write.day for write in before ^ set(table.current().writes)] == [max(dates_read)]
+
+
+def test_features_stay_right_over_many_batches_of_corrections(spark, inputs, output_dir):
     draw, batches = random.Random(11), 11
     inputs.add(cardholders=awkward.cardholders())
     for batch in range(batches):
@@ -96,7 +116,6 @@ def test_features_stay_right_over_enough_corrections_to_compact_the_tables(
         inputs.add(txn_messages=messages(versions, first_id=100 * batch))
     features = scoring.stream_velocity_features(spark, inputs.path, output_dir, files_per_batch=1)
     assert_meets_spec(features, "stream_velocity_features", inputs.path)
-    assert len(scoring.velocity_table(spark, output_dir).folders()) < batches
 
 
 def test_an_alert_is_raised_by_a_late_message_and_withdrawn_by_a_correction(
@@ -143,12 +162,12 @@ def test_new_fields_become_columns_and_no_value_is_lost(spark, inputs, output_di
         {},
         {"version": 2, "cardPresent": True, "terminal": {"kind": "chip"}, "unused": None},
         {"version": "2.1", "Amount": 5, "odd name!": "kept"},
-        {"version": 3, "one_too_many": [1]},
+        {"version": 3, "tags": [1]},
     ]
     assert ingest_with_schema_evolution(spark, inputs.path, output_dir).count() == 0
     for number, fields in enumerate(extras):
         inputs.add(txn_messages=messages([payment("a") | fields, b"cut"], first_id=10 * number))
-        table = ingest_with_schema_evolution(spark, inputs.path, output_dir, max_added_columns=5)
+        table = ingest_with_schema_evolution(spark, inputs.path, output_dir)
     added = table.columns[table.columns.index("other_fields") :]
     rows = by_key(table, "message_id")
     found = [{name: rows[n][name] for name in added if rows[n][name]} for n in sorted(rows)]
@@ -157,12 +176,25 @@ def test_new_fields_become_columns_and_no_value_is_lost(spark, inputs, output_di
         {},
         {"version": 2.0, "card_present": True, "terminal": '{"kind":"chip"}'},
         {"version_string": "2.1", "amount_number": 5.0},
-        {"version": 3.0},
+        {"version": 3.0, "tags": "[1]"},
     ]
-    assert spilled == [{}, {}, {"odd name!": "kept"}, {"one_too_many": "[1]"}]
+    assert spilled == [{}, {}, {"odd name!": "kept"}, {}]
     assert {row["amount"] for row in rows.values()} == {10.0}
 
 
+def test_columns_are_unlimited_unless_a_limit_is_set_which_then_fails_the_batch(
+    spark, inputs, output_dir
+):
+    junk, long_name = {f"junk{number}": "x" for number in range(200)}, "n" * 80
+    inputs.add(txn_messages=messages([payment("a") | junk]))
+    ingest_with_schema_evolution(spark, inputs.path, output_dir, max_added_columns=200)
+    inputs.add(txn_messages=messages([payment("b") | {"fee": 1.5, long_name: 2}], first_id=2))
+    with pytest.raises(Exception, match="more than 200 added columns"):
+        ingest_with_schema_evolution(spark, inputs.path, output_dir, max_added_columns=200)
+    table = ingest_with_schema_evolution(spark, inputs.path, output_dir)
+    assert set(by_key(table, "message_id", "fee", long_name)) == {(1, None, None), (2, 1.5, 2.0)}
+
+
 @pytest.mark.parametrize("job", [landing.ingest_messages, landing.stream_dedup_upsert])
 def test_a_job_refuses_to_go_on_without_its_checkpoint(spark, inputs, output_dir, job):
     job(spark, inputs.add(txn_messages=messages([payment("a")])), output_dir)

@@ -12,19 +12,17 @@ from tillwatch.models.registry import ModelCatalog
 from tillwatch.operators import triage
 from tillwatch.plans.features.live import features_of_messages, live_features
 from tillwatch.sources import scratch
+from tillwatch.sources.daily import DailyTable
 from tillwatch.sources.files import Location
 from tillwatch.sources.inputs import input_path, on_all_cores, read_input
-from tillwatch.sources.tables import KeyedTable, Table
+from tillwatch.sources.tables import Table
 from tillwatch.streaming.landing import ingest_messages
 from tillwatch.streaming.triage import triage_state_table
 
-_DATA_INPUTS = ("txn_messages", "cardholders", "triage_actions")
-_MODEL_INPUTS = ("model_versions", "model_trees")
 
-
-def serving_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+def serving_table(spark: SparkSession, output_dir: str) -> DailyTable:
     """The dashboard's records, one per transaction."""
-    return KeyedTable(spark, f"{output_dir}/serving_records", ["transaction_id"])
+    return DailyTable(spark, f"{output_dir}/serving_records", clock.utc_date("timestamp"))
 
 
 def publish_serving_records(
@@ -37,7 +35,8 @@ def publish_serving_records(
     """Upsert ``serving_records``: features, prediction, distance from home and triage state.
 
     Actions are first merged into the stored triage states. Publishing again therefore keeps a
-    decision even when the action behind it has left the input.
+    decision even when the action behind it has left the input. Only dates with a new or changed
+    record are written.
     """
     output_dir = scratch.output_folder(spark, output_dir)
     model = ModelCatalog.open(spark, data_dir, registry_dir).current()
@@ -54,55 +53,78 @@ def run_messages_to_dashboard(
     data_dir: str,
     output_dir: str | None = None,
     registry_dir: str | None = None,
-    run_id: str | None = None,
 ) -> DataFrame:
     """Run landing, features, scoring and serving, and sum the records up per day and city.
 
-    Each stage reads the stored output of the one before and commits its own under ``run_id``, so
-    a restart resumes at the first unfinished stage. By default the id is derived from the input
-    files: unchanged inputs resume the run, and changed ones start a new one.
+    A restart resumes at the first unfinished stage, and new input reruns only the stages that
+    depend on it. An analyst's action, for one, causes no parsing, feature or scoring work.
     """
-    output_dir = scratch.output_folder(spark, output_dir)
-    run_id = run_id or _inputs_fingerprint(spark, data_dir, registry_dir)
-
-    def stage(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        table = Table(spark, f"{output_dir}/{name}")
-        if not table.has(run_id):
-            with scratch.scope():
-                table.replace(compute(), token=run_id)
-        return table.read()
+    stages = Stages(spark, data_dir, output_dir, registry_dir)
+    records, edition = stages.serving_records()
+    return stages.run("daily_city_summary", edition, lambda: _daily_city_summary(records))
 
-    landed = ingest_messages(spark, data_dir, output_dir)
-    layouts.require_layout(landed, layouts.LANDED_MESSAGE, "landed messages")
 
-    cardholders = read_input(spark, data_dir, "cardholders")
-    features = stage("features", lambda: features_of_messages(on_all_cores(landed), cardholders))
-    layouts.require_layout(features, layouts.FEATURE_RECORD, "features")
+class Stages:
+    """The stages from raw messages to the dashboard, each reading the one before it as stored.
 
-    catalog = ModelCatalog.open(spark, data_dir, registry_dir)
-    predictions = stage("predictions", lambda: catalog.current().score(features))
-    layouts.require_layout(predictions, layouts.PREDICTION, "predictions")
-
-    serving = serving_table(spark, output_dir)
-    if not serving.has(run_id):
-        scored = features.join(predictions, "transaction_id")
-        states = _updated_states(spark, data_dir, output_dir)
-        serving.replace(_serving_records(scored, states), token=run_id)
-    records = layouts.require_layout(serving.read(), layouts.SERVING_RECORD, "serving records")
+    A stage commits its table under a token derived from its own inputs, and is skipped as long as
+    the table has that token.
+    """
 
-    return stage("daily_city_summary", lambda: _daily_city_summary(records))
+    def __init__(
+        self, spark: SparkSession, data_dir: str, output_dir: str | None, registry_dir: str | None
+    ):
+        self._spark, self._data_dir, self._registry_dir = spark, data_dir, registry_dir
+        self._output_dir = scratch.output_folder(spark, output_dir)
+
+    def token(self, earlier: str, *inputs: str) -> str:
+        """A text that changes with an earlier stage's token and with the named input tables."""
+        files = (Location(self._spark, input_path(self._data_dir, name)) for name in inputs)
+        parts = [earlier, *(location.fingerprint() for location in files)]
+        return hashlib.sha256("|".join(parts).encode()).hexdigest()
+
+    def run(self, name: str, token: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        """The named table, which is computed anew unless it has this token."""
+        table = Table(self._spark, f"{self._output_dir}/{name}")
+        if not table.has(token):
+            with scratch.scope():
+                table.replace(compute(), token)
+        return table.read()
 
+    def serving_records(self) -> tuple[DataFrame, str]:
+        """The current serving records, and a token for whatever is made from them."""
+        spark, data_dir, output_dir = self._spark, self._data_dir, self._output_dir
+        token = self.token("", "txn_messages", "cardholders")
+        features = self.run("features", token, self._features)
+        layouts.require_layout(features, layouts.FEATURE_RECORD, "features")
+
+        catalog = ModelCatalog.open(spark, data_dir, self._registry_dir)
+        given_models = () if self._registry_dir else ("model_trees",)
+        model = f"{self._registry_dir} {catalog.current_version()}"
+        token = self.token(f"{token} {model}", *given_models)
+        predictions = self.run("predictions", token, lambda: catalog.current().score(features))
+        layouts.require_layout(predictions, layouts.PREDICTION, "predictions")
+
+        token, serving = self.token(token, "triage_actions"), serving_table(spark, output_dir)
+        if not serving.has(token):
+            with scratch.scope():
+                scored = features.join(predictions, "transaction_id")
+                states = _updated_states(spark, data_dir, output_dir)
+                serving.upsert(_serving_records(scored, states), token)
+        records = layouts.require_layout(serving.read(), layouts.SERVING_RECORD, "serving records")
+        return records, f"edition {serving.current().number}"
 
-def _inputs_fingerprint(spark: SparkSession, data_dir: str, registry_dir: str | None) -> str:
-    data = [input_path(data_dir, name) for name in _DATA_INPUTS]
-    models = [registry_dir] if registry_dir else [input_path(data_dir, n) for n in _MODEL_INPUTS]
-    parts = (Location(spark, path).fingerprint() for path in data + models)
-    return hashlib.sha256("|".join(parts).encode()).hexdigest()
+    def _features(self) -> DataFrame:
+        landed = ingest_messages(self._spark, self._data_dir, self._output_dir)
+        layouts.require_layout(landed, layouts.LANDED_MESSAGE, "landed messages")
+        cardholders = read_input(self._spark, self._data_dir, "cardholders")
+        return features_of_messages(on_all_cores(landed), cardholders)
 
 
 def _updated_states(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     states = triage_state_table(spark, output_dir)
-    states.upsert(triage.current_states(read_input(spark, data_dir, "triage_actions")))
+    actions = read_input(spark, data_dir, "triage_actions")
+    states.upsert(triage.current_states(actions), combine=triage.merge_states)
     return states.read()
 
 

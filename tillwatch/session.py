@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     # cache holds them all and a stream's session has no class loader of its own.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Beyond this many folders, Spark starts a task per folder just to list a table's dates.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     # MLlib shuffles its split statistics as objects.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

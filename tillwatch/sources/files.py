@@ -18,6 +18,10 @@ class Location:
         """Whether a single file is there."""
         return self.exists() and self._fs.getFileStatus(self._path).isFile()
 
+    def children(self) -> list[str]:
+        """The names of what lies directly in the folder."""
+        return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
+
     def size(self) -> int:
         """The number of bytes in all files."""
         return self._fs.getContentSummary(self._path).getLength()

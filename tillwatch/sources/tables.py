@@ -8,30 +8,28 @@ overwritten or deleted. A table takes one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.layouts import LayoutError, as_ddl
-from tillwatch.operators.bloom import possible_matches
 from tillwatch.sources.files import Location
+from tillwatch.sources.inputs import literal_rows
 
-Transform = Callable[[DataFrame], DataFrame]
-
-# The partition column that tells which write a row came from. Later writes sort higher.
-_WRITE = "write_id"
+# What the folders of a table are named after: the write that made them, and the date of their rows.
+WRITE_FOLDER = "write_id"
+DATE_FOLDER = "row_date"
 
 
 @dataclass(frozen=True)
 class Write:
-    """One folder of a table. ``level`` counts the compactions that its rows went through."""
+    """One folder of a table: all that a write stored, or its rows of one ``day``."""
 
     write_id: str
     token: str | None = None
-    level: int = 0
+    day: str | None = None
 
 
 @dataclass(frozen=True)
@@ -42,6 +40,7 @@ class Commit:
     writes: tuple[Write, ...] = ()
     layout: dict[str, str] = field(default_factory=dict)
     properties: dict[str, Any] = field(default_factory=dict)
+    token: str | None = None
 
 
 class Table:
@@ -70,27 +69,40 @@ class Table:
         return self.current().number > 0
 
     def has(self, token: str | None) -> bool:
-        """Whether a write under this token has been committed."""
-        return token is not None and any(w.token == token for w in self.current().writes)
+        """Whether the last commit, or a write that is still in use, was made under this token."""
+        commit = self.current()
+        return token is not None and token in (commit.token, *(w.token for w in commit.writes))
 
     def folders(self) -> list[str]:
-        """The Parquet folders in use. Any other folder under ``data`` may be cleared away."""
+        """The Parquet folders in use. They hold the current rows and no others."""
         return [self._folder(write) for write in self.current().writes]
 
+    def replaced_folders(self) -> list[str]:
+        """The folders that are no longer in use. They may be cleared away while no job runs."""
+        used = set(self.folders())
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+
+        def unused_in(parent: str) -> list[str]:
+            names = Location(self.spark, parent).children()
+            return [f"{parent}/{n}" for n in names if "=" in n and f"{parent}/{n}" not in used]
+
+        writes = unused_in(f"{self.path}/data")
+        return [part for w in writes for part in (unused_in(w) if w in partly_used else [w])]
+
     def read(self) -> DataFrame:
         """The current rows."""
         commit = self.current()
-        return self._scan(commit, commit.writes).drop(_WRITE)
+        return self._scan(commit, commit.writes)
 
     def read_as_of(self, number: int) -> DataFrame:
-        """The stored rows of an earlier commit."""
+        """The rows of an earlier commit."""
         commit = self._load(number)
-        return self._scan(commit, commit.writes).drop(_WRITE)
+        return self._scan(commit, commit.writes)
 
     def read_write(self, token: str) -> DataFrame:
         """Only the rows that were written under this token."""
         commit = self.current()
-        return self._scan(commit, [w for w in commit.writes if w.token == token]).drop(_WRITE)
+        return self._scan(commit, [w for w in commit.writes if w.token == token])
 
     def replace(
         self,
@@ -100,8 +112,9 @@ class Table:
     ) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         base = self.current()
-        write = self._write(base, rows, token)
-        self._commit(Commit(base.number + 1, (write,), dict(rows.dtypes), dict(properties or {})))
+        writes = self._write(base, rows, token)
+        layout, properties = dict(rows.dtypes), dict(properties or {})
+        self._commit(Commit(base.number + 1, writes, layout, properties, token))
         return self.read()
 
     def append(
@@ -120,27 +133,28 @@ class Table:
         layout = base.layout | dict(rows.dtypes)
         if changed := [name for name, kind in base.layout.items() if layout[name] != kind]:
             raise LayoutError(f"{self.path}: cannot change the type of {', '.join(changed)}")
-        writes = (*base.writes, self._write(base, rows, token))
-        self._commit(
-            Commit(base.number + 1, writes, layout, base.properties | dict(properties or {}))
-        )
+        writes = base.writes + self._write(base, rows, token)
+        properties = base.properties | dict(properties or {})
+        self._commit(Commit(base.number + 1, writes, layout, properties, token))
 
-    def _write(self, base: Commit, rows: DataFrame, token: str | None, level: int = 0) -> Write:
-        write = Write(f"w{base.number + 1:010d}-{uuid.uuid4().hex[:12]}", token, level)
+    def _write(self, base: Commit, rows: DataFrame, token: str | None) -> tuple[Write, ...]:
+        write = Write(f"w{base.number + 1:010d}-{uuid.uuid4().hex[:12]}", token)
         if self._partition_by:
             # Few files per partition value; unlike repartition, this also splits large values.
             rows = rows.hint("rebalance", *self._partition_by)
         rows.write.parquet(self._folder(write), partitionBy=list(self._partition_by))
-        return write
+        return (write,)
 
     def _scan(self, commit: Commit, writes: Sequence[Write]) -> DataFrame:
+        if not commit.number:
+            raise FileNotFoundError(f"{self.path}: no rows have been committed")
         if not writes:
-            raise FileNotFoundError(f"{self.path}: no such rows have been committed")
+            return literal_rows(self.spark, [], commit.layout)
         return (
-            self.spark.read.schema(as_ddl(commit.layout | {_WRITE: "string"}))
+            self.spark.read.schema(as_ddl(commit.layout))
             .option("basePath", f"{self.path}/data")
             .parquet(*map(self._folder, writes))
-            .select(*commit.layout, _WRITE)
+            .select(*commit.layout)
         )
 
     def _commit(self, commit: Commit) -> None:
@@ -156,82 +170,5 @@ class Table:
         return Location(self.spark, f"{self.path}/commits/{number:010d}.json")
 
     def _folder(self, write: Write) -> str:
-        return f"{self.path}/data/{_WRITE}={write.write_id}"
-
-
-class KeyedTable(Table):
-    """A table with one row per key, maintained by upserts.
-
-    An upsert writes only its own rows, so its cost follows the batch and not the table. Readers
-    merge the versions of a key: by ``merge``, which must be associative, or else the latest write
-    wins, in which case keys must not be null. Every ``fan_in`` writes of one level are compacted
-    into one of the next, so the folders stay few and a row is seldom rewritten.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str] = (),
-        merge: Transform | None = None,
-        fan_in: int = 8,
-    ):
-        if bool(keys) == bool(merge):
-            raise ValueError("give either the keys or a merge function")
-        super().__init__(spark, path)
-        self._keys = list(keys)
-        self._merge = merge
-        self._fan_in = fan_in
-
-    def upsert(self, rows: DataFrame, token: str | None = None) -> None:
-        """Insert or update ``rows``, one per key. Repeating the last ``token`` changes nothing."""
-        if not self.has(token):
-            self._compact()
-            self.append(rows, token)
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        commit = self.current()
-        return self._merged(commit, commit.writes)
-
-    def versions(self) -> DataFrame:
-        """The rows as they are stored, before merging."""
-        return super().read()
-
-    def lookup(self, wanted: DataFrame, key: str) -> DataFrame:
-        """The current rows whose ``key`` column, a part of the table's key, occurs in ``wanted``.
-
-        The rows of a few other values may come with them. The rest of the table is scanned, but
-        neither shuffled nor merged.
-        """
-        commit = self.current()
-        return self._merged(commit, commit.writes, wanted.select(key))
-
-    def _merged(
-        self, commit: Commit, writes: Sequence[Write], only: DataFrame | None = None
-    ) -> DataFrame:
-        def scan(part: Sequence[Write]) -> DataFrame:
-            rows = self._scan(commit, part)
-            return rows if only is None else possible_matches(rows, only, only.columns)
-
-        if len(writes) <= 1:
-            rows = scan(writes)
-        elif self._merge:
-            rows = self._merge(scan(writes))
-        else:
-            # The oldest write is the bulk. It is not shuffled while the later ones are small.
-            bulk, later = scan(writes[:1]), scan(writes[1:])
-            rank = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc(_WRITE)))
-            latest = later.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
-            rows = bulk.join(later, self._keys, "left_anti").unionByName(latest)
-        return rows.select(*commit.layout)
-
-    def _compact(self) -> None:
-        while True:
-            base = self.current()
-            older, recent = base.writes[: -self._fan_in], base.writes[-self._fan_in :]
-            if len(recent) < self._fan_in or recent[0].level != recent[-1].level:
-                return
-            merged = self._merged(base, recent)
-            write = self._write(base, merged, recent[-1].token, recent[-1].level + 1)
-            self._commit(replace(base, number=base.number + 1, writes=(*older, write)))
+        folder = f"{self.path}/data/{WRITE_FOLDER}={write.write_id}"
+        return f"{folder}/{DATE_FOLDER}={write.day}" if write.day else folder

@@ -1,26 +1,27 @@
 """Live figures for the dashboard, from served transactions as they arrive."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions import activity, money
-from tillwatch.functions.basic import flag
+from tillwatch.functions import activity, clock, money
+from tillwatch.sources.daily import DailyTable
 from tillwatch.sources.inputs import stream_input
 from tillwatch.sources.scratch import output_folder
-from tillwatch.sources.tables import KeyedTable
 from tillwatch.streaming.runner import maintain
 
-_VISIT = ("customer_id", "transaction_city")
-
 
-def hourly_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+def hourly_table(spark: SparkSession, output_dir: str) -> DailyTable:
     """The table that ``stream_hourly_alerts`` maintains."""
-    return KeyedTable(spark, f"{output_dir}/hourly_alerts", ["hour_start"])
+    path = f"{output_dir}/hourly_alerts"
+    return DailyTable(spark, path, clock.utc_date("hour_start"), key="hour_start")
 
 
-def profile_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """The table that ``stream_customer_profiles`` maintains."""
-    return KeyedTable(spark, f"{output_dir}/live_profiles", ["customer_id"])
+def profile_table(spark: SparkSession, output_dir: str) -> DailyTable:
+    """The table that ``stream_customer_profiles`` maintains, by the date of the last payment."""
+    path = f"{output_dir}/live_profiles"
+    return DailyTable(spark, path, clock.utc_date("last_time"), key="customer_id")
 
 
 def stream_hourly_alerts(
@@ -42,7 +43,7 @@ def stream_hourly_alerts(
         .select(F.col("window.start").alias("hour_start"), *activity.figures())
     )
     table = hourly_table(spark, output_folder(spark, output_dir))
-    return maintain(table, hours, table.upsert, output_mode="update")
+    return maintain(table, hours, partial(table.upsert, keys_move=False), output_mode="update")
 
 
 def stream_customer_profiles(
@@ -53,8 +54,8 @@ def stream_customer_profiles(
 ) -> DataFrame:
     """Keep each customer's totals and latest payment current in ``live_profiles``.
 
-    Totals are stored per customer and city, from which the cities can be counted exactly without
-    a growing set in any row. A batch upserts the profiles of its own customers.
+    Spark's state store holds each customer's totals and set of cities, so a batch reads no earlier
+    payment. It upserts the profiles of its own customers.
     """
     served = stream_input(spark, data_dir, "served_txns", files_per_batch)
     return maintain_profiles(served, output_folder(spark, output_dir))
@@ -62,47 +63,16 @@ def stream_customer_profiles(
 
 def maintain_profiles(served: DataFrame, output_dir: str) -> DataFrame:
     """``stream_customer_profiles`` for any stream of served transactions."""
-    profiles = profile_table(served.sparkSession, output_dir)
-    visits = KeyedTable(profiles.spark, f"{profiles.path}_by_city", merge=_totals_by_city)
-
-    def apply_batch(payments: DataFrame, token: str) -> None:
-        visits.upsert(_totals_by_city(payments), token)
-        profiles.upsert(_profiles(visits.lookup(visits.read_write(token), "customer_id")), token)
-
-    payments = served.select(
-        *_VISIT,
-        F.lit(1).alias("transactions"),
-        F.col("amount").alias("total_amount"),
-        flag(activity.is_alert()).alias("alerts"),
-        F.col("fraud_probability").alias("max_probability"),
-        F.struct("timestamp", "transaction_id", "transaction_city").alias("last"),
-    )
-    return maintain(profiles, payments, apply_batch)
-
-
-def _merged_totals() -> list[Column]:
-    return [
-        F.sum("transactions").alias("transactions"),
-        money.total("total_amount").alias("total_amount"),
-        F.sum("alerts").alias("alerts"),
-        F.max("max_probability").alias("max_probability"),
-        F.max("last").alias("last"),
-    ]
-
-
-def _totals_by_city(totals: DataFrame) -> DataFrame:
-    return totals.groupBy(*_VISIT).agg(*_merged_totals())
-
-
-def _profiles(totals_by_city: DataFrame) -> DataFrame:
-    last = {
-        "last_transaction_id": F.col("last.transaction_id"),
-        "last_time": F.col("last.timestamp"),
-        "last_city": F.col("last.transaction_city"),
-    }
-    return (
-        totals_by_city.groupBy("customer_id")
-        .agg(*_merged_totals(), F.count("transaction_city").alias("cities"))
-        .withColumns(last)
-        .drop("last")
+    last = F.max(F.struct("timestamp", "transaction_id", "transaction_city"))
+    profiles = served.groupBy("customer_id").agg(
+        F.count("*").alias("transactions"),
+        money.total("amount").alias("total_amount"),
+        F.count_if(activity.is_alert()).alias("alerts"),
+        F.max("fraud_probability").alias("max_probability"),
+        F.size(F.collect_set("transaction_city")).cast("bigint").alias("cities"),
+        last["transaction_id"].alias("last_transaction_id"),
+        last["timestamp"].alias("last_time"),
+        last["transaction_city"].alias("last_city"),
     )
+    table = profile_table(served.sparkSession, output_dir)
+    return maintain(table, profiles, table.upsert, output_mode="update")

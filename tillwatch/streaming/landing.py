@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch import layouts
+from tillwatch.functions import clock
 from tillwatch.operators import cleaning
+from tillwatch.sources.daily import DailyTable
 from tillwatch.sources.inputs import read_input, stream_input
 from tillwatch.sources.scratch import output_folder
-from tillwatch.sources.tables import KeyedTable
 from tillwatch.streaming.runner import append_new_rows, maintain
 
 
@@ -64,12 +65,16 @@ def maintain_transactions(messages: DataFrame, output_dir: str) -> DataFrame:
     table = transaction_table(messages.sparkSession, output_dir)
     versions = cleaning.accepted_messages(messages.select("message_id", "value"))
     versions = versions.select(*layouts.TRANSACTION, "message_id")
-    return maintain(table, versions, lambda batch, token: table.upsert(_newest(batch), token))
 
+    def apply_batch(batch: DataFrame, token: str) -> None:
+        table.upsert(_newest(batch), token, combine=_newest)
 
-def transaction_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    return maintain(table, versions, apply_batch)
+
+
+def transaction_table(spark: SparkSession, output_dir: str) -> DailyTable:
     """The table that ``stream_dedup_upsert`` maintains."""
-    return KeyedTable(spark, f"{output_dir}/current_transactions", merge=_newest)
+    return DailyTable(spark, f"{output_dir}/current_transactions", clock.utc_date("timestamp"))
 
 
 def _newest(versions: DataFrame) -> DataFrame:

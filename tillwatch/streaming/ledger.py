@@ -1,19 +1,22 @@
 """Keeping full-history features right while payments arrive late, repeated and corrected.
 
-The ledger books a payment with the sign +1, and reverses it with -1 when a newer version replaces
-it. A batch's entries thus say exactly which days of which customers changed. Only the payments
-that can see such a day get new features, from the same definitions as in batch jobs.
+A table of payments with features is its own history. Beside it lies a list of the days on which
+each customer paid. A batch looks its ids up once, to learn which payments it really changes; the
+list then tells which days can see such a change. Only their payments are read and given features
+again, from the same definitions as in batch jobs, and only dates with a changed row are written.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable, Mapping
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions import clock
-from tillwatch.operators.bloom import possible_matches
 from tillwatch.operators.cleaning import newest_versions
 from tillwatch.operators.features import point_in_time_features
+from tillwatch.sources.daily import DailyTable, dates_in
 from tillwatch.sources.scratch import materialize
-from tillwatch.sources.tables import KeyedTable
 
 # All that the features depend on. After the id they are in their order of precedence.
 PAYMENT_COLUMNS = ("transaction_id", "timestamp", "amount", "customer_id")
@@ -23,57 +26,80 @@ _HORIZON_DAYS = clock.MONTH // clock.DAY
 
 
 class PaymentLedger:
-    """The stored payment history of one streaming job."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, merge=_netted)
-
-    def changed_features(self, batch: DataFrame, token: str, cardholders: DataFrame) -> DataFrame:
-        """Record a batch of payments; return the features of every payment that it may change."""
-        if not self._table.has(token):
-            self._table.upsert(self._new_entries(batch), token)
-        entries = self._table.read_write(token)
-        is_first_batch = len(self._table.current().writes) == 1
-        if is_first_batch:
-            return point_in_time_features(entries, cardholders)
-        needed = materialize(self._history_around(entries))
-        return point_in_time_features(needed, cardholders).where("is_affected")
-
-    def _new_entries(self, batch: DataFrame) -> DataFrame:
-        """The batch's versions that beat the stored ones, and reversals of those they beat."""
-        arrivals = newest_versions(batch.select(*PAYMENT_COLUMNS))
-        if not self._table.exists():
-            return arrivals.withColumn("sign", F.lit(1))
-        arrivals = materialize(arrivals)
-        version, stored = F.struct(*PAYMENT_COLUMNS[1:]), F.col("stored")
-        rivals = self._table.lookup(arrivals, "transaction_id")
-        rivals = rivals.select("transaction_id", version.alias("stored"))
-        entries = F.array(version.withField("sign", F.lit(1)), stored.withField("sign", F.lit(-1)))
-        return (
-            arrivals.join(rivals, "transaction_id", "left")
-            .where(stored.isNull() | (version > stored))
-            .select("transaction_id", F.inline(entries))
-            .where(F.col("sign").isNotNull())
-        )
+    """Maintains a table by payment date, whose rows ``to_rows`` makes from feature records.
 
-    def _history_around(self, entries: DataFrame) -> DataFrame:
-        """The payments that the entries affect, and those that their features look back on.
+    These rows must keep all columns of the versions that are recorded.
+    """
 
-        The days are chosen from counts per customer and day. So however long a busy account's
-        history is, only the payments of the chosen days are netted and measured again.
-        """
-        ledger = _with_day(self._table.versions()).withColumn("touched", F.lit(False))
-        touched = _with_day(entries).withColumns({"sign": F.lit(0), "touched": F.lit(True)})
-        days = (
-            possible_matches(ledger, entries, ["customer_id"])
+    def __init__(
+        self, table: DailyTable, cardholders: DataFrame, to_rows: Callable[[DataFrame], DataFrame]
+    ):
+        self._table = table
+        self._active_days = DailyTable(table.spark, f"{table.path}_active_days", F.col("day"))
+        self._cardholders = cardholders
+        self._to_rows = to_rows
+
+    def rebuild(
+        self,
+        versions: DataFrame,
+        token: str | None = None,
+        properties: Mapping[str, Any] | None = None,
+        stamps: Mapping[str, Column] | None = None,
+    ) -> None:
+        """Make the newest of these versions the whole history. ``stamps`` are added to each row."""
+        payments = materialize(newest_versions(versions))
+        self._active_days.replace(self._customer_days(payments).distinct())
+        rows = self._to_rows(point_in_time_features(payments, self._cardholders))
+        self._table.replace(rows.withColumns(dict(stamps or {})), token, properties)
+
+    def record(
+        self,
+        versions: DataFrame,
+        token: str | None = None,
+        properties: Mapping[str, Any] | None = None,
+        stamps: Mapping[str, Column] | None = None,
+    ) -> None:
+        """Take in more versions of payments. ``stamps`` are set on the rows that change."""
+        table = self._table
+        if not table.current().writes:
+            properties = table.current().properties | dict(properties or {})
+            self.rebuild(versions, token, properties, stamps)
+            return
+        arrivals = materialize(newest_versions(versions))
+        news = table.changes(arrivals, table.dates_holding(arrivals), newest_versions)
+        self._update_active_days(news)
+
+        chosen = materialize(_days_to_revisit(self._days_of_customers(news)))
+        dates = dates_in(chosen, F.col("day"))
+        payments = table.changed(dates, news).withColumn("day", table.date)
+        needed = materialize(payments.join(chosen, _CUSTOMER_DAY))
+        affected = point_in_time_features(needed, self._cardholders).where("is_affected")
+        changes = table.changes(materialize(self._to_rows(affected)), dates)
+        table.apply(changes.withColumns(dict(stamps or {})), token, properties)
+
+    def _update_active_days(self, news: DataFrame) -> None:
+        dates, base = dates_in(news, self._table.date), self._table.current().number
+        # A stopped run may have listed days for payments that never reached the table.
+        attempt = self._active_days.current().properties
+        if attempt.get("base") == base:
+            dates.update(attempt["dates"])
+        active = self._customer_days(self._table.changed(dates, news)).distinct()
+        self._active_days.replace_dates(dates, active, None, {"base": base, "dates": sorted(dates)})
+
+    def _days_of_customers(self, news: DataFrame) -> DataFrame:
+        """For the customers with news, every day that is active or ``touched`` by them."""
+        touched = self._customer_days(news).withColumn("touched", F.lit(True))
+        return (
+            self._active_days.read()
+            .join(news.select("customer_id").distinct(), "customer_id", "left_semi")
+            .withColumn("touched", F.lit(False))
             .unionByName(touched)
             .groupBy(*_CUSTOMER_DAY)
-            .agg(F.sum("sign").alias("payments"), F.bool_or("touched").alias("touched"))
-            .where(F.col("touched") | (F.col("payments") > 0))
+            .agg(F.bool_or("touched").alias("touched"))
         )
-        chosen = materialize(_days_to_revisit(days))
-        of_those_days = possible_matches(ledger, chosen, _CUSTOMER_DAY).join(chosen, _CUSTOMER_DAY)
-        return _netted(of_those_days, "is_affected")
+
+    def _customer_days(self, payments: DataFrame) -> DataFrame:
+        return payments.select("customer_id", self._table.date.alias("day"))
 
 
 def _days_to_revisit(days: DataFrame) -> DataFrame:
@@ -82,7 +108,7 @@ def _days_to_revisit(days: DataFrame) -> DataFrame:
     A change reaches one horizon ahead, and in any case the next active day, whose first gap starts
     in it. An affected day looks back one horizon, and in any case to the previous active day.
     """
-    by_day = Window.partitionBy("customer_id").orderBy("day")
+    by_day = Window.partitionBy("customer_id").orderBy(F.unix_date("day"))
     is_affected = F.bool_or("touched").over(by_day.rangeBetween(-_HORIZON_DAYS, 0))
     is_affected |= F.lag("touched", 1, False).over(by_day)
     is_needed = F.bool_or("is_affected").over(by_day.rangeBetween(0, _HORIZON_DAYS))
@@ -93,13 +119,3 @@ def _days_to_revisit(days: DataFrame) -> DataFrame:
         .where("is_needed")
         .select(*_CUSTOMER_DAY, "is_affected")
     )
-
-
-def _netted(entries: DataFrame, *kept: str) -> DataFrame:
-    """The entries without the payments and reversals that cancel each other."""
-    net = entries.groupBy(*PAYMENT_COLUMNS, *kept).agg(F.sum("sign").cast("int").alias("sign"))
-    return net.where(F.col("sign") != 0)
-
-
-def _with_day(entries: DataFrame) -> DataFrame:
-    return entries.withColumn("day", clock.epoch_period("timestamp", clock.DAY))

@@ -36,11 +36,10 @@ def maintain(
 ) -> DataFrame:
     """Call ``apply_batch`` with each waiting batch and its token, and return ``table``'s rows.
 
-    After a stop Spark repeats the last batch. It gets the same token, by which the tables
-    recognise the writes that they already have; ``table`` must be the last one written.
+    After a stop Spark repeats the last batch. It gets the same token, and is skipped if ``table``
+    has it. So ``table`` must be written last, and writes before it must be safe to repeat.
     """
-    tokens = (write.token or "" for write in table.current().writes)
-    if any(token.startswith(_TOKEN_PREFIX) for token in tokens):
+    if (table.current().token or "").startswith(_TOKEN_PREFIX):
         _require_checkpoint(table.spark, table.path)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:

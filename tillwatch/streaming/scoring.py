@@ -5,12 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions import clock
 from tillwatch.models.registry import ModelCatalog
 from tillwatch.models.trees import TreeModel
 from tillwatch.operators import cleaning
+from tillwatch.sources.daily import DailyTable
 from tillwatch.sources.inputs import read_input, stream_input
 from tillwatch.sources.scratch import output_folder
-from tillwatch.sources.tables import KeyedTable
 from tillwatch.streaming.ledger import PAYMENT_COLUMNS, PaymentLedger
 from tillwatch.streaming.runner import maintain
 
@@ -85,26 +86,21 @@ def current_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
     return prediction_table(spark, output_dir).read().where(F.col("is_fraud_predicted") == 1)
 
 
-def velocity_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+def velocity_table(spark: SparkSession, output_dir: str) -> DailyTable:
     """The table that ``stream_velocity_features`` maintains."""
-    return KeyedTable(spark, f"{output_dir}/live_velocity", ["transaction_id"])
+    return DailyTable(spark, f"{output_dir}/live_velocity", clock.utc_date("timestamp"))
 
 
-def prediction_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+def prediction_table(spark: SparkSession, output_dir: str) -> DailyTable:
     """The table that ``stream_score_transactions`` maintains."""
-    return KeyedTable(spark, f"{output_dir}/live_predictions", ["transaction_id"])
+    return DailyTable(spark, f"{output_dir}/live_predictions", clock.utc_date("timestamp"))
 
 
 def _maintain_from_features(
-    table: KeyedTable,
+    table: DailyTable,
     messages: DataFrame,
     cardholders: DataFrame,
     to_rows: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    ledger = PaymentLedger(table.spark, f"{table.path}_ledger")
-
-    def apply_batch(payments: DataFrame, token: str) -> None:
-        table.upsert(to_rows(ledger.changed_features(payments, token, cardholders)), token)
-
     payments = cleaning.accepted_messages(messages.select("value")).select(*PAYMENT_COLUMNS)
-    return maintain(table, payments, apply_batch)
+    return maintain(table, payments, PaymentLedger(table, cardholders, to_rows).record)

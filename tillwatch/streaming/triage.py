@@ -7,27 +7,30 @@ from tillwatch.functions import activity, clock
 from tillwatch.functions.basic import flag
 from tillwatch.operators import triage
 from tillwatch.operators.skew import salted_join
+from tillwatch.sources.daily import DailyTable, dates_in
 from tillwatch.sources.inputs import stream_input
 from tillwatch.sources.scratch import materialize, output_folder
-from tillwatch.sources.tables import KeyedTable
 from tillwatch.streaming.runner import maintain
 
 RESPONSE_SECONDS = clock.DAY
 
+# In the order in which they decide which response is the first.
+_RESPONSE = ("acted_at", "action_id", "triage_status")
 
-def triage_state_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+
+def triage_state_table(spark: SparkSession, output_dir: str) -> DailyTable:
     """The current triage state of every transaction that has been acted on."""
-    return KeyedTable(spark, f"{output_dir}/triage_states", merge=triage.merge_states)
+    return DailyTable(spark, f"{output_dir}/triage_states", clock.utc_date("updated_at"))
 
 
-def action_quarantine(spark: SparkSession, output_dir: str) -> KeyedTable:
+def action_quarantine(spark: SparkSession, output_dir: str) -> DailyTable:
     """The actions that set no known state."""
-    return KeyedTable(spark, f"{output_dir}/action_quarantine", ["action_id"])
+    return _action_table(spark, f"{output_dir}/action_quarantine")
 
 
-def response_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+def response_table(spark: SparkSession, output_dir: str) -> DailyTable:
     """Every alert with its first response, if it had one in time."""
-    return KeyedTable(spark, f"{output_dir}/first_responses", ["transaction_id"])
+    return DailyTable(spark, f"{output_dir}/first_responses", clock.utc_date("alert_time"))
 
 
 def upsert_triage_state(
@@ -50,8 +53,8 @@ def maintain_triage_states(actions: DataFrame, output_dir: str) -> DataFrame:
     quarantine = action_quarantine(actions.sparkSession, output_dir)
 
     def apply_batch(batch: DataFrame, token: str) -> None:
-        quarantine.upsert(batch.where(~triage.is_valid_action()).distinct(), token)
-        states.upsert(triage.current_states(batch), token)
+        quarantine.upsert(batch.where(~triage.is_valid_action()).distinct(), keys_move=False)
+        states.upsert(triage.current_states(batch), token, triage.merge_states)
 
     return maintain(states, actions, apply_batch)
 
@@ -65,40 +68,47 @@ def stream_alert_first_response(
     """Keep in ``first_responses`` which alerts an analyst picked up within a day, and how.
 
     Either side may come first, by any margin. A stream-to-stream join would have to hold both in
-    the executors' state for good, so they are stored in a table instead, and each batch matches
-    again only the transactions that it mentions.
+    the executors' state for good, so they are stored by date instead. As a response comes within a
+    day of its alert, a batch reads only the dates next to those of its own rows.
     """
     alerts = (
         stream_input(spark, data_dir, "served_txns", files_per_batch)
         .where(activity.is_alert())
         .select("transaction_id", F.col("timestamp").alias("alert_time"))
     )
-    response = F.struct("acted_at", "action_id", "triage_status")
-    responses = (
+    actions = (
         stream_input(spark, data_dir, "triage_actions", files_per_batch)
         .where(triage.is_valid_action() & (F.col("triage_status") != triage.NEW))
-        .select("transaction_id", response.alias("response"))
+        .select("transaction_id", *_RESPONSE)
     )
-    both = alerts.unionByName(responses, allowMissingColumns=True)
     results = response_table(spark, output_folder(spark, output_dir))
-    events = KeyedTable(spark, f"{results.path}_events", merge=lambda rows: rows.distinct())
+    responses = _action_table(spark, f"{results.path}_actions")
 
     def apply_batch(batch: DataFrame, token: str) -> None:
-        events.upsert(batch.distinct(), token)
-        mentioned = materialize(events.lookup(events.read_write(token), "transaction_id"))
-        results.upsert(_first_responses(mentioned), token)
-
-    return maintain(results, both, apply_batch)
-
-
-def _first_responses(events: DataFrame) -> DataFrame:
-    alerts, responses = (
-        events.where(F.col(side).isNotNull()).select("transaction_id", side)
-        for side in ("alert_time", "response")
-    )
-    in_time = clock.seconds_between("alert_time", "response.acted_at").between(0, RESPONSE_SECONDS)
-    timely = salted_join(responses, alerts, ["transaction_id"], "response").where(in_time)
-    first = F.min("response")
+        batch = materialize(batch)
+        open_alerts = batch.where("alert_time IS NOT NULL").select(*alerts.columns)
+        new_responses = batch.where("alert_time IS NULL").select(*actions.columns).distinct()
+        responses.upsert(new_responses, keys_move=False)
+        if results.exists():
+            just_before = dates_in(new_responses, responses.date, F.date_sub(responses.date, 1))
+            earlier = results.read_dates(just_before).select(*alerts.columns)
+            acted_on = new_responses.select("transaction_id").distinct()
+            open_alerts = open_alerts.union(earlier.join(acted_on, "transaction_id", "left_semi"))
+        just_after = dates_in(open_alerts, results.date, F.date_add(results.date, 1))
+        matched = _first_responses(open_alerts, responses.read_dates(just_after))
+        results.upsert(matched, token, keys_move=False)
+
+    return maintain(results, alerts.unionByName(actions, allowMissingColumns=True), apply_batch)
+
+
+def _action_table(spark: SparkSession, path: str) -> DailyTable:
+    return DailyTable(spark, path, clock.utc_date("acted_at"), key="action_id")
+
+
+def _first_responses(alerts: DataFrame, responses: DataFrame) -> DataFrame:
+    in_time = clock.seconds_between("alert_time", "acted_at").between(0, RESPONSE_SECONDS)
+    timely = salted_join(responses, alerts, ["transaction_id"], "action_id").where(in_time)
+    first = F.min(F.when(F.col("acted_at").isNotNull(), F.struct(*_RESPONSE)))
     return (
         alerts.unionByName(timely, allowMissingColumns=True)
         .groupBy("transaction_id", "alert_time")
