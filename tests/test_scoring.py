@@ -9,8 +9,9 @@ from pyspark.errors import PythonException
 
 from tests import awkward
 from tests.builders import frame, messages, model_version, payment, stump
-from tests.comparison import by_key, records, values
+from tests.comparison import assert_meets_spec, by_key, records, values
 from tillwatch import layouts
+from tillwatch.jobs import JOBS
 from tillwatch.models import registry
 from tillwatch.models.external import ExternalModel, Scorecard
 from tillwatch.models.registry import ModelCatalog, ModelRegistry, NoUsableModelError
@@ -80,7 +81,7 @@ def test_unusable_models_and_inputs_fail_before_any_scoring(spark, monkeypatch):
         catalog.by_id(9).score(frame(spark, [], ROW | {"customer_age": "string"}))
     with pytest.raises(ValueError, match="never reaches a leaf"):
         build_tree([{"feature": "amount", "cut": 1, "low": 0, "high": 0, "leaf": None}], FEATURES)
-    monkeypatch.setattr(registry, "MAX_LOADED_NODES", 8)
+    monkeypatch.setattr(registry, "MAX_MODEL_NODES", 8)
     with pytest.raises(ValueError, match="more than 8"):
         catalog.current()
 
@@ -100,7 +101,7 @@ def test_a_stopped_publication_leaves_no_version_and_spoils_no_later_one(
     last = publish(2)
     catalog = models.catalog()
     assert [version.model_id for version in catalog.versions] == [first, last]
-    assert [len(model.trees) for model in catalog.load(catalog.versions)] == [1, 2]
+    assert [len(catalog.load(version).trees) for version in catalog.versions] == [1, 2]
     assert models.lineage(first) == {"trees": 1}
 
 
@@ -200,3 +201,13 @@ def test_an_external_model_is_held_to_its_declared_columns(spark, answer, compla
         ExternalModel(Constant(), ["shoe_size"]).score(rows)
     with pytest.raises(PythonException, match=complaint):
         ExternalModel(Constant(), FEATURES).score(rows).collect()
+
+
+@pytest.mark.parametrize(
+    "name", ["batch_inference", "compare_model_versions", "boosting_round_curve"]
+)
+def test_the_size_limit_holds_for_each_model_and_not_for_all_together(
+    spark, inputs, monkeypatch, name
+):
+    monkeypatch.setattr(registry, "MAX_MODEL_NODES", 9)
+    assert_meets_spec(JOBS[name](spark, inputs.add(**awkward.all_tables())), name, inputs.path)

@@ -12,8 +12,8 @@ from tillwatch.models.trees import ModelVersion, TreeModel, build_tree
 from tillwatch.sources.inputs import literal_rows, read_input
 from tillwatch.sources.tables import Table
 
-# Loaded trees travel to every executor. This bounds them at about 80 MB.
-MAX_LOADED_NODES = 2_000_000
+# A model's trees travel to every executor. This bounds them at about 80 MB.
+MAX_MODEL_NODES = 2_000_000
 
 
 class NoUsableModelError(LookupError):
@@ -55,30 +55,22 @@ class ModelCatalog:
 
     def current(self) -> TreeModel:
         """The model for live scoring."""
-        return self.load([self.current_version()])[0]
+        return self.load(self.current_version())
 
     def latest_of_each_kind(self) -> list[TreeModel]:
         """The current model, and the last published usable model of any other kind."""
         in_order = [*self.usable_versions(), self.current_version()]
-        return self.load(list({version.kind: version for version in in_order}.values()))
+        return list(map(self.load, {version.kind: version for version in in_order}.values()))
 
     def by_id(self, model_id: int) -> TreeModel:
         """One particular model."""
         if wanted := [version for version in self.versions if version.model_id == model_id]:
-            return self.load(wanted)[0]
+            return self.load(wanted[0])
         raise NoUsableModelError(f"model {model_id} has not been published")
 
-    def load(self, versions: Sequence[ModelVersion]) -> list[TreeModel]:
-        """Fetch the trees of these versions."""
-        wanted = self._trees.where(F.col("model_id").isin([v.model_id for v in versions]))
-        nodes = wanted.select("model_id", "tree_no", F.posexplode("nodes").alias("place", "node"))
-        fetched = nodes.limit(MAX_LOADED_NODES + 1).toArrow()
-        if len(fetched) > MAX_LOADED_NODES:
-            raise ValueError(f"cannot load more than {MAX_LOADED_NODES} tree nodes at once")
-        stored: dict[int, dict[int, list[dict]]] = {version.model_id: {} for version in versions}
-        for row in fetched.sort_by([("tree_no", "ascending"), ("place", "ascending")]).to_pylist():
-            stored[row["model_id"]].setdefault(row["tree_no"], []).append(row["node"])
-        return [_assemble(version, stored[version.model_id]) for version in versions]
+    def load(self, version: ModelVersion) -> TreeModel:
+        """Fetch the trees of one version."""
+        return load_trees(version, self._trees.where(F.col("model_id") == version.model_id))
 
 
 class ModelRegistry:
@@ -93,6 +85,16 @@ class ModelRegistry:
         self._versions = Table(spark, f"{path}/model_versions")
         self._trees = Table(spark, f"{path}/model_trees")
 
+    def adopt(self, versions: DataFrame, trees: DataFrame) -> None:
+        """Take over models from elsewhere, with their ids and times, unless an id is in use."""
+        ids = sorted(row.model_id for row in versions.select("model_id").collect())
+        token = f"adopted {ids}"
+        if ids and not self._versions.has(token):
+            unused = trees.where(F.col("model_id") > self._last_id())
+            self._trees.append(unused, token, {"last_id": max(self._last_id(), *ids)})
+            taken = self._trees.read_write(token)
+            self._versions.append(versions.join(taken, "model_id", "left_semi"), token)
+
     def publish(
         self,
         trees: DataFrame,
@@ -102,10 +104,11 @@ class ModelRegistry:
         lineage: Mapping[str, Any],
     ) -> int:
         """Publish ``trees`` (``tree_no``, ``nodes``) as a new version and return its id."""
-        model_id = self._trees.current().number + 1
+        model_id = self._last_id() + 1
         trees = trees.withColumn("model_id", F.lit(model_id).cast("bigint"))
         trees = trees.select(*layouts.MODEL_TREE)
-        self._trees.append(layouts.require_layout(trees, layouts.MODEL_TREE, "model trees"))
+        layouts.require_layout(trees, layouts.MODEL_TREE, "model trees")
+        self._trees.append(trees, properties={"last_id": model_id})
         version = (model_id, kind, None, threshold, list(feature_names))
         self._versions.append(
             literal_rows(self._spark, [version], layouts.MODEL_VERSION).withColumn(
@@ -125,9 +128,20 @@ class ModelRegistry:
             raise NoUsableModelError("no model has been published")
         return ModelCatalog(self._versions.read(), self._trees.read())
 
+    def _last_id(self) -> int:
+        return self._trees.current().properties.get("last_id", 0)
+
 
-def _assemble(version: ModelVersion, trees: Mapping[int, Sequence[dict]]) -> TreeModel:
-    if not trees:
+def load_trees(version: ModelVersion, trees: DataFrame) -> TreeModel:
+    """The model of these ``trees`` (``tree_no``, ``nodes``), if it is not too large."""
+    nodes = trees.select("tree_no", F.posexplode("nodes").alias("place", "node"))
+    fetched = nodes.limit(MAX_MODEL_NODES + 1).toArrow()
+    if len(fetched) > MAX_MODEL_NODES:
+        raise ValueError(f"model {version.model_id} has more than {MAX_MODEL_NODES} tree nodes")
+    if not len(fetched):
         raise NoUsableModelError(f"model {version.model_id} has no trees")
-    built = {number: build_tree(nodes, version.feature_names) for number, nodes in trees.items()}
-    return TreeModel(version, built)
+    stored: dict[int, list[dict]] = {}
+    for row in fetched.sort_by([("tree_no", "ascending"), ("place", "ascending")]).to_pylist():
+        stored.setdefault(row["tree_no"], []).append(row["node"])
+    names = version.feature_names
+    return TreeModel(version, {number: build_tree(tree, names) for number, tree in stored.items()})

@@ -5,11 +5,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.concurrency import side_by_side
 from tillwatch.models.registry import ModelCatalog
-from tillwatch.models.trees import BOOSTED, TreeModel
+from tillwatch.models.trees import BOOSTED, ModelVersion, TreeModel
 from tillwatch.operators import evaluation
 from tillwatch.plans.features.history import confirmed_inputs
-from tillwatch.sources.inputs import literal_rows
+from tillwatch.sources.inputs import literal_rows, on_all_cores
 from tillwatch.sources.scratch import materialize
 
 # Margins are rounded so that sums which differ only by floating-point noise count as ties.
@@ -26,19 +27,24 @@ def boosting_round_curve(
     The curve shows from where on more trees stop helping.
     """
     catalog = ModelCatalog.open(spark, data_dir, registry_dir)
-    models = catalog.load([v for v in catalog.usable_versions() if v.kind == BOOSTED])
-    rows = confirmed_inputs(spark, data_dir)
-    if len(models) > 1:
-        rows = materialize(rows)
-    replays = [_margins(rows, model) for model in models] or [literal_rows(spark, [], _MARGIN)]
+    boosted = [version for version in catalog.usable_versions() if version.kind == BOOSTED]
+    rows = materialize(confirmed_inputs(spark, data_dir))
 
+    def stored_curve(version: ModelVersion) -> DataFrame:
+        return materialize(_curve(_margins(on_all_cores(rows), catalog.load(version))))
+
+    curves = side_by_side(spark, stored_curve, boosted)
+    return reduce(DataFrame.union, curves or [_curve(literal_rows(spark, [], _MARGIN))])
+
+
+def _curve(margins: DataFrame) -> DataFrame:
     # -ln(p) = softplus(-margin) and -ln(1 - p) = softplus(margin), in a form that cannot overflow.
     margin, frauds, non_frauds = F.col("margin"), F.col("frauds"), F.col("non_frauds")
     misjudged = F.when(margin > 0, non_frauds).otherwise(frauds)
     loss = misjudged * F.abs(margin) + (frauds + non_frauds) * F.log1p(F.exp(-F.abs(margin)))
     keys = ["model_id", "tree_no"]
     return (
-        evaluation.operating_points(reduce(DataFrame.union, replays), keys, "margin")
+        evaluation.operating_points(margins, keys, "margin")
         .groupBy(*keys)
         .agg(
             (F.sum(loss) / F.sum(frauds + non_frauds)).alias("log_loss"),
