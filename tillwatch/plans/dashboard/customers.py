@@ -15,6 +15,11 @@ def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     ``limit_use`` is the spending in the table's last thirty days over the monthly limit.
     """
     served = read_input(spark, data_dir, "served_txns")
+    return profiles_of(served, read_input(spark, data_dir, "cardholders"))
+
+
+def profiles_of(served: DataFrame, cardholders: DataFrame) -> DataFrame:
+    """``customer_profiles`` for any stored table of scored payments."""
     is_recent = periods.in_date_range("30d", periods.latest_time(served))
     spending = served.groupBy("customer_id").agg(
         F.count("*").alias("transactions"),
@@ -35,7 +40,7 @@ def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("customer_id")
         .agg(most_frequent["merchant_category"].alias("top_category"))
     )
-    records = read_input(spark, data_dir, "cardholders").withColumn("has_record", F.lit(1))
+    records = cardholders.withColumn("has_record", F.lit(1))
     return (
         spending.join(favourites, "customer_id", "left")
         .join(records, "customer_id", "full")

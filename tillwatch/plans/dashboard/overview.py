@@ -23,7 +23,11 @@ CUBE_LEVELS = ("both", "category", "device", "total")
 
 def kpis_by_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the headline figures for today, seven days, thirty days and all time."""
-    served = read_input(spark, data_dir, "served_txns")
+    return headline_figures(read_input(spark, data_dir, "served_txns"))
+
+
+def headline_figures(served: DataFrame) -> DataFrame:
+    """``kpis_by_date_range`` for any stored table of scored payments."""
     anchor = periods.latest_time(served)
     # The ranges are nested, so a row is tallied once, under the narrowest that holds it.
     narrowest = F.coalesce(

@@ -16,14 +16,19 @@ ZOOM_LEVELS = (1, 8, 64)
 
 def city_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give volume, alerts, customers and visitors' traffic per city, and over all cities."""
-    homes = read_input(spark, data_dir, "cardholders").select("customer_id", "customer_home_city")
+    served = read_input(spark, data_dir, "served_txns")
+    return city_figures(served, read_input(spark, data_dir, "cardholders"))
+
+
+def city_figures(served: DataFrame, cardholders: DataFrame) -> DataFrame:
+    """``city_rollup`` for any table of scored payments."""
+    homes = cardholders.select("customer_id", "customer_home_city")
     visitors = {
         f"visitor_{name}": F.sum(F.when(F.col("is_visitor"), F.col(name)).otherwise(0))
         for name in ("transactions", "alerts")
     }
     return (
-        read_input(spark, data_dir, "served_txns")
-        .groupBy("customer_id", "transaction_city")
+        served.groupBy("customer_id", "transaction_city")
         .agg(*activity.tallies())
         .join(homes, "customer_id", "left")
         .withColumn("is_visitor", F.col("transaction_city") != F.col("customer_home_city"))

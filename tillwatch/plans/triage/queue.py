@@ -22,6 +22,11 @@ def alerts_with_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranked_alert_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all unresolved alerts from the most serious on, as the analysts' work queue."""
+    return alert_queue(alerts_with_state(spark, data_dir))
+
+
+def alert_queue(alerts: DataFrame) -> DataFrame:
+    """``ranked_alert_queue`` for any table of alerts with their ``triage_status``."""
     shown = [
         "transaction_id",
         "customer_id",
@@ -31,8 +36,7 @@ def ranked_alert_queue(spark: SparkSession, data_dir: str) -> DataFrame:
         "fraud_probability",
         "triage_status",
     ]
-    alerts = alerts_with_state(spark, data_dir).select(*shown)
-    unresolved = alerts.where(F.col("triage_status") != triage.RESOLVED)
+    unresolved = alerts.select(*shown).where(F.col("triage_status") != triage.RESOLVED)
     queue = with_running(unresolved, [], activity.by_severity(), {"queue_position": F.lit(1)})
     return queue.select("queue_position", *shown)
 
