@@ -1,5 +1,7 @@
 """Batch jobs that keep tables can be run again, and restarted after a stop."""
 
+import os
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -11,10 +13,13 @@ from tillwatch.functions.clock import DAY, WEEK
 from tillwatch.models.run_log import RunLog
 from tillwatch.plans.dashboard.exports import export_recent_transactions
 from tillwatch.plans.evaluation.backtests import log_model_metrics
-from tillwatch.plans.features import live
-from tillwatch.plans.scoring import serving
+from tillwatch.plans.features import increments
+from tillwatch.plans.scoring import predictions, serving
+from tillwatch.sources.arrivals import Arrivals
 from tillwatch.sources.tables import Table
 
+STAMPS = ("logic_version", "changed_in_run")
+
 
 @pytest.fixture
 def three_days(inputs):
@@ -28,40 +33,116 @@ def test_a_run_builds_only_the_increments_that_are_missing(
     spark, inputs, three_days, output_dir, crash_at
 ):
     table = Table(spark, f"{output_dir}/feature_increments")
-    first = live.append_feature_increments(spark, three_days, output_dir, through=at(0).date())
+    first = increments.append_feature_increments(spark, three_days, output_dir, at(0).date())
     assert set(by_key(first, "transaction_id")) == {"a", "b"}
     earlier_folders = table.folders()
     with crash_at("feature_increments"):
-        live.append_feature_increments(spark, three_days, output_dir)
+        increments.append_feature_increments(spark, three_days, output_dir)
     inputs.add(txn_messages=messages([payment("backfilled", -WEEK)], first_id=30, received=-WEEK))
     for _ in range(2):
-        result = live.append_feature_increments(spark, three_days, output_dir)
+        result = increments.append_feature_increments(spark, three_days, output_dir)
+    assert_meets_spec(result, "append_feature_increments", three_days)
+    assert table.folders()[:1] == earlier_folders and table.current().number == 2
+
+
+def test_a_run_in_the_middle_of_a_day_loses_none_of_its_later_messages(
+    spark, inputs, three_days, output_dir
+):
+    table = Table(spark, f"{output_dir}/feature_increments")
+    increments.append_feature_increments(spark, three_days, output_dir)
+    before = set(table.current().writes)
+    inputs.add(txn_messages=messages([payment("straggler")], first_id=30, received=DAY + 5))
+    result = increments.append_feature_increments(spark, three_days, output_dir)
     assert_meets_spec(result, "append_feature_increments", three_days)
-    assert table.folders()[:-1] == earlier_folders
+    assert {write.day for write in before ^ set(table.current().writes)} == {"2024-03-05"}
+
+
+def test_only_new_files_are_counted_unless_the_old_ones_differ(spark, inputs, three_days):
+    counted = Arrivals().updated(spark, three_days)
+    inputs.add(txn_messages=messages([payment("d")], first_id=30))
+    # A made-up size shows that the older files are not read again.
+    doctored = replace(counted, sizes={"2024-03-04": 100})
+    assert doctored.updated(spark, three_days).sizes == {"2024-03-04": 101}
+    os.utime(max(Path(three_days, "txn_messages.parquet").iterdir()), (1, 1))
+    recounted = doctored.updated(spark, three_days).sizes
+    assert recounted == {"2024-03-04": 3, "2024-03-05": 2, "2024-03-06": 1}
+
+
+def test_a_rebuilt_table_goes_on_under_its_new_logic(spark, inputs, three_days, output_dir):
+    increments.append_feature_increments(spark, three_days, output_dir)
+    inputs.add(txn_messages=messages([payment("d", 160)], first_id=30, received=3 * DAY))
+    report = increments.rebuild_features_on_version_change(spark, three_days, output_dir)
+    assert_meets_spec(report, "rebuild_features_on_version_change", three_days)
+    assert values(report, "transaction_id", "old_rows") == {"a": 2, "b": 1, "c": 1, "d": 1}
+
+    inputs.add(txn_messages=messages([payment("e", 155)], first_id=40, received=3 * DAY))
+    table = increments.append_feature_increments(spark, three_days, output_dir)
+    assert_meets_spec(table.drop(*STAMPS), "build_transaction_features", three_days)
+    assert set(values(table, "transaction_id", "logic_version").values()) == {2}
+
+    increments.rebuild_features_on_version_change(spark, three_days, output_dir, logic_version=1)
+    rolled_back = increments.append_feature_increments(spark, three_days, output_dir)
+    assert_meets_spec(rolled_back, "append_feature_increments", three_days)
+    with pytest.raises(ValueError, match="version 3"):
+        increments.rebuild_features_on_version_change(spark, three_days, output_dir, 3)
+
+
+def test_each_row_notes_the_last_run_that_changed_it(spark, inputs, output_dir, crash_at):
+    weeks = [
+        [payment(name, 60, customer_id=name) for name in ("same", "resent", "preceded", "city")],
+        [payment("leaves", 0, customer_id="x"), payment("left", 90 * DAY, customer_id="x")],
+        [payment("late", 0, customer_id="preceded"), payment("resent", 60, customer_id="resent")],
+        [
+            payment("city", 60, customer_id="city", transaction_city="Alder"),
+            payment("leaves", 61, customer_id="same"),
+        ],
+    ]
+    for week, bodies in enumerate(weeks):
+        inputs.add(txn_messages=messages(bodies, first_id=10 * week, received=week * WEEK))
+    for stop_after in ("feature_increments_active_days", "feature_increments") * 2:
+        with crash_at(stop_after, after_commit=True):
+            increments.continue_features_after_rebuild(spark, inputs.path, output_dir)
+    for _ in range(2):
+        table = increments.continue_features_after_rebuild(spark, inputs.path, output_dir)
+    assert Table(spark, f"{output_dir}/feature_increments").current().number == 4
+    assert_meets_spec(table.drop(*STAMPS), "build_transaction_features", inputs.path)
+    runs = {"same": 2, "resent": 2, "late": 3, "preceded": 3, "city": 4, "leaves": 4, "left": 4}
+    assert values(table, "transaction_id", "changed_in_run") == runs
 
 
-def test_messages_for_a_date_that_is_already_built_are_reported(
-    spark, inputs, three_days, output_dir, caplog
+def test_a_payment_corrected_between_a_stop_and_the_restart_leaves_no_trace(
+    spark, inputs, output_dir, crash_at
 ):
-    built = live.append_feature_increments(spark, three_days, output_dir).count()
-    inputs.add(txn_messages=messages([payment("straggler")], first_id=30, received=DAY))
-    assert live.append_feature_increments(spark, three_days, output_dir).count() == built
-    assert "gained messages since their build: 2024-03-05" in caplog.text
+    def run_with(number, body):
+        inputs.add(txn_messages=messages([body], first_id=number))
+        return increments.FeatureTable(spark, inputs.path, output_dir).update(logic_version=2)
+
+    run_with(1, payment("first"))
+    with crash_at("feature_increments"):
+        run_with(2, payment("moved", 50 * DAY))
+    table = run_with(3, payment("moved", 100 * DAY))
+    gaps = values(table, "transaction_id", "time_diff_from_last_txn")
+    assert gaps == {"first": None, "moved": 100 * DAY}
+
+
+def test_the_continued_table_of_the_sample_equals_a_full_build(spark, sample_dir):
+    table = increments.continue_features_after_rebuild(spark, sample_dir)
+    assert_meets_spec(table.drop(*STAMPS), "build_transaction_features", sample_dir)
 
 
 def test_only_a_changed_version_rebuilds_and_the_old_table_outlives_a_stop(
     spark, three_days, output_dir, crash_at
 ):
     table = Table(spark, f"{output_dir}/feature_increments")
-    live.append_feature_increments(spark, three_days, output_dir)
+    increments.append_feature_increments(spark, three_days, output_dir)
     with crash_at("feature_increments"):
-        live.rebuild_features_on_version_change(spark, three_days, output_dir)
+        increments.rebuild_features_on_version_change(spark, three_days, output_dir)
     assert_meets_spec(table.read(), "append_feature_increments", three_days)
     for _ in range(2):
-        report = live.rebuild_features_on_version_change(spark, three_days, output_dir)
+        report = increments.rebuild_features_on_version_change(spark, three_days, output_dir)
         assert_meets_spec(report, "rebuild_features_on_version_change", three_days)
     assert table.current().number == 2
-    assert_meets_spec(table.read(), "build_transaction_features", three_days)
+    assert_meets_spec(table.read().drop(*STAMPS), "build_transaction_features", three_days)
 
 
 def test_the_dashboard_run_resumes_at_the_first_unfinished_stage(
@@ -86,6 +167,9 @@ def test_the_dashboard_run_resumes_at_the_first_unfinished_stage(
     inputs.add(txn_messages=messages([payment("d", 160)], first_id=30, received=3 * DAY))
     run_and_check()
     assert commits() == [2, 2, 2, 2]
+    inputs.add(triage_actions=[action(2, "d", "resolved")])
+    run_and_check()
+    assert commits() == [2, 2, 3, 3]
     stored = serving.serving_table(spark, output_dir).read()
     assert_meets_spec(stored, "publish_serving_records", three_days)
 
@@ -107,6 +191,20 @@ def test_publishing_again_adds_no_rows_and_keeps_a_state_whose_action_is_gone(
     }
 
 
+def test_publishing_unchanged_input_stores_nothing_and_any_reader_sees_each_row_once(
+    spark, inputs, three_days, output_dir
+):
+    serving.publish_serving_records(spark, three_days, output_dir)
+    inputs.add(triage_actions=[action(1, "a", "escalated")])
+    serving.publish_serving_records(spark, three_days, output_dir)
+    files = set(Path(output_dir).rglob("*"))
+    serving.publish_serving_records(spark, three_days, output_dir)
+    assert set(Path(output_dir).rglob("*")) == files
+    table_path = f"{output_dir}/serving_records"
+    scored = predictions.batch_inference(spark, three_days, table_path=table_path, model_id=3)
+    assert set(by_key(scored, "transaction_id")) == {"a", "b", "c"}
+
+
 def test_a_narrower_export_leaves_no_stale_date_or_customer(spark, inputs, output_dir):
     served = [alert("old", -0.5, customer_id="2"), alert("edge", 0, 1.005), alert("new", WEEK)]
     inputs.add(served_txns=served, cardholders=[cardholder("1"), cardholder("2")])
