@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
-from tests.builders import MONDAY, Inputs, cardholder, frame, labelled, messages, payment
+from tests import awkward
+from tests.builders import MONDAY, Inputs, cardholder, finding, frame, labelled, messages, payment
 from tests.comparison import assert_same_rows, by_key, records, values
+from tillwatch import cli, layouts
 from tillwatch.functions.clock import DAY
 from tillwatch.models.registry import ModelRegistry
 from tillwatch.models.run_log import RunLog
@@ -22,8 +24,11 @@ from tillwatch.models.training import (
     training_set,
 )
 from tillwatch.operators.evaluation import CANDIDATE_THRESHOLDS, QUALITY_METRICS
+from tillwatch.operators.features import feature_columns
+from tillwatch.plans.features.history import confirmed_inputs, training_records
+from tillwatch.plans.feedback.retraining import retrain_on_confirmed_outcomes
 from tillwatch.plans.scoring.predictions import score_transactions, score_with_external_model
-from tillwatch.plans.training import experiments, fitting, labels
+from tillwatch.plans.training import experiments, fitting, labels, publishing
 from tillwatch.sources.tables import Table
 
 FOREST = ForestSettings(trees=20, max_depth=5, min_leaf_rows=2)
@@ -61,6 +66,21 @@ def roc_area(rows, score):
     return (np.sign(frauds[:, None] - others).mean() + 1) / 2
 
 
+def best_single_feature(table, names):
+    rows = records(table.fillna(0, list(names)))
+    return max(max(area, 1 - area) for area in (roc_area(rows, name) for name in names))
+
+
+def best_threshold(rows):
+    def merit(threshold):
+        flagged = [row["is_fraud"] for row in rows if row["fraud_probability"] >= threshold]
+        caught, frauds = sum(flagged), sum(label_of(rows).values())
+        meets_floors = caught >= 0.8 * frauds and caught >= 0.6 * len(flagged)
+        return meets_floors, 2 * caught / (len(flagged) + frauds), -threshold
+
+    return max(CANDIDATE_THRESHOLDS, key=merit)
+
+
 def logged(spark, output_dir):
     entries = by_key(RunLog(spark, output_dir).read(), "model_name", "scope", "name")
     return {key: entry["number"] for key, entry in entries.items()}
@@ -94,6 +114,86 @@ def test_a_model_is_trained_saved_and_logged(spark, data_dir, output_dir, job, s
     assert len(saved.stages[0].getInputCols()) == 23
 
 
+def test_the_jobs_that_make_models_for_use_default_to_the_full_sizes(spark):
+    def estimator(job, option="settings"):
+        options = cli.build_parser().parse_args([job, "--data-dir", "in", "--output-dir", "out"])
+        return getattr(options, option).estimator(ClassSizes(frauds=50, non_frauds=950))
+
+    forests = ("train_random_forest", "train_and_publish_model", "retrain_on_confirmed_outcomes")
+    for it in (*map(estimator, forests), estimator("deploy_trained_models", "forest")):
+        assert (it.getNumTrees(), it.getMaxDepth(), it.getMinInstancesPerNode()) == (200, 10, 12)
+        assert (it.getFeatureSubsetStrategy(), it.getSeed()) == ("sqrt", 42)
+    for it in (estimator("train_boosted_trees"), estimator("deploy_trained_models", "boosting")):
+        assert (it.getMaxIter(), it.getMaxDepth(), it.getStepSize()) == (300, 8, 0.15)
+        assert (it.getSubsamplingRate(), it.getFeatureSubsetStrategy()) == (0.8, "0.8")
+
+
+def test_deployed_models_stand_beside_the_given_ones_and_score_every_row(
+    spark, inputs, output_dir, caplog
+):
+    inputs.add(labelled_txns=HISTORY, cardholders=CARDHOLDERS, **awkward.models())
+    deployed = publishing.deploy_trained_models(spark, inputs.path, output_dir, FOREST, BOOSTING)
+    table = training_records(spark, inputs.path)
+    registry = ModelRegistry(spark, f"{output_dir}/registry")
+    single = best_single_feature(table, feature_columns(table))
+    for model_id, kind in ((10, "forest"), (11, "boosted")):
+        rows = records(deployed.where(deployed.model_kind == kind))
+        confirmed = [row for row in rows if row["is_fraud"] is not None]
+        assert len(rows) == len(HISTORY) and label_of(rows) == label_of(HISTORY)
+        versions = {(row["model_id"], row["threshold_used"]) for row in rows}
+        assert versions == {(model_id, best_threshold(confirmed))}
+        area = registry.lineage(model_id)["metrics"][f"{kind}/training/auc_roc"]
+        assert single <= area == pytest.approx(roc_area(confirmed, "fraud_probability"))
+        assert f"{model_id} cannot score live: it needs customer_total_amount_1month" in caplog.text
+    assert [version.model_id for version in registry.catalog().versions] == [9, 2, 3, 4, 10, 11]
+    assert registry.catalog().current().version.model_id == 3
+
+
+def test_a_saved_model_is_published_and_applied_from_the_command_line(
+    spark, data_dir, output_dir, monkeypatch
+):
+    def command(job, *options):
+        cli.main([job, "--data-dir", data_dir, "--output-dir", output_dir, *options])
+
+    monkeypatch.setattr(cli, "start_session", lambda *_: spark)
+    command("train_random_forest", "--settings", '{"trees": 5}', "--run-id", "first")
+    command("publish_saved_model", "--run-id", "first")
+    command("batch_inference", "--registry-dir", f"{output_dir}/registry", "--model-id", "1")
+    applied = Table(spark, f"{output_dir}/inference/model_1").read().drop("model_id")
+    threshold = applied.first().threshold_used
+    saved = SavedModel(fitting.saved_model_path(output_dir, "first"), threshold)
+    assert_same_rows(applied, saved.score(training_records(spark, data_dir)))
+
+
+def test_retraining_sees_no_later_outcome_and_promotes_only_a_better_model(
+    spark, inputs, output_dir
+):
+    draw, cutoff = random.Random(8), 66 * DAY
+    times = [80 * DAY, *(draw.randrange(50 * DAY, 80 * DAY) for _ in range(400))]
+    served = [payment(f"s{n}", time, draw.randrange(1, 900)) for n, time in enumerate(times)]
+    truth = [int(row["amount"] > 500 and row["timestamp"].hour < 6) for row in served]
+    findings = [finding(n, f"s{n}", truth[n], times[n] + 2 * DAY) for n in range(1, len(times))]
+    inputs.add(labelled_txns=HISTORY, served_txns=served, fraud_outcomes=findings)
+    inputs.add(**awkward.models())
+
+    rows = records(retrain_on_confirmed_outcomes(spark, inputs.path, output_dir, settings=FOREST))
+    later = {f"s{n}": truth[n] for n, time in enumerate(times) if time > cutoff}
+    assert label_of(rows) == later | {"s0": None}
+    known = [label for label, time in zip(truth, times) if time + 2 * DAY <= cutoff]
+    known += label_of(USABLE).values()
+    sizes = {(row["training_rows"], row["training_frauds"], row["promoted"]) for row in rows}
+    assert sizes == {(len(known), sum(known), 1)}
+    assert roc_area(rows, "candidate_probability") > roc_area(rows, "current_probability")
+    assert logged(spark, output_dir)["candidate", None, "promoted"] == 1
+
+    overturned = (n for n, time in enumerate(times) if time <= cutoff)
+    inputs.add(fraud_outcomes=[finding(1000 + n, f"s{n}", 1, cutoff + 1) for n in overturned])
+    registry_dir = f"{output_dir}/registry"
+    again = retrain_on_confirmed_outcomes(spark, inputs.path, None, registry_dir, settings=FOREST)
+    assert again.where("promoted = 1 OR candidate_probability != current_probability").isEmpty()
+    assert ModelRegistry(spark, registry_dir).catalog().versions[-1].model_id == 10
+
+
 def test_both_weightings_give_the_classes_the_same_total():
     sizes = ClassSizes(frauds=5, non_frauds=95)
     assert FOREST.class_weights(sizes) == (100 / 190, 10)
@@ -107,16 +207,19 @@ def test_training_needs_both_classes(spark, inputs):
 
 
 @pytest.mark.parametrize("settings", [FOREST, BOOSTING])
-def test_fits_repeat_and_published_trees_score_like_the_fitted_model(spark, output_dir, settings):
+def test_fits_repeat_and_published_trees_score_like_the_fitted_model(
+    spark, output_dir, configure, settings
+):
     draw = random.Random(6)
     noisy = [row | {"hour": draw.choice((None, 1, 2, 3))} for row in CONFIRMED]
     layout = {"transaction_id": "string", "is_fraud": "int", "hour": "int", "amount": "double"}
     rows = frame(spark, noisy, layout)
     fitted = training_set(rows, ["amount", "hour"]).fit(settings)
+    configure({"spark.sql.shuffle.partitions": 1})
     again = training_set(frame(spark, noisy[::-1], layout), ["amount", "hour"]).fit(settings)
     registry = ModelRegistry(spark, output_dir)
-    trees = again.export_trees(spark, f"{output_dir}/saved")
-    registry.publish(trees, settings.kind, again.feature_names, 0.5, {})
+    again.save(f"{output_dir}/saved")
+    registry.publish(*SavedModel(f"{output_dir}/saved").exported(spark), 0.5, {})
     published = registry.catalog().current().score(rows, keep=rows.columns)
     expected = fitted.with_probability(rows)
     assert_same_rows(published.select(*expected.columns), expected)
@@ -125,17 +228,12 @@ def test_fits_repeat_and_published_trees_score_like_the_fitted_model(spark, outp
 def test_a_published_model_has_the_best_threshold_and_serves_live_scoring(
     spark, data_dir, output_dir
 ):
-    rows = records(fitting.train_and_publish_model(spark, data_dir, output_dir, FOREST))
+    rows = records(publishing.train_and_publish_model(spark, data_dir, output_dir, FOREST))
     training = [row for row in rows if row["source"] == "training"]
     assert label_of(training) == label_of(USABLE)
-
-    def merit(threshold):
-        flagged = [row["is_fraud"] for row in training if row["fraud_probability"] >= threshold]
-        caught, frauds = sum(flagged), sum(label_of(training).values())
-        meets_floors = caught >= 0.8 * frauds and caught >= 0.6 * len(flagged)
-        return meets_floors, 2 * caught / (len(flagged) + frauds), -threshold
-
-    assert {row["threshold_used"] for row in rows} == {max(CANDIDATE_THRESHOLDS, key=merit)}
+    assert {row["threshold_used"] for row in rows} == {best_threshold(training)}
+    single = best_single_feature(confirmed_inputs(spark, data_dir), layouts.SCORING_INPUTS)
+    assert roc_area(training, "fraud_probability") >= single
     assert Table(spark, f"{output_dir}/threshold_reports").read().count() == 11
     live = {r["transaction_id"]: r["is_fraud_predicted"] for r in rows if r["source"] == "live"}
     served = score_transactions(spark, data_dir, registry_dir=f"{output_dir}/registry")

@@ -8,18 +8,28 @@ import dataclasses
 import inspect
 import json
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.jobs import JOBS
+from tillwatch.models.saved import SavedModel
 from tillwatch.session import start_session
 from tillwatch.sources import scratch
 from tillwatch.sources.tables import Table
 
-_VALUE_READERS = {str: str, int: int, float: float, date: date.fromisoformat}
+_VALUE_READERS = {
+    str: str,
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    SavedModel: SavedModel,
+}
+
+_COMMON_PARAMETERS = ("spark", "data_dir", "output_dir")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -62,23 +72,23 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
         "--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE"
     )
     for parameter in inspect.signature(job).parameters.values():
-        is_optional = parameter.default is not parameter.empty and parameter.name != "output_dir"
-        if is_optional and (reading := _how_to_read(parameter)):
-            option = f"--{parameter.name.replace('_', '-')}"
-            command.add_argument(
-                option, default=parameter.default, help="default: %(default)s", **reading
-            )
+        if parameter.name in _COMMON_PARAMETERS:
+            continue
+        option, reading = f"--{parameter.name.replace('_', '-')}", _how_to_read(parameter)
+        if parameter.default is parameter.empty:
+            command.add_argument(option, required=True, **reading)
+        else:
+            default = parameter.default
+            command.add_argument(option, default=default, help="default: %(default)s", **reading)
 
 
 def _how_to_read(parameter: inspect.Parameter) -> Mapping[str, Any]:
-    """How argparse reads the parameter; empty for an object that only Python can pass."""
+    """How argparse reads the parameter: as the first of its types that has a text form."""
     if dataclasses.is_dataclass(parameter.default):
         return {"type": partial(_model_settings, parameter), "metavar": "JSON"}
-    value_type, *_ = get_args(parameter.annotation) or [parameter.annotation]
-    if value_type not in _VALUE_READERS:
-        return {}
-    is_list = get_origin(parameter.annotation) is Sequence
-    return {"type": _VALUE_READERS[value_type], "nargs": "+" if is_list else None}
+    types = get_args(parameter.annotation) or [parameter.annotation]
+    reader = next(_VALUE_READERS[kind] for kind in types if kind in _VALUE_READERS)
+    return {"type": reader, "nargs": "+" if get_origin(parameter.annotation) is Sequence else None}
 
 
 def _model_settings(parameter: inspect.Parameter, text: str) -> Any:

@@ -12,27 +12,54 @@ from tillwatch.sources.inputs import read_input
 from tillwatch.sources.tables import Table
 
 
-def training_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_table(spark: SparkSession, output_dir: str) -> Table:
+    """The table that ``extend_labelled_history`` writes."""
+    return Table(spark, f"{output_dir}/labelled_history")
+
+
+def labelled_history(spark: SparkSession, data_dir: str, history_dir: str | None) -> DataFrame:
+    """The input's ``labelled_txns``, or the extended history written to ``history_dir``."""
+    if history_dir:
+        return history_table(spark, history_dir).read().select(*layouts.LABELLED_TRANSACTION)
+    return read_input(spark, data_dir, "labelled_txns")
+
+
+def training_records(
+    spark: SparkSession, data_dir: str, history_dir: str | None = None
+) -> DataFrame:
     """The training table, not stored."""
-    cardholders = read_input(spark, data_dir, "cardholders")
-    records = features.whole_history_features(_timed_history(spark, data_dir), cardholders)
+    payments = _timed(labelled_history(spark, data_dir, history_dir))
+    records = features.whole_history_features(payments, read_input(spark, data_dir, "cardholders"))
     return layouts.require_layout(records, layouts.TRAINING_RECORD, "the training table")
 
 
-def historical_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scoring inputs that each historical payment would have had, with its time and label."""
-    payments = _timed_history(spark, data_dir).where(F.col("amount") > 0)
-    derived = features.point_in_time_features(payments, read_input(spark, data_dir, "cardholders"))
-    return derived.select("transaction_id", *features.scoring_inputs(), "is_fraud", "timestamp")
+def inputs_at_the_time(history: DataFrame, cardholders: DataFrame, *kept: str) -> DataFrame:
+    """The scoring inputs that each historical payment would have had, with its label and time."""
+    derived = features.point_in_time_features(_timed(history).where("amount > 0"), cardholders)
+    inputs = features.scoring_inputs()
+    return derived.select("transaction_id", *inputs, "is_fraud", "timestamp", *kept)
 
 
-def confirmed_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def historical_inputs(
+    spark: SparkSession, data_dir: str, history_dir: str | None = None
+) -> DataFrame:
+    """The ``inputs_at_the_time`` of the labelled history."""
+    history = labelled_history(spark, data_dir, history_dir)
+    return inputs_at_the_time(history, read_input(spark, data_dir, "cardholders"))
+
+
+def confirmed_inputs(
+    spark: SparkSession, data_dir: str, history_dir: str | None = None
+) -> DataFrame:
     """Those ``historical_inputs`` that have a label. The others still count in the horizons."""
-    return historical_inputs(spark, data_dir).where(is_confirmed())
+    return historical_inputs(spark, data_dir, history_dir).where(is_confirmed())
 
 
 def build_training_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    history_dir: str | None = None,
 ) -> DataFrame:
     """Write ``training_features``: labelled history with whole-history customer statistics.
 
@@ -41,19 +68,21 @@ def build_training_features(
     """
     table = Table(spark, f"{scratch.output_folder(spark, output_dir)}/training_features")
     with scratch.scope():
-        return table.replace(training_records(spark, data_dir))
+        return table.replace(training_records(spark, data_dir, history_dir))
 
 
 def point_in_time_training_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    history_dir: str | None = None,
 ) -> DataFrame:
     """Write ``model_input``: labelled history with exactly the features of live scoring."""
-    inputs = historical_inputs(spark, data_dir).drop("timestamp")
+    inputs = historical_inputs(spark, data_dir, history_dir).drop("timestamp")
     layouts.require_layout(inputs, layouts.TRAINING_INPUT, "the model input")
     return Table(spark, f"{scratch.output_folder(spark, output_dir)}/model_input").replace(inputs)
 
 
-def _timed_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    history = read_input(spark, data_dir, "labelled_txns")
+def _timed(history: DataFrame) -> DataFrame:
     timed = history.withColumn("timestamp", parse_utc("timestamp"))
     return timed.where(F.col("timestamp").isNotNull())

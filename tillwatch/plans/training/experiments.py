@@ -66,12 +66,13 @@ def holdout_ensemble_scores(
     output_dir: str | None = None,
     forest: ForestSettings = COMPACT_FOREST,
     boosting: BoostingSettings = COMPACT_BOOSTING,
+    history_dir: str | None = None,
 ) -> DataFrame:
     """Train both kinds of model on earlier history; score the last two weeks with each and both.
 
     The ensemble is the mean of the two. The ``run_log`` gets training and held-out metrics apart.
     """
-    rows = scratch.materialize(confirmed_inputs(spark, data_dir))
+    rows = scratch.materialize(confirmed_inputs(spark, data_dir, history_dir))
     split_time = _split_time(rows)
     is_held_out = F.col("timestamp") > split_time
     earlier = training_set(rows.where(~is_held_out), layouts.SCORING_INPUTS)
@@ -105,6 +106,7 @@ def feature_importance(
     output_dir: str | None = None,
     forest: ForestSettings = COMPACT_FOREST,
     boosting: BoostingSettings = COMPACT_BOOSTING,
+    history_dir: str | None = None,
 ) -> DataFrame:
     """Rank the features by their share of what each kind of model gains from its splits.
 
@@ -112,7 +114,7 @@ def feature_importance(
     """
     log, run_id = _log(spark, output_dir), new_run_id()
     with scratch.scope():
-        rows = scratch.materialize(confirmed_inputs(spark, data_dir))
+        rows = scratch.materialize(confirmed_inputs(spark, data_dir, history_dir))
         history = training_set(rows, layouts.SCORING_INPUTS)
         models = side_by_side(spark, history.fit, [forest, boosting])
     shares = [
@@ -134,6 +136,7 @@ def tune_hyperparameters(
     max_depths: Sequence[int] = (4, 8),
     learning_rates: Sequence[float] = (0.05, 0.15),
     settings: BoostingSettings = COMPACT_BOOSTING,
+    history_dir: str | None = None,
 ) -> DataFrame:
     """Try each depth with each learning rate, and pick the best precision-recall area.
 
@@ -147,7 +150,7 @@ def tune_hyperparameters(
         for depth, rate in product(max_depths, learning_rates)
     }
     with scratch.scope():
-        rows = scratch.materialize(confirmed_inputs(spark, data_dir))
+        rows = scratch.materialize(confirmed_inputs(spark, data_dir, history_dir))
         is_held_out = F.col("timestamp") > _split_time(rows)
         later = rows.where(is_held_out)
         validation = ClassSizes.of(later)
@@ -174,12 +177,14 @@ def walk_forward_retraining(
     output_dir: str | None = None,
     weeks: int = 3,
     settings: Settings = COMPACT_FOREST,
+    history_dir: str | None = None,
 ) -> DataFrame:
     """Backtest weekly retraining: score each of the last weeks with a model of what came before.
 
     Each week is its own run in the ``run_log``. A week whose past lacks a class is left out.
     """
-    rows = confirmed_inputs(spark, data_dir).withColumn("txn_date", clock.utc_date("timestamp"))
+    rows = confirmed_inputs(spark, data_dir, history_dir)
+    rows = rows.withColumn("txn_date", clock.utc_date("timestamp"))
     rows = scratch.materialize(rows)
     last_date, day = rows.agg(F.max("txn_date")).first()[0], F.col("txn_date")
     ends = [last_date - timedelta(weeks=back) for back in range(weeks)] if last_date else []
