@@ -146,7 +146,17 @@ def all_tables(seed: int = 1) -> dict[str, list[dict]]:
         | {"analyst_id": draw.choice((1, 1, 2, None))}
         for number in range(600)
     ]
+    findings = [
+        builders.finding(
+            number,
+            draw.choice(("s1", *[f"s{draw.randrange(320)}"] * 2)),
+            draw.choice((0, 0, 1, None)),
+            draw.choice(DAYS[1:]) * DAY + draw.choice(SECONDS),
+        )
+        for number in range(600)
+    ]
     return models() | {
+        "fraud_outcomes": findings + findings[:50],
         "txn_messages": message_log(draw, 300),
         "cardholders": cardholders(),
         "labelled_txns": history,

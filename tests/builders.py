@@ -63,6 +63,12 @@ def action(action_id: int, transaction_id: str, status: str | None, seconds: flo
     return ids | {"triage_status": status, "acted_at": at(seconds)}
 
 
+def finding(outcome_id: int, transaction_id: str, is_fraud: int | None, seconds: float = 0) -> dict:
+    """What became known about a served payment."""
+    ids = {"outcome_id": outcome_id, "transaction_id": transaction_id}
+    return ids | {"is_fraud": is_fraud, "known_at": at(seconds)}
+
+
 def model_version(model_id: int, kind: str, features: Iterable[str], published: float = 0) -> dict:
     """A published model with the threshold 0.5."""
     about = {"model_id": model_id, "model_kind": kind, "published_at": at(published)}

@@ -134,6 +134,13 @@ TRIAGE_ACTION = {
     "note": "string",
 }
 
+FRAUD_OUTCOME = {
+    "outcome_id": "bigint",
+    "transaction_id": "string",
+    "is_fraud": "int",
+    "known_at": "timestamp",
+}
+
 CITY = {"city": "string", "city_lat": "double", "city_lon": "double", "is_high_risk": "int"}
 
 MODEL_VERSION = {

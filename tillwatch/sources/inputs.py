@@ -17,6 +17,7 @@ INPUT_LAYOUTS = {
     "backtest_scores": layouts.BACKTEST_SCORE,
     "served_txns": layouts.SERVED_TRANSACTION,
     "triage_actions": layouts.TRIAGE_ACTION,
+    "fraud_outcomes": layouts.FRAUD_OUTCOME,
     "cities": layouts.CITY,
     "model_versions": layouts.MODEL_VERSION,
     "model_trees": layouts.MODEL_TREE,
