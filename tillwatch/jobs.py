@@ -4,13 +4,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tillwatch.plans.dashboard import customers, estimates, exports, listing, overview, places
+from tillwatch.plans.dashboard import (
+    customers,
+    estimates,
+    exports,
+    listing,
+    live_pages,
+    overview,
+    places,
+)
 from tillwatch.plans.evaluation import backtests, boosting
-from tillwatch.plans.features import history, live, monitoring
+from tillwatch.plans.features import history, increments, live, monitoring
+from tillwatch.plans.feedback import reports, retraining
 from tillwatch.plans.intake import audits, cleaning
 from tillwatch.plans.investigation import links, sequences
 from tillwatch.plans.scoring import predictions, serving
-from tillwatch.plans.training import experiments, fitting, labels
+from tillwatch.plans.training import experiments, fitting, labels, publishing
 from tillwatch.plans.triage import analysts, progress, queue
 from tillwatch.streaming import dashboard, evolution, landing, scoring, triage
 
@@ -23,8 +32,9 @@ _ALL_JOBS = (
     audits.payload_schema_drift,
     audits.arrival_lateness_profile,
     live.build_transaction_features,
-    live.append_feature_increments,
-    live.rebuild_features_on_version_change,
+    increments.append_feature_increments,
+    increments.rebuild_features_on_version_change,
+    increments.continue_features_after_rebuild,
     live.velocity_by_horizon,
     history.build_training_features,
     history.point_in_time_training_features,
@@ -37,11 +47,17 @@ _ALL_JOBS = (
     labels.bootstrap_rule_labels,
     fitting.train_random_forest,
     fitting.train_boosted_trees,
-    fitting.train_and_publish_model,
+    publishing.train_and_publish_model,
+    publishing.publish_saved_model,
+    publishing.deploy_trained_models,
     experiments.holdout_ensemble_scores,
     experiments.feature_importance,
     experiments.tune_hyperparameters,
     experiments.walk_forward_retraining,
+    retraining.extend_labelled_history,
+    retraining.retrain_on_confirmed_outcomes,
+    reports.alert_outcome_precision,
+    reports.outcome_maturity_by_week,
     backtests.log_model_metrics,
     backtests.threshold_sweep,
     backtests.choose_operating_threshold,
@@ -61,6 +77,7 @@ _ALL_JOBS = (
     predictions.explain_alerts,
     serving.publish_serving_records,
     serving.run_messages_to_dashboard,
+    live_pages.refresh_live_dashboard,
     overview.kpis_by_date_range,
     overview.daily_fraud_trend,
     overview.weekday_hour_pattern,
