@@ -46,6 +46,12 @@ def records(rows: DataFrame | pa.Table) -> list[dict]:
     return _without_zones(rows).to_pylist()
 
 
+def table_of(rows: DataFrame, columns: str) -> list[tuple]:
+    """The named columns, separated by spaces, as tuples in ascending order with nulls last."""
+    found = (tuple(row.values()) for row in records(rows.select(*columns.split())))
+    return sorted(found, key=lambda row: [(value is None, value) for value in row])
+
+
 def values(rows: DataFrame, key: str, column: str) -> dict:
     """One column's values under each row's key, which must be unique."""
     return {name: row[column] for name, row in by_key(rows, key).items()}

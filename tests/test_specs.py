@@ -27,14 +27,16 @@ AS_IF_LARGE = {
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def comparisons(request, spark, sample_dir, tmp_path_factory) -> Iterator[dict[str, Future]]:
+def comparisons(request, spark, tmp_path_factory) -> Iterator[dict[str, Future]]:
     """The selected jobs' comparisons on one set of tables, running side by side to save time."""
-    session, data_dir = spark.newSession(), sample_dir
-    if request.param == "awkward":
+    session = spark.newSession()
+    if request.param == "sample":
+        data_dir = request.getfixturevalue("sample_dir")
+    elif request.param == "awkward":
         data_dir = Inputs(tmp_path_factory.mktemp("awkward")).add(**awkward.all_tables())
         for key, value in AS_IF_LARGE.items():
             session.conf.set(key, value)
-    elif request.param == "empty":
+    else:
         tables = dict.fromkeys(INPUT_LAYOUTS, []) | awkward.models()
         data_dir = Inputs(tmp_path_factory.mktemp("empty")).add(**tables)
 
