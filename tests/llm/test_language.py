@@ -30,7 +30,7 @@ def text_in(language, seed=0, words=20):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(language, text_in(language, seed)) for language in SYLLABLES for seed in range(100, 130)]
+    rows = [(name, text_in(name, seed)) for name in SYLLABLES for seed in range(100, 130)]
     rows += [(None, "unlabelled"), ("north", None), ("silent", "123"), rows[0]]
     return train_language_model(with_clashes(literal_rows(spark, rows, LAYOUT)))
 
@@ -84,7 +84,9 @@ def test_the_labelling_is_the_best_of_all_possible_ones():
 
 
 def test_a_model_may_know_no_language_but_not_too_many(spark):
-    (found,) = identified(spark, ["a"], train_language_model(literal_rows(spark, [], LAYOUT)))
+    untrained = train_language_model(literal_rows(spark, [], LAYOUT))
+    assert keep_identified(numbered(spark, ["a", "1", None]), untrained).count() == 1
+    (found,) = identified(spark, ["a"], untrained)
     assert (found.lang, found.score) == ("und", 0.0)
     with pytest.raises(ValueError, match="more than 1 languages"):
         train_language_model(literal_rows(spark, [("a", "x"), ("b", "y")], LAYOUT), max_languages=1)

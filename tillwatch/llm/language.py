@@ -79,7 +79,7 @@ _SCRIPT_OF = _script_table()
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each language, the points of every hashed n-gram and the scripts that it is written in."""
+    """For each language, the points of every hashed n-gram and the scripts that it uses."""
 
     languages: list[str]
     points: np.ndarray
@@ -129,7 +129,12 @@ def identify_language(
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
-    """The rows, with all their columns, whose ``text`` has a language of at least this score."""
+    """The rows, with all their columns, whose ``text`` has a language of at least this score.
+
+    A model that has learnt no language can only reject the texts without letters.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = F.array(identify_language("text", model))
     return docs.where(
         F.exists(found, lambda it: (it["lang"] != UNDETERMINED) & (it["score"] >= min_score))
