@@ -25,8 +25,8 @@ from tillwatch.session import start_session
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that are mainly in one of the languages learnt from their ``lang``.
 
-    Texts that are null, have no letters or are in an unknown script go. A null ``lang`` is no reason
-    to go; but if no document has a ``lang``, no language is known and none is kept.
+    Texts that are null, have no letters or are in an unknown script go. A null ``lang`` is no
+    reason to go, and if all are null, every text with a letter stays.
     """
     return keep_identified(docs, train_language_model(docs))
 
