@@ -1,8 +1,11 @@
 """Tokenising, planning and packing, against the plain tokenizer and known optima."""
 
 import os
+import random
+import string
 from collections import Counter
 from itertools import combinations_with_replacement
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -10,7 +13,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.samples import ODD_TEXTS, documents, numbered, prose
+from tests.llm.samples import ODD_TEXTS, block_of, documents, numbered, prose
+from tillwatch.llm import tokens
 from tillwatch.llm.packing import assemble_sequences, cut_pieces, pack, packing_layout
 from tillwatch.llm.packing_plan import best_fit, knapsack, plan_sequences
 
@@ -58,13 +62,24 @@ def test_the_knapsack_finds_the_dearest_filling_of_every_room():
         assert sum(filling) <= room and prices[list(filling)].sum() == pytest.approx(dearest)
 
 
+def test_encoding_word_by_word_gives_the_ids_of_the_whole_text():
+    definition = Path(tokenizer_path("word_bpe_49k.json")).read_text(encoding="utf-8")
+    assert tokens._encodes_word_by_word(definition)
+    parts = [*string.printable, *" Jj\u030c\u0338\xa0\x1cΣİé中" * 3, "'s", "'LL", "<|endoftext|>"]
+    draw = random.Random(0)
+    block = block_of(["".join(draw.choices(parts, k=60)) for _ in range(3000)])
+    by_word, whole = tokens._WordEncoder(definition, 0), tokens._TextEncoder(definition, 0)
+    assert by_word(block).equals(whole(block))
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_sequences_give_back_every_document_s_tokens(spark, name):
     tricky = ["It's 12.5% İ ΟΔΟΣ 'll é ́x\xa0y\x1cz", "a<|endoftext|>b <|ENDOFTEXT|>"]
     texts = [*ODD_TEXTS, *tricky, "a " * 63, "a " * 64, prose(0, 9000)]
     rows = [*enumerate(texts + [prose(seed, seed) for seed in range(40)]), (None, "b"), (3, "\0")]
     packed = pack(cut_pieces(documents(spark, rows), tokenizer_path(name), 64), 64)
-    sequences = {r.sequence_id: np.frombuffer(r.ids, "<u4") for r in assemble_sequences(packed).collect()}
+    assembled = assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assembled}
     found = Counter(
         (r.doc_id, r.piece, r.start, *sequences[r.sequence_id][r.offset :][: r.length].tolist())
         for r in packed.collect()
@@ -81,8 +96,8 @@ def test_sequences_give_back_every_document_s_tokens(spark, name):
 
 def test_the_layout_does_not_depend_on_the_partitions(spark):
     docs = numbered(spark, [prose(seed % 20, seed % 20) for seed in range(300)])
-    one, other = (sorted(packing_layout(docs.repartition(n), capacity=100).collect()) for n in (1, 5))
-    assert one == other
+    one, other = (packing_layout(docs.repartition(count), capacity=100) for count in (1, 5))
+    assert sorted(one.collect()) == sorted(other.collect())
 
 
 def test_pieces_beyond_the_capacity_are_refused(spark):

@@ -1,6 +1,8 @@
 """Turning texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
 import json
+import os
+import string
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +13,7 @@ from tokenizers import AddedToken, Tokenizer
 
 from tillwatch.functions.basic import ColumnOrName
 from tillwatch.llm.arrays import lists
-from tillwatch.llm.texts import NOT_SPACE, TextBlock, map_texts
+from tillwatch.llm.texts import NOT_SPACE, Spans, TextBlock, byte_class, map_texts
 
 ID_BYTES = 4
 
@@ -19,6 +21,9 @@ ID_BYTES = 4
 _REMEMBERED_WORDS = 600_000
 _WORDS_PER_CALL = 256
 
+_LETTER = byte_class(rb"[A-Za-z]")
+_MARK = byte_class(rb"[!-&(-/:;?@]")
+
 
 def token_ids(text: ColumnOrName, tokenizer_path: str, end_id: int) -> Column:
     """The ids of the text and then ``end_id``, as a binary of little-endian 32-bit integers.
@@ -32,15 +37,18 @@ def token_ids(text: ColumnOrName, tokenizer_path: str, end_id: int) -> Column:
 
 
 def _encodes_word_by_word(definition: str) -> bool:
-    """Whether the vocabulary marks the ends of words, and drops the white space between them."""
-    if not json.loads(definition)["model"].get("end_of_word_suffix"):
+    """Whether the vocabulary marks word ends, drops space and case, and parts words from marks."""
+    vocabulary = json.loads(definition)
+    if not vocabulary["model"].get("end_of_word_suffix") or "\n" in vocabulary["model"]["vocab"]:
         return False
-    tokenizer, spaced = Tokenizer.from_str(definition), " one two\t3\n.\v\f\r four "
-    by_word = [id_ for word in spaced.split() for id_ in _ids(tokenizer, word)]
-    return tokenizer.token_to_id("\n") is None and _ids(tokenizer, spaced).tolist() == by_word
+    inserts = [*string.printable, *(token["content"] for token in vocabulary["added_tokens"])]
+    probe = TextBlock.of(pa.array([f" Ab{insert}Cd{insert} {insert}e" for insert in inserts]))
+    return _WordEncoder(definition, 0)(probe).equals(_TextEncoder(definition, 0)(probe))
 
 
 def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    # A task has one core, on which the library's own threads would only wait for each other.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
 
@@ -69,8 +77,8 @@ class _WordEncoder(_TextEncoder):
         self.remembered: dict[bytes, bytes] = {}
 
     def __call__(self, block: TextBlock) -> pa.Array:
-        words = block.words(NOT_SPACE)
-        coded = words.cut(block.data).dictionary_encode()
+        words, data = _plain_words(block)
+        coded = words.cut(data).dictionary_encode()
         different = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.remembered) > _REMEMBERED_WORDS:
             self.remembered.clear()
@@ -87,3 +95,16 @@ class _WordEncoder(_TextEncoder):
         ends = np.flatnonzero(ids == self.separator) * ID_BYTES
         for word, end in zip(words, ends.tolist(), strict=True):
             self.remembered[word], start = packed[start:end], end + ID_BYTES
+
+
+def _plain_words(block: TextBlock) -> tuple[Spans, np.ndarray]:
+    """Words without their initial capitals and apart from the marks after them, as fewer differ."""
+    spaced, data = block.words(NOT_SPACE), block.data.copy()
+    # A letter before a non-ASCII character may combine with it in one case but not in the other.
+    initials = spaced.starts[data[spaced.starts + 1] < 0x80]
+    data[initials] = block.lowered()[initials]
+    cuts = np.flatnonzero(_MARK.take(data))
+    cuts = cuts[_LETTER[data[cuts - 1]]]
+    at = np.searchsorted(spaced.starts, cuts)
+    starts, ends = np.insert(spaced.starts, at, cuts), np.insert(spaced.ends, at - 1, cuts)
+    return Spans(starts, ends, np.searchsorted(starts, block.offsets)), data
