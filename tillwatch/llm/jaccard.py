@@ -15,12 +15,19 @@ text counts. A null or wordless text has an empty set and links with nothing.
 """
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.corpus import unused_name
-from tillwatch.llm.relational import fingerprint, matched, named_by_smallest, stored
+from tillwatch.llm.relational import (
+    fingerprint,
+    keeping_only_the_result,
+    matched,
+    named_by_smallest,
+    stored,
+)
 from tillwatch.llm.shingles import shingle_sets
 from tillwatch.operators.components import connected_components
 from tillwatch.operators.ordered import first_rows
@@ -38,6 +45,7 @@ GROUPS_PER_TILE = 64
 _ENTRY = ["head", "component", "size", "remaining"]
 
 
+@keeping_only_the_result
 def near_duplicate_groups(
     docs: DataFrame,
     words: int = SHINGLE_WORDS,
@@ -79,6 +87,42 @@ def drop_near_duplicates(
     )
 
 
+@dataclass(frozen=True)
+class _Grouping:
+    """Sets and their groups. Once links are known, a group is parted by ``component``."""
+
+    members: DataFrame
+    groups: DataFrame
+
+    @classmethod
+    def of(cls, members: DataFrame) -> "_Grouping":
+        """Collapse the members of each group into one stored row."""
+        alike = (F.first(name).alias(name) for name in ("size", "shared", "prefix"))
+        groups = members.groupBy("group", "component").agg(
+            F.min("id").alias("head"), F.count("*").alias("members"), *alike
+        )
+        return cls(members, stored(groups))
+
+    def entries(self) -> DataFrame:
+        """A row for each group and shingle of its prefix."""
+        placed = self.groups.select("*", F.posexplode("prefix").alias("position", "shingle"))
+        remaining = F.col("shared") - F.col("position")
+        return placed.withColumn("remaining", remaining).select("shingle", *_ENTRY)
+
+    def pairs_with_themselves(self) -> DataFrame:
+        """Each group of several members, paired with itself."""
+        return self.groups.where("members > 1").select("head", "head")
+
+    def expanded(self, pairs: DataFrame, end: str) -> DataFrame:
+        """Replace the head at one ``end`` of each pair by every member of its group."""
+        key = F.struct("group", "component").alias("key")
+        heads = self.groups.where("members > 1").select(key, F.col("head").alias(end))
+        fellows = matched(self.members.select(key, "id"), heads, ["key"], "id").select(end, "id")
+        pairs, fellows = stored(pairs), stored(fellows.where(F.col("id") != F.col(end)))
+        of_fellows = matched(fellows, pairs, [end], "id").withColumn(end, F.col("id"))
+        return pairs.unionByName(of_fellows.drop("id"))
+
+
 class _PrefixJoin:
     """The steps of the join over different ``sets``, each with an ``id`` and a ``size``."""
 
@@ -88,34 +132,31 @@ class _PrefixJoin:
     def components(self) -> DataFrame:
         """The ``component`` of each ``node``, which is the id of a set that links with another."""
         prefixes = stored(self._prefixes())
-        members = prefixes.withColumn("component", F.lit(None).cast("long"))
-        groups = self._groups(members)
-        entries = self._entries(groups)
-        within_groups = groups.where("members > 1").select("head", "head")
-        pairs = self._pairs_with_leaders(entries, entries).union(within_groups)
-        links = self._verified(self._expanded(pairs.distinct(), "target", groups, members))
-
-        work = math.inf
+        grouping = _Grouping.of(prefixes.withColumn("component", F.lit(None).cast("long")))
+        entries = grouping.entries()
+        pairs = self._pairs_with_leaders(entries, entries).union(grouping.pairs_with_themselves())
+        links = self._verified(grouping.expanded(pairs.distinct(), "target"))
+
+        # Further leaders come from outside each shingle's main component, as long as that pays.
+        meetings = math.inf
         while True:
             components = connected_components(links)
             members = prefixes.join(components.withColumnRenamed("node", "id"), "id", "left")
-            members = members.withColumn("component", F.coalesce("component", "id"))
-            groups = self._groups(members)
-            entries = stored(self._unsettled(self._entries(groups)))
-            outsiders = entries.where("component != main")
-            earlier_work = work
-            count, work = entries.selectExpr("count(*)", "sum(if(component != main, n, 0))").first()
-            if not work:
+            grouping = _Grouping.of(members.withColumn("component", F.coalesce("component", "id")))
+            entries = stored(self._unsettled(grouping.entries()))
+            is_outside, before = F.col("component") != F.col("main"), meetings
+            to_meet = F.sum(F.when(is_outside, F.col("n")))
+            count, meetings = entries.agg(F.count("*"), to_meet).first()
+            if not meetings:
                 return components
-            if work <= count * self.groups_per_tile or work > earlier_work / 2:
+            if meetings <= count * self.groups_per_tile or meetings > before / 2:
                 break
-            pairs = self._pairs_with_leaders(entries, outsiders).distinct()
-            links = links.union(self._verified(self._expanded(pairs, "target", groups, members)))
+            pairs = self._pairs_with_leaders(entries, entries.where(is_outside)).distinct()
+            links = links.union(self._verified(grouping.expanded(pairs, "target")))
 
-        pairs = self._all_pairs(entries, outsiders).distinct()
-        for end in ("source", "target"):
-            pairs = self._expanded(pairs, end, groups, members)
-        more = self._verified(pairs)
+        # Whatever might still join two components is now verified.
+        pairs = self._all_pairs(entries, entries.where(is_outside)).distinct()
+        more = self._verified(grouping.expanded(grouping.expanded(pairs, "source"), "target"))
         return components if more.isEmpty() else connected_components(links.union(more))
 
     def _prefixes(self) -> DataFrame:
@@ -135,22 +176,6 @@ class _PrefixJoin:
             .withColumn("group", fingerprint("size", "prefix"))
         )
 
-    @staticmethod
-    def _groups(members: DataFrame) -> DataFrame:
-        """One row per group and component, which is null as long as no links are known."""
-        alike = (F.first(name).alias(name) for name in ("size", "shared", "prefix"))
-        return stored(
-            members.groupBy("group", "component").agg(
-                F.min("id").alias("head"), F.count("*").alias("members"), *alike
-            )
-        )
-
-    @staticmethod
-    def _entries(groups: DataFrame) -> DataFrame:
-        placed = groups.select("*", F.posexplode("prefix").alias("position", "shingle"))
-        remaining = F.col("shared") - F.col("position")
-        return placed.withColumn("remaining", remaining).select("shingle", *_ENTRY)
-
     def _unsettled(self, entries: DataFrame) -> DataFrame:
         """The entries of shingles whose ``n`` groups are not all in its ``main`` component."""
         most_hopeful = F.min("size").alias("size"), F.max("remaining").alias("remaining")
@@ -172,7 +197,8 @@ class _PrefixJoin:
     def _pairs_with_leaders(self, entries: DataFrame, eligible: DataFrame) -> DataFrame:
         """Pair each shingle's groups with the eligible one that has it earliest in its set."""
         earliness = (F.col("remaining") / F.col("size")).alias("earliness")
-        leaders = eligible.groupBy("shingle").agg(F.max(F.struct(earliness, *_ENTRY)).alias("other"))
+        leader = F.max(F.struct(earliness, *_ENTRY)).alias("other")
+        leaders = eligible.groupBy("shingle").agg(leader)
         return self._filtered(matched(entries, leaders, ["shingle"], "head"))
 
     def _all_pairs(self, entries: DataFrame, outsiders: DataFrame) -> DataFrame:
@@ -185,7 +211,8 @@ class _PrefixJoin:
         )
         tiled = entries.withColumn("tile", F.pmod(F.xxhash64("head"), tiles))
         pairs = self._filtered(tiled.join(visitors, ["shingle", "tile"]))
-        return pairs.select(F.least(*pairs.columns), F.greatest(*pairs.columns)).toDF(*pairs.columns)
+        ends = pairs.columns
+        return pairs.select(F.least(*ends), F.greatest(*ends)).toDF(*ends)
 
     def _filtered(self, meetings: DataFrame) -> DataFrame:
         is_apart = F.coalesce(F.col("component") != F.col("other.component"), F.lit(True))
@@ -200,16 +227,6 @@ class _PrefixJoin:
     def _is_enough(self, overlap: Column, both_sizes: Column) -> Column:
         return 100 * overlap.cast("long") >= self.percent * (both_sizes.cast("long") - overlap)
 
-    @staticmethod
-    def _expanded(pairs: DataFrame, end: str, groups: DataFrame, members: DataFrame) -> DataFrame:
-        """Replace the head at one ``end`` of each pair by every member of its group."""
-        key = F.struct("group", "component").alias("key")
-        heads = groups.where("members > 1").select(key, F.col("head").alias(end))
-        fellows = matched(members.select(key, "id"), heads, ["key"], "id").select(end, "id")
-        pairs, fellows = stored(pairs), stored(fellows.where(F.col("id") != F.col(end)))
-        of_fellows = matched(fellows, pairs, [end], "id").withColumn(end, F.col("id"))
-        return pairs.unionByName(of_fellows.drop("id"))
-
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs of sets that do link."""
         sources = self.sets.select(F.col("id").alias("source"), F.col("shingles").alias("left"))

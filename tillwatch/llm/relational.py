@@ -1,6 +1,8 @@
 """DataFrame steps that the deduplicating operators have in common."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextvars import copy_context
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.basic import ColumnOrName
 from tillwatch.llm.arrays import changes
 from tillwatch.operators.skew import salted_join
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import materialize, scope
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -26,6 +28,18 @@ def stored(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def keeping_only_the_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator store its result and then remove the tables that it stored on the way."""
+
+    @wraps(operator)
+    def run(*arguments: object, **options: object) -> DataFrame:
+        callers_scope = copy_context()
+        with scope():
+            return callers_scope.run(stored, operator(*arguments, **options))
+
+    return run
+
+
 def fingerprint(*values: ColumnOrName) -> Column:
     """A 128-bit digest, wide enough to stand for the values in a corpus of any size."""
     halves = (F.lpad(F.hex(F.xxhash64(F.lit(seed), *values)), 16, "0") for seed in (1, 2))

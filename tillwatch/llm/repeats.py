@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import GOLDEN, changes, lists, mix, offsets_of, owners_of, structs
-from tillwatch.llm.relational import map_whole_groups, matched, stored
+from tillwatch.llm.relational import keeping_only_the_result, map_whole_groups, matched, stored
 from tillwatch.llm.run_index import MAX_INDEX_BYTES, RunLengthIndex
 from tillwatch.llm.spans import cut_bytes, merged, span
 from tillwatch.llm.texts import Spans, TextBlock, map_texts
@@ -51,9 +51,19 @@ def remove_repeats(
     """
     if min_length < 1 or not 4 * min_length < index_bytes <= MAX_INDEX_BYTES * 2 // 3:
         raise ValueError("index_bytes must hold a few windows, and leave an index room to spare")
-    texts = docs.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
-    texts = texts.withColumn("variant", F.hash("text"))
+    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    texts = docs.select("doc_id", text.alias("text"), F.hash(text).alias("variant"))
+    spans = F.coalesce("found", F.array())
+    return _beside(texts, _repeated_spans(texts, min_length, index_bytes), "left").select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_bytes"),
+        spans.alias("spans"),
+        cut_bytes(F.col("text"), spans).alias("kept"),
+    )
+
 
+@keeping_only_the_result
+def _repeated_spans(texts: DataFrame, min_length: int, index_bytes: int) -> DataFrame:
     passages = _passages(texts, _grouped_pieces(texts, min_length, index_bytes), min_length)
     by_index = map_whole_groups(
         passages.where(F.col("group").isNotNull()),
@@ -62,15 +72,7 @@ def remove_repeats(
         f"doc_id {dict(texts.dtypes)['doc_id']}, variant int, start long, end long",
     )
     by_count = _windows_by_count(passages.where(F.col("group").isNull()), min_length)
-    removed = by_index.unionByName(by_count).groupBy(*_TEXT).agg(_covered(min_length).alias("found"))
-
-    spans = F.coalesce("found", F.array())
-    return _beside(texts, removed, "left").select(
-        "doc_id",
-        F.length("text").cast("long").alias("n_bytes"),
-        spans.alias("spans"),
-        cut_bytes(F.col("text"), spans).alias("kept"),
-    )
+    return by_index.unionByName(by_count).groupBy(*_TEXT).agg(_covered(min_length).alias("found"))
 
 
 def _grouped_pieces(texts: DataFrame, min_length: int, index_bytes: int) -> DataFrame:
@@ -190,12 +192,13 @@ def _windows_by_index(
         repeated = Spans.of_runs(statistics >= min_length, block.offsets)
         owners = owners_of(repeated.offsets)
         shift = (indexed["start"].to_numpy() - block.offsets[:-1])[owners]
-        columns = [*indexed.select(_TEXT).take(owners), repeated.starts + shift, repeated.ends + shift]
+        texts = indexed.select(_TEXT).take(owners).columns
+        columns = [*texts, repeated.starts + shift, repeated.ends + shift]
         yield pa.record_batch(columns, [*_TEXT, "start", "end"])
 
 
 def _windows_by_count(passages: DataFrame, min_length: int) -> DataFrame:
-    """The passages' ranges of window starts, and a reversed range for each window that is unique."""
+    """The passages' ranges of window starts, and a reversed range for each unique window."""
     at = F.col("at")
     window = F.substring("bytes", at - F.col("start") + 1, min_length)
     unique = (
