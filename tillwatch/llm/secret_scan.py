@@ -53,7 +53,7 @@ BASE_RULES = (
 
 # The published formats of private keys and of widely used tokens.
 FORMAT_RULES = (
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", r"(\r?\n[A-Za-z0-9+/=]+)+", 32),
+    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", r"(\r?\n[\w+/=]+)+", 32),
     SecretRule("web_token", "", r"eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+", 40),
     SecretRule("bearer", r"(?i:authorization): *(Bearer|Basic) +", r"[\w+/.~=-]+", 12),
     SecretRule("url_login", r"://", r"[\w.%-]+:[\w.%!$&*+=~-]+@", 8),

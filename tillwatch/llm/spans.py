@@ -1,4 +1,4 @@
-"""Column expressions on arrays of spans: structs that begin with ``start`` and exclusive ``end``."""
+"""Column expressions on arrays of spans: structs with a ``start`` and an exclusive ``end``."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -1,8 +1,8 @@
 """Web archives: writing pages, making whole-file gzip archives seekable, and reading by offset.
 
 An archive that is one gzip stream can only be read from its start, by one task. Normalising
-inflates it once and rewrites every record as a gzip member of its own, with a sidecar index of their
-offsets. After that, any selection of records can be read by any number of tasks.
+inflates it once and rewrites every record as a gzip member of its own, with a sidecar index of
+their offsets. After that, any selection of records can be read by any number of tasks.
 
 Tasks reach the files through PyArrow, so folders are paths or URIs that it can open on every
 executor. A file appears under its name only when it is complete, and each step returns a stored
@@ -55,7 +55,7 @@ def write_archives(
     min_revisit_bytes: int = MIN_REVISIT_BYTES,
     archive_bytes: int = ARCHIVE_BYTES,
 ) -> DataFrame:
-    """Write a record per row into whole-file gzip archives; return each ``path`` and its ``records``.
+    """Write a record per row to whole-file gzip archives; list their ``path`` and ``records``.
 
     The payload is the ``html`` in UTF-8, and empty if that is null. Among equal payloads of at
     least ``min_revisit_bytes``, the least ``page_id`` gets the response and the others revisit it.

@@ -94,7 +94,7 @@ def page_record(
 
 
 def describe(record: Record) -> dict[str, object]:
-    """A record as a row. The size and digest of a revisit are those of the payload it stands for."""
+    """A record as a row. A revisit has the size and digest of the payload that it stands for."""
     fields, http_fields, payload = header_fields(record.header), {}, record.block
     if fields.get("content-type", "").startswith("application/http"):
         http_header, _, payload = payload.partition(b"\r\n\r\n")
