@@ -37,6 +37,7 @@ def test_lanes_give_the_sequential_run_even_of_a_machine_that_never_forgets(leng
     symbols = np.random.default_rng(length).integers(50, size=length)
     expected = list(accumulate(symbols, step, initial=7))[1:]
     assert run_machine(step, np.int64(7), symbols).tolist() == expected
+    assert run_machine(step, np.int64(7), symbols, single_step=step).tolist() == expected
 
 
 def test_a_block_is_bounded_unless_it_is_a_single_text():

@@ -40,7 +40,12 @@ class Automaton:
     def scan(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Read all bytes once. Return each position and pattern accepted right after it."""
         table = self.transitions.ravel()
-        states = run_machine(lambda state, byte: table.take(state << 8 | byte), np.int32(0), data)
+        states = run_machine(
+            lambda state, byte: table.take(state << 8 | byte),
+            np.int32(0),
+            data,
+            single_step=self.transitions.item,
+        )
         positions = np.flatnonzero(self.accepts.any(axis=1).take(states))
         hits, patterns = np.nonzero(self.accepts[states[positions]])
         return positions[hits], patterns

@@ -8,18 +8,26 @@ machines", 2014).
 """
 
 from collections.abc import Callable
+from itertools import accumulate
 
 import numpy as np
 
 LANE_LENGTH = 100
 
+# An array step takes about as long as this many steps of a plain loop, even for a single lane.
+_SINGLE_STEPS_PER_STEP = 100
+
 
 def run_machine(
-    step: Callable[[np.ndarray, np.ndarray], np.ndarray], start: np.ndarray, symbols: np.ndarray
+    step: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    start: np.ndarray,
+    symbols: np.ndarray,
+    single_step: Callable[[int, int], int] | None = None,
 ) -> np.ndarray:
     """The state after each symbol. States and symbols are integers or rows of integers.
 
     ``step(states, symbols)`` advances many independent machines and must not alter its arguments.
+    Where a state is remembered over many lanes, a plain loop over ``single_step`` is faster.
     """
     lanes = -(-len(symbols) // LANE_LENGTH)
     padding = symbols[-1:].repeat(lanes * LANE_LENGTH - len(symbols), axis=0)
@@ -31,8 +39,12 @@ def run_machine(
     for at in range(LANE_LENGTH):
         states[at] = state = step(state, by_step[at])
 
-    stale = np.arange(1, lanes)
+    stale, passes = np.arange(1, lanes), 0
     while stale.size:
+        if single_step and passes * _SINGLE_STEPS_PER_STEP > lanes:
+            in_turn = accumulate(symbols.tolist(), single_step, initial=start.item())
+            return np.fromiter(in_turn, start.dtype)[1:]
+        passes += 1
         state = states[-1, stale - 1]
         for at in range(LANE_LENGTH):
             state = step(state, by_step[at, stale])
