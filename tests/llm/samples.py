@@ -68,13 +68,3 @@ def write_corpus(spark: SparkSession, folder: Path, **rows: list[tuple]) -> str:
 def block_of(texts: list[str | None]) -> TextBlock:
     """The texts as a task sees them."""
     return TextBlock.of(pa.array(texts, pa.string()))
-
-
-def smallest_reachable(ids: list[int], links: list[tuple[int, int]]) -> dict[int, int]:
-    """For each id the smallest one that the links lead to, by brute force."""
-    groups = {id_: {id_} for id_ in ids}
-    for one, other in links:
-        if groups[one] is not groups[other]:
-            joined = groups[one] | groups[other]
-            groups.update(dict.fromkeys(joined, joined))
-    return {id_: min(group) for id_, group in groups.items()}

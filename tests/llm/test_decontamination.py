@@ -57,7 +57,8 @@ def test_passages_are_cut_out_and_documents_that_are_mostly_passage_go(spark):
     item, before = "One two three four five six seven eight nine ten eleven", prose(1, 100_000)
     quoting = (1, f"{before}: TWO, three four five six seven eight nine ten eleven! é")
     clean = [(2, item[:44]), (3, None), (None, ""), (2, item[:44])]
-    docs, benchmark = documents(spark, [quoting, (4, item), *clean]), benchmark_of(spark, [(1, item)])
+    docs = documents(spark, [quoting, (4, item), *clean])
+    benchmark = benchmark_of(spark, [(1, item)])
     expected = documents(spark, [(1, f"{before}: \n! é"), *clean]).collect()
     assert decontaminate(docs, benchmark).collect() == expected
     assert decontaminate(docs, benchmark, max_coverage=0).collect() == expected[1:]

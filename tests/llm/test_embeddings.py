@@ -5,7 +5,9 @@ import math
 import numpy as np
 import pytest
 
-from tests.llm.samples import smallest_reachable, with_clashes
+from tests.llm.brute_force import by_comparing_all_vectors
+from tests.llm.samples import with_clashes
+from tillwatch.llm import embeddings
 from tillwatch.llm.embeddings import near_duplicate_vectors
 from tillwatch.operators.skew import HOT_KEY_ROWS_SETTING
 from tillwatch.sources.inputs import literal_rows
@@ -14,18 +16,11 @@ LAYOUT = {"vec_id": "bigint", "embedding": "array<double>", "label": "int"}
 
 
 def links_of(spark, rows, **options):
-    embeddings = with_clashes(literal_rows(spark, rows, LAYOUT))
-    return sorted(map(tuple, near_duplicate_vectors(embeddings, **options).collect()))
+    table = with_clashes(literal_rows(spark, rows, LAYOUT))
+    return sorted(map(tuple, near_duplicate_vectors(table, **options).collect()))
 
 
-def by_comparing_all_pairs(vectors, labels):
-    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    linked = (units @ units.T >= 0.98) & (labels == labels[:, np.newaxis])
-    components = smallest_reachable(list(range(len(units))), np.argwhere(linked).tolist())
-    return [(i, linked[i].sum() - 1, first, i == first) for i, first in components.items()]
-
-
-@pytest.mark.parametrize("block_rows", [512, 16])
+@pytest.mark.parametrize("block_rows", [512, 16, 4])
 def test_links_are_counted_once_in_crowds_and_among_copies(spark, configure, block_rows):
     configure({HOT_KEY_ROWS_SETTING: block_rows})
     draw = np.random.default_rng(1)
@@ -33,7 +28,24 @@ def test_links_are_counted_once_in_crowds_and_among_copies(spark, configure, blo
     vectors = centres + draw.normal(size=centres.shape) * draw.choice([0, 0.03], (300, 1))
     vectors, labels = vectors * draw.choice([1, 7.5], (300, 1)), draw.integers(2, size=300)
     rows = list(zip(range(300), vectors.tolist(), labels.tolist()))
-    assert links_of(spark, rows, block_rows=block_rows) == by_comparing_all_pairs(vectors, labels)
+    assert links_of(spark, rows, block_rows=block_rows) == by_comparing_all_vectors(vectors, labels)
+
+
+def test_a_crowd_is_compared_only_with_the_vectors_at_its_rim(spark, monkeypatch):
+    tiled, tiles = [], embeddings._tiles
+
+    def counting(*arguments):
+        tiled.append(tiles(*arguments).count())
+        return tiles(*arguments)
+
+    monkeypatch.setattr(embeddings, "_tiles", counting)
+    noise = np.array([0.02] * 500 + [0.14] * 5)[:, np.newaxis]
+    vectors = 1 + noise * np.random.default_rng(3).normal(size=(505, 32))
+    rows = [(number, vector, 0) for number, vector in enumerate(vectors.tolist())]
+    settings = embeddings.HashSettings(recall=0.9999)
+    found = links_of(spark, rows, settings=settings, block_rows=8)
+    assert found == by_comparing_all_vectors(vectors, np.zeros(505))
+    assert 0 < sum(tiled) < 2 * settings.tables * len(rows)
 
 
 def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):

@@ -1,30 +1,16 @@
 """The grouped prefix join, against comparing all pairs."""
 
 import random
-from itertools import combinations
 
 import pytest
 
-from tests.llm.samples import ODD_TEXTS, documents, edited, numbered, prose, smallest_reachable
+from tests.llm.brute_force import by_comparing_all_texts
+from tests.llm.samples import ODD_TEXTS, documents, edited, numbered, prose
 from tillwatch.llm import jaccard
 from tillwatch.llm.jaccard import drop_near_duplicates, near_duplicate_groups
 from tillwatch.operators.skew import HOT_KEY_ROWS_SETTING
 
 
-def by_comparing_all_pairs(texts, size=5, percent=75):
-    sets = []
-    for words in ((text or "").encode().lower().split() for text in texts):
-        starts = range(max(len(words) - size + 1, 1) if words else 0)
-        sets.append({tuple(words[at : at + size]) for at in starts})
-    links = [
-        (i, j)
-        for (i, one), (j, other) in combinations(enumerate(sets), 2)
-        if one and 100 * len(one & other) >= percent * len(one | other)
-    ]
-    components = smallest_reachable(list(range(len(texts))), links)
-    return [(id_, len(sets[id_]), component) for id_, component in components.items()]
-
-
 def groups_of(docs, **options):
     return sorted(map(tuple, near_duplicate_groups(docs, **options).collect()))
 
@@ -41,7 +27,7 @@ def test_components_are_exact_for_copies_chains_and_odd_texts(spark):
         *(edited(prose(40, 20_000), seed, 100) for seed in range(2)),
         *("One two", "one\tTWO", "one two three", "É a", "é a", "one\xa0two"),
     ]
-    assert groups_of(numbered(spark, texts)) == by_comparing_all_pairs(texts)
+    assert groups_of(numbered(spark, texts)) == by_comparing_all_texts(texts)
 
 
 @pytest.mark.parametrize("percent, groups_per_tile", [(75, 2), (60, 64)])
@@ -51,7 +37,7 @@ def test_components_are_exact_where_many_pairs_lie_at_the_threshold(
     configure({HOT_KEY_ROWS_SETTING: 5, "spark.sql.autoBroadcastJoinThreshold": -1})
     draw, letters = random.Random(percent), "abcdefghijklmnopqrstuvwxyz"[: 92 - percent]
     texts = [" ".join(draw.sample(letters, draw.randint(3, 9))) for _ in range(400)]
-    expected = by_comparing_all_pairs(texts, 1, percent)
+    expected = by_comparing_all_texts(texts, 1, percent)
     assert 30 < len({component for _, _, component in expected}) < 370
     options = {"words": 1, "percent": percent, "groups_per_tile": groups_per_tile}
     assert groups_of(numbered(spark, texts), **options) == expected

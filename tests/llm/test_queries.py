@@ -10,11 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_same_rows, by_key
+from tests.llm import brute_force
 from tests.llm.samples import TABLES, write_corpus
-from tests.llm.test_embeddings import by_comparing_all_pairs as vector_groups
-from tests.llm.test_jaccard import by_comparing_all_pairs as document_groups
-from tests.llm.test_repeats import by_counting_windows
-from tests.llm.test_secret_scan import by_plain_patterns
 from tillwatch.llm import queries
 from tillwatch.specs import spec_sql
 
@@ -59,7 +56,8 @@ def test_held_out_documents_get_their_labels(
 
 
 def test_repeated_passages_are_those_of_counting_every_window(spark, sample_dir):
-    found = by_counting_windows(list(enumerate(column(sample_dir, "documents", "text"))), 400)
+    rows = list(enumerate(column(sample_dir, "documents", "text")))
+    found = brute_force.by_counting_windows(rows, 400)
     assert rows_of(queries.repeated_passages, spark, sample_dir) == sorted(
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, size, spans, kept in found
@@ -67,19 +65,20 @@ def test_repeated_passages_are_those_of_counting_every_window(spark, sample_dir)
 
 
 def test_similar_documents_are_those_of_comparing_all_pairs(spark, sample_dir):
-    expected = document_groups(column(sample_dir, "documents", "text"))
+    expected = brute_force.by_comparing_all_texts(column(sample_dir, "documents", "text"))
     assert rows_of(queries.similar_documents, spark, sample_dir) == expected
 
 
 def test_embedding_duplicates_are_those_of_comparing_all_pairs(spark, sample_dir):
     columns = (np.array(column(sample_dir, "embeddings", name)) for name in ("embedding", "label"))
-    assert rows_of(queries.embedding_duplicates, spark, sample_dir) == vector_groups(*columns)
+    expected = brute_force.by_comparing_all_vectors(*columns)
+    assert rows_of(queries.embedding_duplicates, spark, sample_dir) == expected
 
 
 def test_secret_findings_are_those_of_the_plain_patterns(spark, sample_dir):
     texts = column(sample_dir, "documents", "text")
     for row, text in zip(rows_of(queries.secret_findings, spark, sample_dir), texts, strict=True):
-        listed = ",".join(":".join(map(str, span)) for span in by_plain_patterns(text))
+        listed = ",".join(":".join(map(str, span)) for span in brute_force.by_plain_patterns(text))
         counts = map(listed.count, ("assign", "access", "hex"))
         assert row[1:5] == (*counts, hashlib.sha256(listed.encode()).hexdigest())
 

@@ -1,32 +1,17 @@
 """Removing repeated strings, against counting every window."""
 
 from collections import Counter
-from itertools import groupby
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.llm.brute_force import by_counting_windows
 from tests.llm.samples import ODD_TEXTS, block_of, documents, edited, numbered, prose
 from tillwatch.llm.repeats import remove_repeats
 from tillwatch.llm.run_index import RunLengthIndex
 
 
-def by_counting_windows(rows, length):
-    texts = [(text or "").encode() for _, text in rows]
-    counts = Counter(t[at : at + length] for t in texts for at in range(len(t) - length + 1))
-    results = []
-    for (doc_id, _), text in zip(rows, texts):
-        removed = bytearray(len(text))
-        for at in range(len(text) - length + 1):
-            if counts[text[at : at + length]] > 1:
-                removed[at : at + length] = b"\1" * length
-        runs = [list(run) for gone, run in groupby(range(len(text)), removed.__getitem__) if gone]
-        kept = bytes(byte for byte, gone in zip(text, removed) if not gone)
-        results.append((doc_id, len(text), [(run[0], run[-1] + 1) for run in runs], kept))
-    return sorted(results, key=repr)
-
-
 def removals(docs, **options):
     rows = remove_repeats(docs, **options).collect()
     return sorted(((r[0], r[1], list(map(tuple, r[2])), bytes(r[3])) for r in rows), key=repr)

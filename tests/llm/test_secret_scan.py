@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.llm.brute_force import PLAIN_RULES, by_plain_patterns
 from tests.llm.samples import ODD_TEXTS, block_of, documents, numbered, prose
 from tillwatch.llm.dfa import compile_matcher, compile_start_finder
 from tillwatch.llm.secret_scan import (
@@ -17,13 +18,6 @@ from tillwatch.llm.secret_scan import (
     redact_secrets,
 )
 
-# Each base rule as a plain pattern, and the least length of its last group.
-PLAIN_RULES = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
-    "access": (r"(AKIA[A-Z0-9]+)", 20),
-    "hex": (r"([0-9a-f]+)", 24),
-}
-
 FRAGMENTS = (
     *("token", "PassWord", "passwd", "API_KEY", "apikey", "ſecret", "toKen", "AKIA", "ABCD2345"),
     *("=", "=", ":", " ", '"', "'", "\n", "é", "😀", "x", "abc", "0123456789ab", "deadbeef012"),
@@ -41,16 +35,6 @@ PATTERNS = st.recursive(
 )
 
 
-def by_plain_patterns(text):
-    found = [
-        (match.start(), number, match.end(), kind)
-        for number, (kind, (pattern, least)) in enumerate(PLAIN_RULES.items())
-        for match in re.finditer(pattern, text or "")
-        if len(match.groups()[-1]) >= least
-    ]
-    return [(kind, start, end) for start, _, end, kind in sorted(found)]
-
-
 @settings(deadline=None, database=None)
 @given(st.lists(PATTERNS, min_size=1, max_size=3), st.text("abA1\n", max_size=9))
 def test_the_automata_accept_what_the_patterns_match(patterns, text):
@@ -72,8 +56,9 @@ def test_base_spans_are_those_of_the_plain_patterns_whatever_other_rules_there_a
     draw = random.Random(0)
     texts = ["".join(draw.choices(FRAGMENTS, k=draw.randrange(300))) for _ in range(600)]
     texts += [*ODD_TEXTS, "token=token = abcdefg", f"{prose(1, 200_000)} token={'f' * 5000}"]
+    texts.append(f"token{' ' * 2_000_000}=abcdefg")
     rows = sorted(numbered(spark, texts).select("doc_id", find_secrets("text")).collect())
-    found = [[(s.kind, s.start, s.end) for s in spans if s.kind in PLAIN_RULES] for _, spans in rows]
+    found = [[(s.kind, s.start, s.end) for s in row[1] if s.kind in PLAIN_RULES] for row in rows]
     assert found == [by_plain_patterns(text) for text in texts]
     assert {kind for spans in found for kind, _, _ in spans} == {rule.kind for rule in BASE_RULES}
 
@@ -90,7 +75,8 @@ def test_redaction_replaces_values_and_nothing_else(spark):
         None: None,
         "": "",
     }
-    docs, expected = (documents(spark, [(None, t) for t in texts] * 2) for texts in zip(*cases.items()))
+    docs = documents(spark, [(None, text) for text in cases] * 2)
+    expected = documents(spark, [(None, text) for text in cases.values()] * 2)
     assert redact_secrets(docs).collect() == expected.collect()
 
 

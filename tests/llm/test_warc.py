@@ -58,7 +58,8 @@ def test_pages_come_back_as_responses_and_revisits(spark, tmp_path):
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
     written = [gzip_members(path.read_bytes()) for path in (tmp_path / "whole").iterdir()]
-    fields = [header_fields(r.header) for (whole,) in written for r in split_records(BytesIO(whole))]
+    records = [record for (whole,) in written for record in split_records(BytesIO(whole))]
+    fields = [header_fields(record.header) for record in records]
     originals = {f["warc-record-id"] for f in fields if f.get("page-id") == "3"}
     assert {f["warc-refers-to"] for f in fields if f["warc-type"] == "revisit"} == originals
 
