@@ -8,6 +8,9 @@ distributions", 2004). Only vectors of one label and bucket are compared.
 Identical vectors are compared once. A large bucket is cut into blocks, and each pair of blocks is a
 *tile* for one matrix product. Tiles report counts and one edge per vector, never their pairs, and a
 pair counts only in the first table in which it meets.
+
+A crowd of near copies needs no comparisons within itself. Its vectors within half the linking
+distance of its centre form a *clique*: by the triangle inequality, they all link with each other.
 """
 
 import math
@@ -18,12 +21,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import lists, mix
+from tillwatch.llm.arrays import lists, mix, offsets_of, sums
 from tillwatch.llm.relational import (
     fingerprint,
+    keeping_only_the_result,
     map_whole_groups,
     matched,
     named_by_smallest,
@@ -36,6 +40,11 @@ from tillwatch.operators.skew import salted_join
 MIN_COSINE = 0.98
 BLOCK_ROWS = 512
 
+# Looking for a clique takes a few passes, which pay only in a bucket of more blocks than this.
+_CROWD_BLOCKS = 4
+
+_BUCKET = ["label", "table", "key"]
+
 
 @dataclass(frozen=True)
 class HashSettings:
@@ -59,6 +68,7 @@ class HashSettings:
         return math.ceil(math.log1p(-self.recall) / math.log1p(-(same_interval**self.projections)))
 
 
+@keeping_only_the_result
 def near_duplicate_vectors(
     embeddings: DataFrame,
     min_cosine: float = MIN_COSINE,
@@ -73,12 +83,26 @@ def near_duplicate_vectors(
     A vector links with nothing if it or its label is null, if it is empty or zero, or if it holds a
     null or non-finite number; nor does it link with one of another length. Rows without an id are
     left out, of rows that share one the greatest label and ``embedding`` count, and other columns
-    are ignored. ``block_rows`` does not change the result.
+    are ignored. ``block_rows`` bounds the memory of a task.
     """
     if not 0 < min_cosine < 1:
         raise ValueError("min_cosine must lie between 0 and 1")
     rows = stored(_fingerprinted(embeddings))
     usable = rows.where("digest IS NOT NULL")
+    results = _links_by_digest(usable, min_cosine, settings, block_rows)
+    linkable = salted_join(usable.select("vec_id", "digest"), results, ["digest"], "vec_id")
+    return (
+        rows.where("digest IS NULL")
+        .selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
+        .unionByName(linkable.drop("digest"))
+        .withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    )
+
+
+def _links_by_digest(
+    usable: DataFrame, min_cosine: float, settings: HashSettings, block_rows: int
+) -> DataFrame:
+    """The ``n_links`` and ``component_id`` that all copies of a vector have in common."""
     distance = math.sqrt(2 - 2 * min_cosine)
 
     def bucket_keys(vectors: pa.Array) -> pa.Array:
@@ -89,32 +113,31 @@ def near_duplicate_vectors(
         usable.groupBy("digest")
         .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), *alike)
         .withColumn("keys", F.arrow_udf(bucket_keys, "array<long>")("embedding"))
+        .withColumns({"clique": F.col("id"), "clique_rows": F.col("copies")})
     )
+    buckets = stored(_open_buckets(vectors))
+    if not (crowded := buckets.where(_is_crowded(block_rows))).isEmpty():
+        vectors = stored(_with_cliques(vectors, crowded, distance))
+        buckets = stored(_open_buckets(vectors))
     found = stored(
         map_whole_groups(
-            _tiles(vectors, block_rows),
-            ["label", "table", "key", "low", "high"],
+            _tiles(vectors, buckets, block_rows),
+            [*_BUCKET, "low", "high"],
             partial(_links_in_tiles, min_cosine=min_cosine),
             "id long, links long, root long",
         )
     )
-    edges = found.where("id != root").select("id", "root").toDF("source", "target").distinct()
-    results = (
+    edges = found.select("id", "root").union(vectors.select("id", "clique"))
+    edges = edges.where("id != root").toDF("source", "target").distinct()
+    return (
         vectors.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
         .join(named_by_smallest(connected_components(edges)), "id", "left")
         .selectExpr(
             "digest",
-            "coalesce(links, 0) + copies - 1 AS n_links",
+            "coalesce(links, 0) + clique_rows - 1 AS n_links",
             "coalesce(component_id, id) AS component_id",
         )
     )
-    linkable = salted_join(usable.select("vec_id", "digest"), results, ["digest"], "vec_id")
-    return (
-        rows.where("digest IS NULL")
-        .selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
-        .unionByName(linkable.drop("digest"))
-        .withColumn("kept", F.col("vec_id") == F.col("component_id"))
-    )
 
 
 def _fingerprinted(embeddings: DataFrame) -> DataFrame:
@@ -133,10 +156,16 @@ def _fingerprinted(embeddings: DataFrame) -> DataFrame:
     )
 
 
-def _unit_vectors(vectors: pa.Array) -> np.ndarray:
-    matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(np.float64)
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+def _unit_vectors(vectors: pa.Array) -> pa.Array:
+    values = vectors.flatten().to_numpy().astype(np.float64)
+    lengths = vectors.value_lengths().to_numpy()
+    offsets = offsets_of(lengths)
+    values /= np.maximum.reduceat(np.abs(values), offsets[:-1]).repeat(lengths)
+    return lists(values / np.sqrt(sums(values**2, offsets)).repeat(lengths), offsets)
+
+
+def _matrix(rows: pa.Array) -> np.ndarray:
+    return rows.flatten().to_numpy().reshape(len(rows), -1)
 
 
 def _bucket_keys(vectors: pa.Array, width: float, settings: HashSettings) -> pa.Array:
@@ -148,36 +177,94 @@ def _bucket_keys(vectors: pa.Array, width: float, settings: HashSettings) -> pa.
         random = np.random.default_rng([settings.seed, length])
         directions, shifts = random.normal(size=(length, *shape)), random.uniform(size=shape)
         multipliers = random.integers(2**64, size=shape, dtype=np.uint64)
-        units = _unit_vectors(vectors.filter(lengths == length))
+        units = _matrix(_unit_vectors(vectors.filter(lengths == length)))
         intervals = np.floor(np.tensordot(units, directions, 1) / width + shifts).astype(np.int64)
         keys[lengths == length] = ((2 * intervals + 1).view(np.uint64) * multipliers).sum(axis=2)
     return lists(mix(keys).view(np.int64).ravel(), np.arange(len(vectors) + 1) * settings.tables)
 
 
-def _tiles(vectors: DataFrame, block_rows: int) -> DataFrame:
-    """A copy of each vector for every tile that it takes part in.
+def _placed(vectors: DataFrame) -> DataFrame:
+    return vectors.select("id", "clique", "label", F.posexplode("keys").alias("table", "key"))
 
-    Buckets are sized up from ids alone. Those with one member, or with just the members of a bucket
-    of an earlier table, have nothing new to find, and no vector travels for them.
+
+def _is_crowded(block_rows: int) -> Column:
+    return F.col("n") > _CROWD_BLOCKS * block_rows
+
+
+def _open_buckets(vectors: DataFrame) -> DataFrame:
+    """The buckets that may hold a new link, with their size ``n`` and largest clique, the ``core``.
+
+    They are sized up from ids alone. Those with one clique, or with just the members of a bucket of
+    an earlier table, have nothing to find, and no vector travels for them.
     """
-    bucket = ["label", "table", "key"]
-    placed = vectors.select("id", "label", F.posexplode("keys").alias("table", "key"))
-    sized = placed.groupBy(*bucket).agg(
-        F.count("*").alias("n"), F.min("id").alias("least"), F.bit_xor(F.xxhash64("id")).alias("ids")
+    sized = (
+        _placed(vectors)
+        .groupBy(*_BUCKET, "clique")
+        .agg(F.count("*").alias("rows"), F.bit_xor(F.xxhash64("id")).alias("members"))
+        .groupBy(*_BUCKET)
+        .agg(
+            F.sum("rows").alias("n"),
+            F.bit_xor("members").alias("members"),
+            F.max(F.struct("rows", "clique")).alias("core"),
+        )
     )
-    buckets = first_rows(sized.where("n > 1"), ["n", "least", "ids"], ["table"])
-    blocks = F.ceil(F.col("n") / block_rows)
-    visits = matched(placed, buckets.select(*bucket, "n"), bucket, "id").drop("label")
+    return first_rows(sized.where("n > core.rows"), ["n", "members", "core"], ["table"])
+
+
+def _with_cliques(vectors: DataFrame, crowded: DataFrame, distance: float) -> DataFrame:
+    """Name each crowd's clique after its least id, and count the rows that it stands for."""
+    placed = stored(matched(_placed(vectors), crowded, _BUCKET, "id").select(*_BUCKET, "id"))
+    # Buckets of different tables hold the same crowd if they have the same least id.
+    least = placed.groupBy(*_BUCKET).agg(F.min("id").alias("crowd"))
+    unit = F.arrow_udf(_unit_vectors, "array<double>")("embedding")
+    members = stored(
+        matched(placed, least, _BUCKET, "id")
+        .groupBy("id")
+        .agg(F.min("crowd").alias("crowd"))
+        .join(vectors, "id")
+        .select("id", "crowd", "copies", unit.alias("unit"))
+    )
+    centres = (
+        members.select("crowd", F.posexplode("unit").alias("axis", "value"))
+        .groupBy("crowd", "axis")
+        .agg(F.avg("value").alias("mean"))
+        .groupBy("crowd")
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "mean")))["mean"].alias("centre"))
+    )
+    squares = F.zip_with("unit", "centre", lambda value, mean: (value - mean) ** 2)
+    radius = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda sum_, square: sum_ + square))
+    inside = matched(members, centres, ["crowd"], "id").where(radius < 0.4999 * distance)
+    inside = stored(inside.select("id", "crowd", "copies"))
+    cliques = inside.groupBy("crowd").agg(F.min("id").alias("least"), F.sum("copies").alias("rows"))
+    named = matched(inside, cliques, ["crowd"], "id").select("id", "least", "rows")
+    return vectors.join(named, "id", "left").withColumns(
+        {"clique": F.coalesce("least", "id"), "clique_rows": F.coalesce("rows", "copies")}
+    )
+
+
+def _tiles(vectors: DataFrame, buckets: DataFrame, block_rows: int) -> DataFrame:
+    """A copy of each vector for every tile that it takes part in.
+
+    The core of a crowded bucket fills its last blocks, which are not paired with each other.
+    """
+    core_rows = F.when(_is_crowded(block_rows), F.col("core.rows")).otherwise(0)
+    in_core = (core_rows > 0) & (F.col("clique") == F.col("core.clique"))
+    outer, inner = (F.ceil(rows / block_rows) for rows in (F.col("n") - core_rows, core_rows))
+    draw = F.xxhash64("id")
+    block = F.when(in_core, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    partners = F.when(in_core, outer).otherwise(outer + inner)
     return (
-        visits.join(vectors, "id")
-        .withColumn("block", F.pmod(F.xxhash64("id"), blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        matched(_placed(vectors), buckets, _BUCKET, "id")
+        .drop("label", "clique")
+        .join(vectors, "id")
+        .withColumn("block", block)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .select(
-            *bucket,
+            *_BUCKET,
             F.least("block", "partner").alias("low"),
             F.greatest("block", "partner").alias("high"),
             *("block", "id", "copies", "embedding"),
-            F.slice("keys", 1, F.col("table")).alias("earlier_keys"),
+            F.concat(F.array("clique"), F.slice("keys", 1, F.col("table"))).alias("met_in"),
         )
     )
 
@@ -190,14 +277,15 @@ def _links_in_tiles(
         rows[name].to_numpy() for name in ("id", "copies", "block", "low", "high")
     )
     links, roots = np.zeros(len(rows), np.int64), ids.copy()
+    unit_vectors = _unit_vectors(rows["embedding"])
     for tile in (slice(*borders) for borders in pairwise(tile_offsets)):
-        units = _unit_vectors(rows["embedding"][tile])
+        units = _matrix(unit_vectors[tile])
         left, right = (np.flatnonzero(block[tile] == side[tile]) for side in (low, high))
         is_close = units[left] @ units[right].T >= min_cosine
         is_diagonal = low[tile.start] == high[tile.start]
         left_rows, right_rows = np.nonzero(np.triu(is_close, 1) if is_diagonal else is_close)
         left, right = left[left_rows], right[right_rows]
-        for keys in rows["earlier_keys"][tile].flatten().to_numpy().reshape(len(units), -1).T:
+        for keys in _matrix(rows["met_in"][tile]).T:
             is_new = keys[left] != keys[right]
             left, right = left[is_new], right[is_new]
         np.add.at(links[tile], left, copies[tile][right])
