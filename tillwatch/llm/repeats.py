@@ -172,8 +172,8 @@ def _passages(texts: DataFrame, pieces: DataFrame, min_length: int) -> DataFrame
 
 
 def _beside(texts: DataFrame, findings: DataFrame, how: str) -> DataFrame:
-    """Add to the texts what was ``found`` in them."""
-    findings = findings.toDF("found_id", "found_variant", "found")
+    """Add to the texts what was ``found`` in them. That grows with them, so it is not broadcast."""
+    findings = findings.toDF("found_id", "found_variant", "found").hint("merge")
     same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (texts.variant == findings.found_variant)
     return texts.join(findings, same, how)
 
