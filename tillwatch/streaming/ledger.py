@@ -7,11 +7,13 @@ again, from the same definitions as in batch jobs, and only dates with a changed
 """
 
 from collections.abc import Callable, Mapping
+from operator import call
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.concurrency import side_by_side
 from tillwatch.functions import clock
 from tillwatch.operators.cleaning import newest_versions
 from tillwatch.operators.features import point_in_time_features
@@ -67,30 +69,42 @@ class PaymentLedger:
             return
         arrivals = materialize(newest_versions(versions))
         news = table.changes(arrivals, table.dates_holding(arrivals), newest_versions)
-        self._update_active_days(news)
+        days = self._days_of_customers(news)
+        steps = lambda: self._changed_rows(news, days), lambda: self._update_active_days(news)
+        changes, _ = side_by_side(table.spark, call, steps)
+        table.apply(changes.withColumns(dict(stamps or {})), token, properties)
 
-        chosen = materialize(_days_to_revisit(self._days_of_customers(news)))
+    def _changed_rows(self, news: DataFrame, days: DataFrame) -> DataFrame:
+        """The changes to the table that follow from the news, given their customers' ``days``."""
+        table = self._table
+        chosen = materialize(_days_to_revisit(days))
         dates = dates_in(chosen, F.col("day"))
         payments = table.changed(dates, news).withColumn("day", table.date)
         needed = materialize(payments.join(chosen, _CUSTOMER_DAY))
         affected = point_in_time_features(needed, self._cardholders).where("is_affected")
-        changes = table.changes(materialize(self._to_rows(affected)), dates)
-        table.apply(changes.withColumns(dict(stamps or {})), token, properties)
+        return table.changes(materialize(self._to_rows(affected)), dates)
 
     def _update_active_days(self, news: DataFrame) -> None:
         dates, base = dates_in(news, self._table.date), self._table.current().number
-        # A stopped run may have listed days for payments that never reached the table.
-        attempt = self._active_days.current().properties
-        if attempt.get("base") == base:
-            dates.update(attempt["dates"])
         active = self._customer_days(self._table.changed(dates, news)).distinct()
         self._active_days.replace_dates(dates, active, None, {"base": base, "dates": sorted(dates)})
 
+    def _committed_active_days(self) -> DataFrame:
+        """The list of days, less what a stopped run noted for news that never reached the table."""
+        attempt = self._active_days.current().properties
+        if attempt.get("base") == self._table.current().number:
+            active = self._customer_days(self._table.read_dates(attempt["dates"])).distinct()
+            self._active_days.replace_dates(attempt["dates"], active)
+        return self._active_days.read()
+
     def _days_of_customers(self, news: DataFrame) -> DataFrame:
-        """For the customers with news, every day that is active or ``touched`` by them."""
+        """For the customers with news, every day that is active or ``touched`` by them.
+
+        The news make only touched days active or idle, so this need not wait for the list's update.
+        """
         touched = self._customer_days(news).withColumn("touched", F.lit(True))
         return (
-            self._active_days.read()
+            self._committed_active_days()
             .join(news.select("customer_id").distinct(), "customer_id", "left_semi")
             .withColumn("touched", F.lit(False))
             .unionByName(touched)
