@@ -2,12 +2,14 @@
 
 Each stage is a function of the session, the documents that the stage before it kept, and the input
 folder. All but the last return the columns that they were given. ``run`` stores each result as
-Parquet in the shared checkpoint folder, so a lost executor never repeats an earlier stage.
+Parquet in the shared checkpoint folder, so a lost executor never repeats an earlier stage. What a
+stage read is removed once its own result is stored. ``export`` writes the files to train on:
 
     python corpus_pipeline.py INPUT_DIR OUTPUT_DIR
 """
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +18,13 @@ from tillwatch.llm.corpus import read_documents, read_table
 from tillwatch.llm.decontamination import decontaminate
 from tillwatch.llm.jaccard import drop_near_duplicates
 from tillwatch.llm.language import keep_identified, train_language_model
-from tillwatch.llm.packing import packing_layout
-from tillwatch.llm.relational import stored
+from tillwatch.llm.packing import assemble_sequences, cut_pieces, pack, packing_layout
+from tillwatch.llm.relational import keeping_only_the_result
 from tillwatch.llm.secret_scan import redact_secrets
 from tillwatch.session import start_session
+from tillwatch.sources.scratch import scope
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -62,19 +67,39 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table, and return the last one's result."""
-    docs = read_documents(spark, data_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir))
-    return docs
+    return _result_of(STAGES, spark, data_dir)
+
+
+def export(spark: SparkSession, data_dir: str, output_dir: str) -> None:
+    """Write the pipeline's results as three new Parquet tables in ``output_dir``.
+
+    ``documents`` holds the kept and masked texts, ``sequences`` their packed token ids, and
+    ``layout`` the place of each document's pieces in those sequences.
+    """
+    with scope():
+        _result_of(STAGES[:-1], spark, data_dir).write.parquet(f"{output_dir}/documents")
+    with scope():
+        packed = pack(cut_pieces(spark.read.parquet(f"{output_dir}/documents")))
+        packed.drop("ids").write.parquet(f"{output_dir}/layout")
+        assemble_sequences(packed).write.parquet(f"{output_dir}/sequences")
+
+
+@keeping_only_the_result
+def _result_of(
+    stages: Sequence[tuple[str, Stage]], spark: SparkSession, data_dir: str
+) -> DataFrame:
+    *earlier, (_, stage) = stages
+    docs = _result_of(earlier, spark, data_dir) if earlier else read_documents(spark, data_dir)
+    return stage(spark, docs, data_dir)
 
 
 def main() -> None:
     """Run the pipeline from the command line or under ``spark-submit``."""
     parser = argparse.ArgumentParser(description="From raw documents to packed sequences.")
     parser.add_argument("data_dir", help="the folder of the documents and benchmark tables")
-    parser.add_argument("output_dir", help="a new folder for the layout of the sequences")
+    parser.add_argument("output_dir", help="a new folder for the documents, layout and sequences")
     options = parser.parse_args()
-    run(start_session(), options.data_dir).write.parquet(options.output_dir)
+    export(start_session(), options.data_dir, options.output_dir)
 
 
 if __name__ == "__main__":
