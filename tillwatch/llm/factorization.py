@@ -70,17 +70,20 @@ def fit_factorization_machine(
     for step in range(settings.steps if len(labels) else 0):
         batch = random.integers(len(labels), size=settings.batch_rows)
         inputs = rows.dense(batch, width)
-        squares, totals = inputs**2, inputs @ factors.value.T
-        pairs = (totals**2).sum(axis=1) - squares @ (factors.value**2).sum(axis=0)
-        predicted = logistic(bias.value + inputs @ weights.value + pairs / 2)
+        # Unlike ``@``, einsum starts no threads, which on products this small only wait and spin.
+        squares, totals = inputs**2, np.einsum("rc,fc->fr", inputs, factors.value)
+        self_pairs = np.einsum("rc,c->r", squares, (factors.value**2).sum(axis=0))
+        pairs = (totals**2).sum(axis=0) - self_pairs
+        predicted = logistic(bias.value + np.einsum("rc,c->r", inputs, weights.value) + pairs / 2)
         errors = (predicted - labels[batch]).astype(np.float32) / len(batch)
 
         pace = 1 - step / settings.steps
         shrinking = settings.weight_penalty * np.sign(weights.value) / len(labels)
-        decay = errors @ squares - settings.factor_penalty / len(labels)
+        decay = np.einsum("r,rc->c", errors, squares) - settings.factor_penalty / len(labels)
         bias.descend(errors.sum(), pace)
-        weights.descend(errors @ inputs + shrinking, pace)
-        factors.descend((totals.T * errors) @ inputs - decay * factors.value, pace)
+        weights.descend(np.einsum("r,rc->c", errors, inputs) + shrinking, pace)
+        pull = np.einsum("fr,rc->fc", totals * errors, inputs)
+        factors.descend(pull - decay * factors.value, pace)
     return FactorizationMachine(
         float(bias.value[0]), weights.value.astype(float), factors.value.astype(float)
     )
