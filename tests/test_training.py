@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import timedelta
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -23,6 +24,7 @@ from tillwatch.models.training import (
     MissingClassError,
     training_set,
 )
+from tillwatch.operators import features
 from tillwatch.operators.evaluation import CANDIDATE_THRESHOLDS, QUALITY_METRICS
 from tillwatch.operators.features import feature_columns
 from tillwatch.plans.features.history import confirmed_inputs, training_records
@@ -149,6 +151,14 @@ def test_deployed_models_stand_beside_the_given_ones_and_score_every_row(
     assert registry.catalog().current().version.model_id == 3
 
 
+def test_deploying_derives_the_training_table_once(spark, data_dir, output_dir, monkeypatch):
+    derive = Mock(wraps=features.whole_history_features)
+    monkeypatch.setattr(features, "whole_history_features", derive)
+    stumps = ForestSettings(trees=1, max_depth=1), BoostingSettings(rounds=1, max_depth=1)
+    deployed = publishing.deploy_trained_models(spark, data_dir, output_dir, *stumps)
+    assert deployed.count() == 2 * len(HISTORY) and derive.call_count == 1
+
+
 def test_a_saved_model_is_published_and_applied_from_the_command_line(
     spark, data_dir, output_dir, monkeypatch
 ):
