@@ -45,10 +45,14 @@ class DailyTable(Table):
         rows: DataFrame,
         token: str | None = None,
         properties: Mapping[str, Any] | None = None,
+        copied: DataFrame | None = None,
     ) -> None:
-        """Make ``rows`` all that the table holds for these dates, and update its properties."""
+        """Make ``rows`` all that the table holds for these dates, and update its properties.
+
+        ``copied`` adds rows that come straight from the dates' folders, and so need no shuffle.
+        """
         base = self.current()
-        written = self._write(base, rows, token) if dates else ()
+        written = self._write(base, rows, token, copied) if dates else ()
         kept = tuple(write for write in base.writes if write.day not in dates)
         properties = base.properties | dict(properties or {})
         if dates or token or properties != base.properties or not self.exists():
@@ -108,8 +112,11 @@ class DailyTable(Table):
         dates = dates_in(changes, self.date)
         self.replace_dates(dates, self.changed(dates, changes), token, properties)
 
-    def _write(self, base: Commit, rows: DataFrame, token: str | None) -> tuple[Write, ...]:
-        (write,) = super()._write(base, rows.withColumn(DATE_FOLDER, self.date), None)
+    def _write(
+        self, base: Commit, rows: DataFrame, token: str | None, copied: DataFrame | None = None
+    ) -> tuple[Write, ...]:
+        copied = None if copied is None else copied.withColumn(DATE_FOLDER, self.date)
+        (write,) = super()._write(base, rows.withColumn(DATE_FOLDER, self.date), None, copied)
         folder = Location(self.spark, self._folder(write))
         names = (name.partition("=") for name in folder.children())
         return tuple(replace(write, day=day) for column, _, day in names if column == DATE_FOLDER)

@@ -137,11 +137,15 @@ class Table:
         properties = base.properties | dict(properties or {})
         self._commit(Commit(base.number + 1, writes, layout, properties, token))
 
-    def _write(self, base: Commit, rows: DataFrame, token: str | None) -> tuple[Write, ...]:
+    def _write(
+        self, base: Commit, rows: DataFrame, token: str | None, copied: DataFrame | None = None
+    ) -> tuple[Write, ...]:
         write = Write(f"w{base.number + 1:010d}-{uuid.uuid4().hex[:12]}", token)
         if self._partition_by:
             # Few files per partition value; unlike repartition, this also splits large values.
             rows = rows.hint("rebalance", *self._partition_by)
+        if copied is not None:
+            rows = rows.unionByName(copied)
         rows.write.parquet(self._folder(write), partitionBy=list(self._partition_by))
         return (write,)
 

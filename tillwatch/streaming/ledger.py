@@ -3,11 +3,12 @@
 A table of payments with features is its own history. Beside it lies a list of the days on which
 each customer paid. A batch looks its ids up once, to learn which payments it really changes; the
 list then tells which days can see such a change. Only their payments are read and given features
-again, from the same definitions as in batch jobs, and only dates with a changed row are written.
+again, from the same definitions as in batch jobs, and only their dates are written.
 """
 
 from collections.abc import Callable, Mapping
-from typing import Any
+from itertools import accumulate
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,10 +22,20 @@ from tillwatch.sources.scratch import materialize
 # All that the features depend on. After the id they are in their order of precedence.
 PAYMENT_COLUMNS = ("transaction_id", "timestamp", "amount", "customer_id")
 
+# A batch broadcasts at most this many of the customer-days that it affects.
+MAX_BROADCAST_DAYS = 500_000
+
 _CUSTOMER_DAY = ["customer_id", "day"]
 _HORIZON_DAYS = clock.MONTH // clock.DAY
 
 
+class _Affected(NamedTuple):
+    """Some ``dates``, and the customer ``days`` on them that can see a change."""
+
+    dates: set[str]
+    days: DataFrame
+
+
 class PaymentLedger:
     """Maintains a table by payment date, whose rows ``to_rows`` makes from feature records.
 
@@ -70,12 +81,53 @@ class PaymentLedger:
         self._update_active_days(news)
 
         chosen = materialize(_days_to_revisit(self._days_of_customers(news)))
-        dates = dates_in(chosen, F.col("day"))
-        payments = table.changed(dates, news).withColumn("day", table.date)
-        needed = materialize(payments.join(chosen, _CUSTOMER_DAY))
-        affected = point_in_time_features(needed, self._cardholders).where("is_affected")
-        changes = table.changes(materialize(self._to_rows(affected)), dates)
-        table.apply(changes.withColumns(dict(stamps or {})), token, properties)
+        sparse, dense = _sparse_and_dense(chosen.where("is_affected").select(*_CUSTOMER_DAY))
+        needed = materialize(
+            news.where("sign > 0")
+            .drop("sign")
+            .unionByName(self._remaining_payments(sparse, news))
+            .unionByName(self._remaining_payments(dense, news))
+            .withColumn("is_affected", F.lit(True))
+            .unionByName(self._looked_back_on(chosen), allowMissingColumns=True)
+        )
+        rows = self._to_rows(point_in_time_features(needed, self._cardholders).where("is_affected"))
+        if stamps:
+            before = self._stored(sparse, "left_semi").union(self._stored(dense, "left_semi"))
+            rows = _stamped(rows, before, table.key, stamps)
+        rows = rows.unionByName(self._stored(dense, "left_anti"))
+        copied = self._stored(sparse, "left_anti")
+        table.replace_dates(sparse.dates | dense.dates, rows, token, properties, copied)
+
+    def _stored(self, affected: _Affected, how: str) -> DataFrame:
+        """The dates' stored rows on (``left_semi``) or off (``left_anti``) the affected days."""
+        rows = self._table.read_dates(affected.dates)
+        dated = rows.withColumn("day", self._table.date)
+        return dated.join(affected.days, _CUSTOMER_DAY, how).select(*rows.columns)
+
+    def _remaining_payments(self, affected: _Affected, news: DataFrame) -> DataFrame:
+        """The affected days' stored payments, less those replaced. Both steps share one shuffle."""
+        columns = news.drop("sign").columns
+        return (
+            self._beside_stored(affected.dates, news.where("sign < 0"))
+            .join(affected.days, _CUSTOMER_DAY)
+            .transform(_not_cancelled, "day", *columns)
+            .drop("day")
+        )
+
+    def _beside_stored(self, dates: set[str], news: DataFrame) -> DataFrame:
+        """The ``news``, and the dates' stored payments with a ``sign`` of 1, each with its day."""
+        stored = self._table.read_dates(dates).withColumn("sign", F.lit(1))
+        return stored.select(*news.columns).union(news).withColumn("day", self._table.date)
+
+    def _looked_back_on(self, chosen: DataFrame) -> DataFrame:
+        """The payments that only count in later ones' features, with no more than those need."""
+        days = chosen.where(~F.col("is_affected"))
+        return (
+            self._table.read_dates(dates_in(days, F.col("day")))
+            .select("customer_id", "timestamp", "amount", self._table.date.alias("day"))
+            .join(days, _CUSTOMER_DAY)
+            .drop("day")
+        )
 
     def _update_active_days(self, news: DataFrame) -> None:
         dates, base = dates_in(news, self._table.date), self._table.current().number
@@ -119,3 +171,36 @@ def _days_to_revisit(days: DataFrame) -> DataFrame:
         .where("is_needed")
         .select(*_CUSTOMER_DAY, "is_affected")
     )
+
+
+def _sparse_and_dense(days: DataFrame) -> tuple[_Affected, _Affected]:
+    """Split off the dates with the fewest affected days, as many as can be broadcast together.
+
+    Late payments affect a few customers on many dates, whose other rows then need no shuffle.
+    """
+    date = F.col("day").cast("string")
+    sizes = dict(days.groupBy(date).count().collect())
+    by_size = sorted(sizes, key=lambda day: (sizes[day], day))
+    totals = accumulate(sizes[day] for day in by_size)
+    sparse = {day for day, total in zip(by_size, totals) if total <= MAX_BROADCAST_DAYS}
+    is_sparse = date.isin(*sparse)
+    return (
+        _Affected(sparse, F.broadcast(days.where(is_sparse))),
+        _Affected(set(sizes) - sparse, days.where(~is_sparse)),
+    )
+
+
+def _not_cancelled(signed: DataFrame, *columns: str) -> DataFrame:
+    """The different values of the columns whose signs add up to more than 0."""
+    return signed.groupBy(*columns).agg(F.sum("sign").alias("sign")).where("sign > 0").drop("sign")
+
+
+def _stamped(
+    rows: DataFrame, before: DataFrame, key: str, stamps: Mapping[str, Column]
+) -> DataFrame:
+    """Add the ``stamps``. A row that is as it was ``before`` keeps those that it had."""
+    content = F.struct(*rows.columns)
+    is_same = content == F.col("_before")
+    kept = (F.when(is_same, F.col(name)).otherwise(new).alias(name) for name, new in stamps.items())
+    earlier = before.select(key, content.alias("_before"), *stamps)
+    return rows.join(earlier, key, "left").select(*rows.columns, *kept)
