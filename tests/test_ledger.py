@@ -3,6 +3,7 @@
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.builders import cardholder, frame, payment
@@ -60,3 +61,19 @@ def test_dates_beyond_the_broadcast_and_a_busy_account_get_the_right_rows(
         ("other 2", DAY, 20.0, 1),
         ("other 3", DAY, 30.0, 1),
     }
+
+
+def test_a_batch_shuffles_by_id_only_to_find_the_newest_versions(table, configure, capsys):
+    def explained(writer, *arguments, **options):
+        writer._df.explain()
+        write(writer, *arguments, **options)
+
+    cardholders, write = frame(table.spark, [], layouts.CARDHOLDER), DataFrameWriter.parquet
+    book = ledger.PaymentLedger(table, cardholders, lambda rows: rows.select(*PAYMENT))
+    book.record(frame(table.spark, [payment("a"), payment("b")], PAYMENT))
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    with patch.object(DataFrameWriter, "parquet", explained):
+        book.record(frame(table.spark, [payment("b", DAY, 20.0), payment("c")], PAYMENT))
+    assert capsys.readouterr().out.count("hashpartitioning(transaction_id") == 2
+    amounts = set(by_key(table.read(), "transaction_id", "amount"))
+    assert amounts == {("a", 10), ("b", 20), ("c", 10)}

@@ -63,8 +63,12 @@ def newest_versions(
 
     Among equal versions, the row that is smallest in ``then_by`` is kept.
     """
-    precedence = [F.desc(name) for name in VERSION_PRECEDENCE if name in versions.columns]
-    return first_rows(versions, ["transaction_id", *within], [*precedence, *then_by])
+    return first_rows(versions, ["transaction_id", *within], [*newest_first(versions), *then_by])
+
+
+def newest_first(versions: DataFrame) -> list[Column]:
+    """The order of a transaction's versions, by those of the deciding columns that they have."""
+    return [F.desc(name) for name in VERSION_PRECEDENCE if name in versions.columns]
 
 
 def transactions_of(messages: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions import clock
-from tillwatch.operators.cleaning import newest_versions
+from tillwatch.operators.cleaning import newest_first, newest_versions
 from tillwatch.operators.features import point_in_time_features
 from tillwatch.sources.daily import DailyTable, dates_in
 from tillwatch.sources.scratch import materialize
@@ -77,7 +77,7 @@ class PaymentLedger:
             self.rebuild(versions, token, properties, stamps)
             return
         arrivals = materialize(newest_versions(versions))
-        news = table.changes(arrivals, table.dates_holding(arrivals), newest_versions)
+        news = materialize(self._news(arrivals))
         self._update_active_days(news)
 
         chosen = materialize(_days_to_revisit(self._days_of_customers(news)))
@@ -98,6 +98,26 @@ class PaymentLedger:
         copied = self._stored(sparse, "left_anti")
         table.replace_dates(sparse.dates | dense.dates, rows, token, properties, copied)
 
+    def _news(self, arrivals: DataFrame) -> DataFrame:
+        """The arrivals that are new or newer (``sign`` 1), and the payments they replace (-1).
+
+        The table is searched by digests of the ids. One that matches by chance has no effect.
+        """
+        table, digest = self._table, F.xxhash64(self._table.key)
+        places = table.read().select(digest.alias("digest"), table.date.alias("day"))
+        sought = arrivals.select(digest.alias("digest"))
+        found = materialize(places.join(sought, "digest", "left_semi"))
+        stored = table.read_dates(dates_in(found, F.col("day"))).select(*arrivals.columns)
+        known = stored.join(found, digest == F.col("digest"), "left_semi")
+        by_age = Window.partitionBy(table.key).orderBy(*newest_first(arrivals), "sign")
+        return (
+            arrivals.withColumn("sign", F.lit(1))
+            .union(known.withColumn("sign", F.lit(-1)))
+            .withColumn("_wins", F.row_number().over(by_age) == 1)
+            .where(F.col("_wins") == (F.col("sign") > 0))
+            .drop("_wins")
+        )
+
     def _stored(self, affected: _Affected, how: str) -> DataFrame:
         """The dates' stored rows on (``left_semi``) or off (``left_anti``) the affected days."""
         rows = self._table.read_dates(affected.dates)
@@ -135,7 +155,7 @@ class PaymentLedger:
         attempt = self._active_days.current().properties
         if attempt.get("base") == base:
             dates.update(attempt["dates"])
-        active = self._customer_days(self._table.changed(dates, news)).distinct()
+        active = _not_cancelled(self._beside_stored(dates, news), *_CUSTOMER_DAY)
         self._active_days.replace_dates(dates, active, None, {"base": base, "dates": sorted(dates)})
 
     def _days_of_customers(self, news: DataFrame) -> DataFrame:
