@@ -1,5 +1,6 @@
 """Output tables and intermediate tables."""
 
+import uuid
 from pathlib import Path
 
 import pytest
@@ -127,3 +128,11 @@ def test_only_a_scan_with_too_few_splits_is_shuffled(spark):
     narrow, wide = (spark.range(100, numPartitions=splits) for splits in (1, cores))
     assert on_all_cores(narrow).rdd.getNumPartitions() == cores
     assert on_all_cores(wide) is wide
+
+
+def test_a_table_by_date_stores_random_ids_in_far_less_than_their_length(spark, output_dir):
+    ids = [str(uuid.uuid5(uuid.NAMESPACE_OID, str(number))) for number in range(5000)]
+    table = DailyTable(spark, output_dir, F.lit("2024-03-04").cast("date"), "key")
+    assert set(content(table.replace(rows_of(spark, **dict.fromkeys(ids, 1))))) == set(ids)
+    stored = sum(path.stat().st_size for path in Path(output_dir).rglob("*.parquet"))
+    assert stored < 0.7 * sum(map(len, ids))

@@ -150,7 +150,8 @@ class FeatureTable:
     def _by_increment(self, increments: Collection[str], state: dict, anew: bool) -> None:
         table = DailyTable(self._spark, self._table.path, F.col("increment_date"))
         within = ["increment_date"]
-        newest = scratch.materialize(cleaning.newest_versions(self._versions(increments), within))
+        versions = self._versions(increments)
+        newest = scratch.materialize(cleaning.newest_versions(versions, within), scratch.COMPACT)
         features = point_in_time_features(newest, self._input("cardholders"), within)
         if anew:
             table.replace(features, properties=state)

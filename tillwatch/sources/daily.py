@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.sources.files import Location
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import COMPACT, materialize
 from tillwatch.sources.tables import DATE_FOLDER, Commit, Table, Write
 
 # Reduces the rows of each key to one.
@@ -29,6 +29,8 @@ def dates_in(rows: DataFrame, *dates: Column) -> set[str]:
 class DailyTable(Table):
     """A table whose rows lie under their ``date``, and are known by a ``key``. Neither is null."""
 
+    _compression = COMPACT
+
     def __init__(self, spark: SparkSession, path: str, date: Column, key: str = "transaction_id"):
         super().__init__(spark, path, [DATE_FOLDER])
         self.date = date

@@ -46,6 +46,8 @@ class Commit:
 class Table:
     """A table that is replaced or appended to."""
 
+    _compression: str | None = None
+
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path
@@ -146,7 +148,9 @@ class Table:
             rows = rows.hint("rebalance", *self._partition_by)
         if copied is not None:
             rows = rows.unionByName(copied)
-        rows.write.parquet(self._folder(write), partitionBy=list(self._partition_by))
+        rows.write.parquet(
+            self._folder(write), partitionBy=list(self._partition_by), compression=self._compression
+        )
         return (write,)
 
     def _scan(self, commit: Commit, writes: Sequence[Write]) -> DataFrame:

@@ -17,7 +17,7 @@ from tillwatch.functions import clock
 from tillwatch.operators.cleaning import newest_first, newest_versions
 from tillwatch.operators.features import point_in_time_features
 from tillwatch.sources.daily import DailyTable, dates_in
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import COMPACT, materialize
 
 # All that the features depend on. After the id they are in their order of precedence.
 PAYMENT_COLUMNS = ("transaction_id", "timestamp", "amount", "customer_id")
@@ -58,7 +58,7 @@ class PaymentLedger:
         stamps: Mapping[str, Column] | None = None,
     ) -> None:
         """Make the newest of these versions the whole history. ``stamps`` are added to each row."""
-        payments = materialize(newest_versions(versions))
+        payments = materialize(newest_versions(versions), COMPACT)
         self._active_days.replace(self._customer_days(payments).distinct())
         rows = self._to_rows(point_in_time_features(payments, self._cardholders))
         self._table.replace(rows.withColumns(dict(stamps or {})), token, properties)
@@ -76,8 +76,8 @@ class PaymentLedger:
             properties = table.current().properties | dict(properties or {})
             self.rebuild(versions, token, properties, stamps)
             return
-        arrivals = materialize(newest_versions(versions))
-        news = materialize(self._news(arrivals))
+        arrivals = materialize(newest_versions(versions), COMPACT)
+        news = materialize(self._news(arrivals), COMPACT)
         self._update_active_days(news)
 
         chosen = materialize(_days_to_revisit(self._days_of_customers(news)))
@@ -88,7 +88,8 @@ class PaymentLedger:
             .unionByName(self._remaining_payments(sparse, news))
             .unionByName(self._remaining_payments(dense, news))
             .withColumn("is_affected", F.lit(True))
-            .unionByName(self._looked_back_on(chosen), allowMissingColumns=True)
+            .unionByName(self._looked_back_on(chosen), allowMissingColumns=True),
+            COMPACT,
         )
         rows = self._to_rows(point_in_time_features(needed, self._cardholders).where("is_affected"))
         if stamps:
