@@ -3,6 +3,7 @@
 import os
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -11,6 +12,7 @@ from tests.builders import Inputs, action, alert, at, cardholder, labelled, mess
 from tests.comparison import assert_meets_spec, by_key, values
 from tillwatch.functions.clock import DAY, WEEK
 from tillwatch.models.run_log import RunLog
+from tillwatch.operators import cleaning
 from tillwatch.plans.dashboard.exports import export_recent_transactions
 from tillwatch.plans.evaluation.backtests import log_model_metrics
 from tillwatch.plans.features import increments
@@ -87,6 +89,14 @@ def test_a_rebuilt_table_goes_on_under_its_new_logic(spark, inputs, three_days,
         increments.rebuild_features_on_version_change(spark, three_days, output_dir, 3)
 
 
+def test_catching_up_and_rebuilding_parse_the_messages_once(spark, three_days, monkeypatch):
+    parse = Mock(wraps=cleaning.accepted_messages)
+    monkeypatch.setattr(cleaning, "accepted_messages", parse)
+    report = increments.rebuild_features_on_version_change(spark, three_days)
+    assert_meets_spec(report, "rebuild_features_on_version_change", three_days)
+    assert parse.call_count == 1
+
+
 def test_each_row_notes_the_last_run_that_changed_it(spark, inputs, output_dir, crash_at):
     weeks = [
         [payment(name, 60, customer_id=name) for name in ("same", "resent", "preceded", "city")],

@@ -67,8 +67,7 @@ def rebuild_features_on_version_change(
     the same messages. With an unchanged version that is all, and the report is the last rebuild's.
     """
     table = FeatureTable(spark, data_dir, output_dir)
-    table.update()
-    table.update(logic_version)
+    table.change_logic(logic_version)
     return table.last_rebuild()
 
 
@@ -95,6 +94,7 @@ class FeatureTable:
         self._spark, self._data_dir = spark, data_dir
         self._table = Table(spark, f"{scratch.output_folder(spark, output_dir)}/feature_increments")
         self.arrivals = Arrivals(**self._state.get("arrivals", {})).updated(spark, data_dir)
+        self._parsed: DataFrame | None = None
 
     @property
     def last_run(self) -> int:
@@ -134,6 +134,20 @@ class FeatureTable:
                 build(waiting, state, anew)
         return self._table.read()
 
+    def change_logic(self, logic_version: int) -> None:
+        """Catch up under the stored logic, then rebuild if this is another one.
+
+        A rebuild needs every message, so these are then parsed once for both steps.
+        """
+        with scratch.scope():
+            if logic_version != self._state.get("logic_version", INCREMENT_LOGIC):
+                self._parsed = scratch.materialize(self._versions(self.arrivals.sizes))
+            try:
+                self.update()
+                self.update(logic_version)
+            finally:
+                self._parsed = None
+
     def last_rebuild(self) -> DataFrame:
         """Some features of each transaction before and after the table was last built anew."""
         number = self._state["rebuilt_in"]
@@ -169,13 +183,16 @@ class FeatureTable:
         take_in(self._versions(increments).drop("increment_date"), properties=state, stamps=stamps)
 
     def _versions(self, increments: Collection[str]) -> DataFrame:
+        is_wanted = F.col("increment_date").isin(*map(date.fromisoformat, increments))
+        if self._parsed is not None:
+            return self._parsed.where(is_wanted)
         # The bound on the raw column lets the scan skip the files of earlier days.
         start = clock.parse_instant(F.lit(min(increments, default=date.max.isoformat())))
         messages = (
             self._input("txn_messages")
             .where(F.col("received_at") >= start)
             .withColumn("increment_date", clock.utc_date("received_at"))
-            .where(F.col("increment_date").isin(*map(date.fromisoformat, increments)))
+            .where(is_wanted)
         )
         accepted = cleaning.accepted_messages(on_all_cores(messages))
         return accepted.select("increment_date", *layouts.TRANSACTION)
@@ -186,9 +203,15 @@ class FeatureTable:
 
 def _what_moved(old: DataFrame, new: DataFrame) -> DataFrame:
     def latest_rows(rows: DataFrame, side: str) -> DataFrame:
-        age = ["increment_date"] if "increment_date" in rows.columns else []
-        latest = F.max(F.struct(*age, *_COMPARED_FEATURES.values())).alias(side)
-        return rows.groupBy("transaction_id").agg(F.count("*").alias(f"{side}_rows"), latest)
+        compared = _COMPARED_FEATURES.values()
+        if "increment_date" not in rows.columns:
+            # Under the full-history logic each transaction has one row already.
+            one = F.lit(1).cast("bigint").alias(f"{side}_rows")
+            return rows.select("transaction_id", one, F.struct(*compared).alias(side))
+        # Few ids repeat, and at most once a date, so sorting before the shuffle too gains nothing.
+        by_id = rows.repartition("transaction_id").groupBy("transaction_id")
+        latest = F.max(F.struct("increment_date", *compared)).alias(side)
+        return by_id.agg(F.count("*").alias(f"{side}_rows"), latest)
 
     pairs = [
         F.col(side)[feature].alias(f"{side}_{name}")
