@@ -11,7 +11,7 @@ import pytest
 
 from tests.comparison import assert_same_rows, by_key
 from tests.llm import brute_force
-from tests.llm.samples import TABLES, write_corpus
+from tests.llm.samples import TABLES, documents, prose, write_corpus
 from tillwatch.llm import queries
 from tillwatch.specs import spec_sql
 
@@ -64,6 +64,16 @@ def test_repeated_passages_are_those_of_counting_every_window(spark, sample_dir)
     )
 
 
+def test_a_shared_passage_goes_by_its_bytes_and_not_by_its_words(spark, tmp_path):
+    syllables = ["ka", "lo", "mi", "ne", "su"]
+    long, short, clean = (prose(size, 200, syllables)[:size] for size in (400, 399, 500))
+    assert len(long.encode()) == 400 and len(short.encode()) == 399 and len(short.split()) > 50
+    texts = [f"1{long}1", f"2{long}2", f"3{short}3", f"4{short}4", clean]
+    documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    found = [row[1:4] for row in rows_of(queries.repeated_passages, spark, str(tmp_path))]
+    assert found == [(402, 400, 1), (402, 400, 1), (401, 0, 0), (401, 0, 0), (500, 0, 0)]
+
+
 def test_similar_documents_are_those_of_comparing_all_pairs(spark, sample_dir):
     expected = brute_force.by_comparing_all_texts(column(sample_dir, "documents", "text"))
     assert rows_of(queries.similar_documents, spark, sample_dir) == expected

@@ -33,6 +33,7 @@ def test_the_other_rows_of_a_late_payments_date_are_copied_and_not_dealt_out_aga
     record(table, 1, [payment(f"p{number}", 60, customer_id=str(number)) for number in range(20)])
     with patch.object(table, "replace_dates", wraps=table.replace_dates) as replace_dates:
         record(table, 2, [payment("late", 0)])
+    assert set(by_key(replace_dates.call_args.args[1], "transaction_id")) == {"late", "p1"}
     assert set(by_key(replace_dates.call_args.args[4], "transaction_id")) == {
         f"p{number}" for number in range(20) if number != 1
     }
