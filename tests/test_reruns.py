@@ -31,6 +31,20 @@ def three_days(inputs):
     return inputs.add(txn_messages=log, cardholders=[cardholder()], **awkward.models())
 
 
+@pytest.fixture
+def four_odd_weeks(inputs):
+    # The empty, broken and incomplete bodies are made up for the test.
+    weeks = [
+        [payment("a"), payment("a"), payment("b", 5, transaction_city="Alder"), None],
+        [payment("a", transaction_city="Birch"), payment("b", 5), payment(None)],
+        [b"", b"not JSON", payment("nobody's", customer_id=None)],
+        [payment("c", 9), payment("c", 9, 20.0), payment("b", 1)],
+    ]
+    for week, bodies in enumerate(weeks):
+        inputs.add(txn_messages=messages(bodies, first_id=10 * week, received=week * WEEK) * 2)
+    return inputs.add(cardholders=[cardholder()])
+
+
 def test_a_run_builds_only_the_increments_that_are_missing(
     spark, inputs, three_days, output_dir, crash_at
 ):
@@ -97,6 +111,22 @@ def test_catching_up_and_rebuilding_parse_the_messages_once(spark, three_days, m
     assert parse.call_count == 1
 
 
+def test_the_runs_of_a_changeover_parse_the_messages_once(spark, four_odd_weeks, monkeypatch):
+    parse = Mock(wraps=cleaning.accepted_messages)
+    monkeypatch.setattr(cleaning, "accepted_messages", parse)
+    table = increments.continue_features_after_rebuild(spark, four_odd_weeks)
+    assert_meets_spec(table.drop(*STAMPS), "build_transaction_features", four_odd_weeks)
+    assert values(table, "transaction_id", "changed_in_run") == {"a": 2, "b": 2, "c": 4}
+    assert parse.call_count == 1
+
+
+def test_a_changeover_without_messages_leaves_an_empty_table(spark, inputs, output_dir):
+    inputs.add(txn_messages=[])
+    for _ in range(2):
+        assert increments.continue_features_after_rebuild(spark, inputs.path, output_dir).isEmpty()
+    assert Table(spark, f"{output_dir}/feature_increments").current().number == 2
+
+
 def test_each_row_notes_the_last_run_that_changed_it(spark, inputs, output_dir, crash_at):
     weeks = [
         [payment(name, 60, customer_id=name) for name in ("same", "resent", "preceded", "city")],

continue_features_after_rebuild: parse the message log once

Symptom: Each of the four runs scanned the whole message log, and the rebuild parsed the first run's messages again.
Evidence: On a log of about 90,000 messages the query read 2,274,341 rows in 68 scans and 124 stages; five scans covered the whole log.
Fix: The waiting messages are parsed in one pass and stored in a folder per run, so each run reads only what it takes in.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2404 -> 2151 s, shuffle 7.92 -> 7.91 GB, spill 0.00 -> 0.00 GB, read 9.44 -> 8.30 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 453 -> 453 MB; at 6 GB of input CPU 9130 -> 6715 s, shuffle 55.66 -> 55.51 GB, spill 0.00 -> 0.00 GB, read 54.18 -> 47.32 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 923 -> 923 MB; with hot keys, at 1 GB of input CPU 2372 -> 1638 s, shuffle 7.92 -> 7.91 GB, spill 0.00 -> 0.00 GB, read 9.44 -> 8.31 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 453 -> 453 MB.

@@ -5,9 +5,10 @@ made it and how many messages it took from each date, so a run takes just the da
 have grown. Every run ends in a single commit: a stopped one has changed nothing.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import asdict
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,14 @@ _COMPARED_FEATURES = {
 }
 
 
+class Run(NamedTuple):
+    """A numbered run, which asks for a version and sees what was received ``through`` a date."""
+
+    number: int
+    logic_version: int
+    through: date
+
+
 def append_feature_increments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, through: date | None = None
 ) -> DataFrame:
@@ -81,9 +90,11 @@ def continue_features_after_rebuild(
     """
     table = FeatureTable(spark, data_dir, output_dir)
     last = max(map(date.fromisoformat, table.arrivals.sizes), default=date.max)
-    for run, (logic_version, days_before) in enumerate(CHANGEOVER_RUNS, start=1):
-        if run > table.last_run:
-            table.update(logic_version, last - timedelta(days_before), run)
+    runs = [
+        Run(number, logic_version, last - timedelta(days_before))
+        for number, (logic_version, days_before) in enumerate(CHANGEOVER_RUNS, start=1)
+    ]
+    table.replay(runs)
     return table.update(FULL_HISTORY_LOGIC)
 
 
@@ -115,11 +126,7 @@ class FeatureTable:
             raise ValueError(f"there is no feature logic of version {version}")
         anew = version != stored_version
         built = {} if anew else self._state["increments"]
-        waiting = {
-            day: size
-            for day, size in self.arrivals.sizes.items()
-            if size > built.get(day, 0) and date.fromisoformat(day) <= (through or date.max)
-        }
+        waiting = self._waiting(version, through)
         state = self._state | {
             "logic_version": version,
             "increments": built | waiting,
@@ -134,6 +141,27 @@ class FeatureTable:
                 build(waiting, state, anew)
         return self._table.read()
 
+    def replay(self, runs: Sequence[Run]) -> None:
+        """Do those of the ``runs`` that are not done yet. They must be in order of their dates.
+
+        The log is read and parsed once, and each message is filed under the first run that sees it.
+        """
+        runs = [run for run in runs if run.number > self.last_run]
+        if not runs:
+            return
+        waiting = {day for run in runs for day in self._waiting(run.logic_version, run.through)}
+        seen_by = (F.when(F.col("increment_date") <= run.through, run.number) for run in runs)
+        versions = self._versions(waiting).withColumn("first_run", F.coalesce(*seen_by))
+        with scratch.partitioned(versions, "first_run") as parsed:
+            try:
+                for run in runs:
+                    anew = run.logic_version != self._state.get("logic_version")
+                    is_taken = F.col("first_run").between(0 if anew else run.number, run.number)
+                    self._parsed = parsed.where(is_taken).drop("first_run")
+                    self.update(run.logic_version, run.through, run.number)
+            finally:
+                self._parsed = None
+
     def change_logic(self, logic_version: int) -> None:
         """Catch up under the stored logic, then rebuild if this is another one.
 
@@ -161,6 +189,15 @@ class FeatureTable:
     def _state(self) -> dict:
         return self._table.current().properties
 
+    def _waiting(self, version: int, through: date | None = None) -> dict[str, int]:
+        """The sizes of the increments that a run under this version would take now."""
+        built = self._state["increments"] if version == self._state.get("logic_version") else {}
+        return {
+            day: size
+            for day, size in self.arrivals.sizes.items()
+            if size > built.get(day, 0) and date.fromisoformat(day) <= (through or date.max)
+        }
+
     def _by_increment(self, increments: Collection[str], state: dict, anew: bool) -> None:
         table = DailyTable(self._spark, self._table.path, F.col("increment_date"))
         within = ["increment_date"]

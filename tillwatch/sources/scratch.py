@@ -59,6 +59,18 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def partitioned(rows: DataFrame, column: str) -> Iterator[DataFrame]:
+    """Store ``rows`` until the block ends, so that a filter on ``column`` reads no other rows."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, "scratch")
+    try:
+        rows.write.parquet(folder, partitionBy=column, compression=COMPACT)
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        Location(spark, folder).remove()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Store ``rows`` in the shared folder with their partitions and their order intact."""
     shared_folder(rows.sparkSession)
