@@ -64,6 +64,42 @@ def test_dates_beyond_the_broadcast_and_a_busy_account_get_the_right_rows(
     }
 
 
+@pytest.mark.parametrize("broadcast_days", [0, 2, 100], ids=["dense", "mixed", "sparse"])
+def test_a_batch_learns_the_dates_to_revisit_in_one_pass(table, monkeypatch, broadcast_days):
+    twins = [payment(name, DAY) for name in ("twin", "")]
+    others = [payment(f"day {day}", day * DAY, customer_id="") for day in (0, 1)]
+    early, nobodys = payment("early", -DAY), payment("nobody's", DAY, customer_id=None)
+    record(table, 1, [early, *twins, *others, nobodys])
+    monkeypatch.setattr(ledger, "MAX_BROADCAST_DAYS", broadcast_days)
+    corrected = payment("day 0", 0, 25.0, customer_id="")
+    new = [payment("next", 2 * DAY), payment("nobody's either", 5 * DAY, customer_id=None)]
+    frames = type(table.read())
+    with patch.object(frames, "collect", autospec=True, side_effect=frames.collect) as collect:
+        record(table, 2, [*new, corrected, corrected, early])
+    assert table.read().count() == 8
+    assert set(by_key(table.read(), "transaction_id", *FIGURES, "run")) == {
+        ("early", None, 10.0, 1),
+        ("", 2 * DAY, 30.0, 1),
+        ("twin", 0, 30.0, 1),
+        ("next", DAY, 40.0, 2),
+        ("day 0", None, 25.0, 2),
+        ("day 1", DAY, 35.0, 2),
+        ("nobody's", None, 10.0, 1),
+        ("nobody's either", None, 10.0, 2),
+    }
+    # The dates of known ids, the dates to revisit, and the probe for busy accounts.
+    assert collect.call_count == 3
+
+
+def test_a_stopped_batch_that_is_never_repeated_leaves_the_active_days_right(table, crash_at):
+    record(table, 1, [payment("first"), payment("stays", 40 * DAY)])
+    with crash_at("output"):
+        record(table, 2, [payment("stays", 80 * DAY)])
+    record(table, 2, [payment("last", 120 * DAY)])
+    gaps = set(by_key(table.read(), "transaction_id", "time_diff_from_last_txn"))
+    assert gaps == {("first", None), ("stays", 40 * DAY), ("last", 80 * DAY)}
+
+
 def test_a_batch_shuffles_by_id_only_to_find_the_newest_versions(table, configure, capsys):
     def explained(writer, *arguments, **options):
         writer._df.explain()

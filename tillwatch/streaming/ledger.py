@@ -36,6 +36,14 @@ class _Affected(NamedTuple):
     days: DataFrame
 
 
+class _Dates(NamedTuple):
+    """The dates of the days that a batch revisits. Affected ones come with their number of days."""
+
+    touched: set[str]
+    affected: dict[str, int]
+    looked_back_on: set[str]
+
+
 class PaymentLedger:
     """Maintains a table by payment date, whose rows ``to_rows`` makes from feature records.
 
@@ -78,19 +86,24 @@ class PaymentLedger:
             return
         arrivals = materialize(newest_versions(versions), COMPACT)
         news = materialize(self._news(arrivals), COMPACT)
-        self._update_active_days(news)
+        # A stopped run may have listed days for payments that never reached the table.
+        attempt = self._active_days.current().properties
+        if attempt.get("base") == table.current().number:
+            self._update_active_days(set(attempt["dates"]), news.limit(0))
 
         chosen = materialize(_days_to_revisit(self._days_of_customers(news)))
-        sparse, dense = _sparse_and_dense(chosen.where("is_affected").select(*_CUSTOMER_DAY))
-        needed = materialize(
-            news.where("sign > 0")
-            .drop("sign")
-            .unionByName(self._remaining_payments(sparse, news))
-            .unionByName(self._remaining_payments(dense, news))
-            .withColumn("is_affected", F.lit(True))
-            .unionByName(self._looked_back_on(chosen), allowMissingColumns=True),
-            COMPACT,
-        )
+        dates = _dates_of(chosen)
+        self._update_active_days(dates.touched, news)
+
+        affected_days = chosen.where("is_affected").select(*_CUSTOMER_DAY)
+        sparse, dense = _sparse_and_dense(affected_days, dates.affected)
+        payments = news.where("sign > 0").drop("sign")
+        for affected in (sparse, dense):
+            if affected.dates:
+                payments = payments.unionByName(self._remaining_payments(affected, news))
+        payments = payments.withColumn("is_affected", F.lit(True))
+        earlier = self._looked_back_on(dates.looked_back_on, chosen)
+        needed = materialize(payments.unionByName(earlier, allowMissingColumns=True), COMPACT)
         rows = self._to_rows(point_in_time_features(needed, self._cardholders).where("is_affected"))
         if stamps:
             before = self._stored(sparse, "left_semi").union(self._stored(dense, "left_semi"))
@@ -140,27 +153,26 @@ class PaymentLedger:
         stored = self._table.read_dates(dates).withColumn("sign", F.lit(1))
         return stored.select(*news.columns).union(news).withColumn("day", self._table.date)
 
-    def _looked_back_on(self, chosen: DataFrame) -> DataFrame:
+    def _looked_back_on(self, dates: set[str], chosen: DataFrame) -> DataFrame:
         """The payments that only count in later ones' features, with no more than those need."""
         days = chosen.where(~F.col("is_affected"))
         return (
-            self._table.read_dates(dates_in(days, F.col("day")))
+            self._table.read_dates(dates)
             .select("customer_id", "timestamp", "amount", self._table.date.alias("day"))
             .join(days, _CUSTOMER_DAY)
             .drop("day")
         )
 
-    def _update_active_days(self, news: DataFrame) -> None:
-        dates, base = dates_in(news, self._table.date), self._table.current().number
-        # A stopped run may have listed days for payments that never reached the table.
-        attempt = self._active_days.current().properties
-        if attempt.get("base") == base:
-            dates.update(attempt["dates"])
+    def _update_active_days(self, dates: set[str], news: DataFrame) -> None:
+        base = self._table.current().number
         active = _not_cancelled(self._beside_stored(dates, news), *_CUSTOMER_DAY)
         self._active_days.replace_dates(dates, active, None, {"base": base, "dates": sorted(dates)})
 
     def _days_of_customers(self, news: DataFrame) -> DataFrame:
-        """For the customers with news, every day that is active or ``touched`` by them."""
+        """For the customers with news, every day that is active or ``touched`` by them.
+
+        News add or empty only days that they touch, so the list need not contain them yet.
+        """
         touched = self._customer_days(news).withColumn("touched", F.lit(True))
         return (
             self._active_days.read()
@@ -190,17 +202,31 @@ def _days_to_revisit(days: DataFrame) -> DataFrame:
         days.withColumn("is_affected", is_affected)
         .withColumn("is_needed", is_needed)
         .where("is_needed")
-        .select(*_CUSTOMER_DAY, "is_affected")
+        .select(*_CUSTOMER_DAY, "touched", "is_affected")
+    )
+
+
+def _dates_of(chosen: DataFrame) -> _Dates:
+    """All dates that a batch reads or writes from here on, in one pass over its chosen days."""
+    per_date = chosen.groupBy(F.col("day").cast("string").alias("date")).agg(
+        F.bool_or("touched").alias("touched"),
+        F.count_if("is_affected").alias("affected"),
+        F.bool_or(~F.col("is_affected")).alias("looked_back_on"),
+    )
+    rows = per_date.collect()
+    return _Dates(
+        {row.date for row in rows if row.touched},
+        {row.date: row.affected for row in rows if row.affected},
+        {row.date for row in rows if row.looked_back_on},
     )
 
 
-def _sparse_and_dense(days: DataFrame) -> tuple[_Affected, _Affected]:
+def _sparse_and_dense(days: DataFrame, sizes: Mapping[str, int]) -> tuple[_Affected, _Affected]:
     """Split off the dates with the fewest affected days, as many as can be broadcast together.
 
     Late payments affect a few customers on many dates, whose other rows then need no shuffle.
     """
     date = F.col("day").cast("string")
-    sizes = dict(days.groupBy(date).count().collect())
     by_size = sorted(sizes, key=lambda day: (sizes[day], day))
     totals = accumulate(sizes[day] for day in by_size)
     sparse = {day for day, total in zip(by_size, totals) if total <= MAX_BROADCAST_DAYS}
