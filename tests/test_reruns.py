@@ -17,6 +17,7 @@ from tillwatch.plans.dashboard.exports import export_recent_transactions
 from tillwatch.plans.evaluation.backtests import log_model_metrics
 from tillwatch.plans.features import increments
 from tillwatch.plans.scoring import predictions, serving
+from tillwatch.sources import scratch
 from tillwatch.sources.arrivals import Arrivals
 from tillwatch.sources.tables import Table
 
@@ -111,6 +112,32 @@ def test_catching_up_and_rebuilding_parse_the_messages_once(spark, three_days, m
     assert parse.call_count == 1
 
 
+def test_catching_up_and_rebuilding_share_one_table_of_newest_versions(
+    spark, four_odd_weeks, monkeypatch
+):
+    sizes, materialize = [], scratch.materialize
+
+    def noting_size(*arguments):
+        stored = materialize(*arguments)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(scratch, "materialize", noting_size)
+    report = increments.rebuild_features_on_version_change(spark, four_odd_weeks)
+    assert_meets_spec(report, "rebuild_features_on_version_change", four_odd_weeks)
+    assert values(report, "transaction_id", "old_rows") == {"a": 2, "b": 3, "c": 1}
+    assert sizes == [6]
+
+
+def test_a_rollback_catches_up_under_the_full_history_first(spark, four_odd_weeks, output_dir):
+    increments.FeatureTable(spark, four_odd_weeks, output_dir).update(2, at(0).date())
+    increments.FeatureTable(spark, four_odd_weeks, output_dir).change_logic(1)
+    table = Table(spark, f"{output_dir}/feature_increments")
+    caught_up = table.read_as_of(2).drop(*STAMPS)
+    assert_meets_spec(caught_up, "build_transaction_features", four_odd_weeks)
+    assert_meets_spec(table.read(), "append_feature_increments", four_odd_weeks)
+
+
 def test_the_runs_of_a_changeover_parse_the_messages_once(spark, four_odd_weeks, monkeypatch):
     parse = Mock(wraps=cleaning.accepted_messages)
     monkeypatch.setattr(cleaning, "accepted_messages", parse)

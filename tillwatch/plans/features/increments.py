@@ -53,6 +53,13 @@ class Run(NamedTuple):
     through: date
 
 
+class _Newest(NamedTuple):
+    """Some ``increments``, and as a stored table the newest ``versions`` within each of them."""
+
+    increments: set[str]
+    versions: DataFrame
+
+
 def append_feature_increments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, through: date | None = None
 ) -> DataFrame:
@@ -106,6 +113,7 @@ class FeatureTable:
         self._table = Table(spark, f"{scratch.output_folder(spark, output_dir)}/feature_increments")
         self.arrivals = Arrivals(**self._state.get("arrivals", {})).updated(spark, data_dir)
         self._parsed: DataFrame | None = None
+        self._caught_up: _Newest | None = None
 
     @property
     def last_run(self) -> int:
@@ -165,16 +173,19 @@ class FeatureTable:
     def change_logic(self, logic_version: int) -> None:
         """Catch up under the stored logic, then rebuild if this is another one.
 
-        A rebuild needs every message, so these are then parsed once for both steps.
+        A transaction's newest version is also the newest within its increment. So both steps share
+        the waiting increments' newest versions, and the rebuild parses only the other dates.
         """
+        stored_version = self._state.get("logic_version", INCREMENT_LOGIC)
+        waiting = set(self._waiting(stored_version))
         with scratch.scope():
-            if logic_version != self._state.get("logic_version", INCREMENT_LOGIC):
-                self._parsed = scratch.materialize(self._versions(self.arrivals.sizes))
+            if waiting and logic_version != stored_version:
+                self._caught_up = _Newest(waiting, self._newest_per_increment(waiting))
             try:
                 self.update()
                 self.update(logic_version)
             finally:
-                self._parsed = None
+                self._caught_up = None
 
     def last_rebuild(self) -> DataFrame:
         """Some features of each transaction before and after the table was last built anew."""
@@ -200,10 +211,8 @@ class FeatureTable:
 
     def _by_increment(self, increments: Collection[str], state: dict, anew: bool) -> None:
         table = DailyTable(self._spark, self._table.path, F.col("increment_date"))
-        within = ["increment_date"]
-        versions = self._versions(increments)
-        newest = scratch.materialize(cleaning.newest_versions(versions, within), scratch.COMPACT)
-        features = point_in_time_features(newest, self._input("cardholders"), within)
+        newest = self._newest_per_increment(increments)
+        features = point_in_time_features(newest, self._input("cardholders"), ["increment_date"])
         if anew:
             table.replace(features, properties=state)
         else:
@@ -217,7 +226,21 @@ class FeatureTable:
         )
         stamps = {"logic_version": F.lit(FULL_HISTORY_LOGIC), "changed_in_run": F.lit(state["run"])}
         take_in = ledger.rebuild if anew else ledger.record
-        take_in(self._versions(increments).drop("increment_date"), properties=state, stamps=stamps)
+        versions = self._candidates(increments).drop("increment_date")
+        take_in(versions, properties=state, stamps=stamps)
+
+    def _newest_per_increment(self, increments: Collection[str]) -> DataFrame:
+        if self._caught_up and self._caught_up.increments == set(increments):
+            return self._caught_up.versions
+        newest = cleaning.newest_versions(self._candidates(increments), ["increment_date"])
+        return scratch.materialize(newest, scratch.COMPACT)
+
+    def _candidates(self, increments: Collection[str]) -> DataFrame:
+        """The increments' versions, less those that catching up has shown to be outdated."""
+        if not self._caught_up:
+            return self._versions(increments)
+        others, newest = set(increments) - self._caught_up.increments, self._caught_up.versions
+        return newest.unionByName(self._versions(others)) if others else newest
 
     def _versions(self, increments: Collection[str]) -> DataFrame:
         is_wanted = F.col("increment_date").isin(*map(date.fromisoformat, increments))
